@@ -19,16 +19,16 @@ def _col(c) -> Column:
 
 
 def half_up_units(numerator_units, denominator) -> Column:
-    """round_half_up(numerator / denominator) for whole numbers and a
-    positive denominator, away from zero on a half; null when the
-    denominator is not positive."""
+    """round_half_up(numerator / denominator) for whole numbers, away from
+    zero on a half; null when the denominator is 0 or null."""
     n = _col(numerator_units).cast(WHOLE)
     d = _col(denominator).cast(WHOLE)
-    x = F.abs(n) * 2 + d
-    y = d * 2
+    x = F.abs(n) * 2 + F.abs(d)
+    y = F.abs(d) * 2
     # floor(x / y) as an exact division of x - (x mod y) by y.
     q = ((x - F.pmod(x, y)) / y).cast(WHOLE)
-    return F.when(d > 0, (F.signum(n).cast(WHOLE) * q).cast(WHOLE))
+    sign = (F.signum(n) * F.signum(d)).cast(WHOLE)
+    return F.when(d != 0, (sign * q).cast(WHOLE))
 
 
 def mean_money(total, count) -> Column:

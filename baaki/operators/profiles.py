@@ -117,14 +117,26 @@ FROM ledger_txns t LEFT JOIN kept ON kept.customer_id = t.customer_id WHERE t.cu
 """
 
 
-def payment_profile(customers: DataFrame, transactions: DataFrame, bills: DataFrame) -> DataFrame:
-    """Latest 50 transactions and latest 12 bills per customer, each
-    aggregated to one row before the joins."""
-    txn = (
-        latest(transactions.where(F.col("customer_id").isNotNull()), 50, "customer_id", txn_newest())
+def latest_txn_counts(transactions: DataFrame, k: int = 50) -> DataFrame:
+    """Per customer, over its latest k transactions: rows and Paid rows."""
+    return (
+        latest(transactions.where(F.col("customer_id").isNotNull()), k, "customer_id", txn_newest())
         .groupBy("customer_id")
         .agg(F.count(F.lit(1)).alias("txn_count"), F.count(F.when(F.col("status") == "Paid", 1)).alias("paid_count"))
     )
+
+
+def success_rates(customers: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Per customer: percent of its latest 50 transactions that are Paid."""
+    joined = customers.select("customer_id").join(latest_txn_counts(transactions), "customer_id", "left")
+    n = F.coalesce("txn_count", F.lit(0))
+    return joined.select("customer_id", percent_one_place(F.coalesce("paid_count", F.lit(0)), n).alias("success_rate"))
+
+
+def payment_profile(customers: DataFrame, transactions: DataFrame, bills: DataFrame) -> DataFrame:
+    """Latest 50 transactions and latest 12 bills per customer, each
+    aggregated to one row before the joins."""
+    txn = latest_txn_counts(transactions)
     bl = (
         latest(bills.where(F.col("customer_id").isNotNull()), 12, "customer_id", bill_newest())
         .groupBy("customer_id")

@@ -12,7 +12,23 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from baaki.config import DEFAULT, Config
-from baaki.operators import balances, billing, bills, dunning, lookup, profiles
+from baaki.operators import (
+    audit,
+    balances,
+    billing,
+    bills,
+    dunning,
+    edits,
+    intake,
+    lookup,
+    messages,
+    profiles,
+    replies,
+    reports,
+    risk,
+    settlement,
+)
+from baaki.operators import sql as ledger_sql_ops
 from baaki.sources.ledger import Ledger, load_ledger
 
 
@@ -206,3 +222,179 @@ def payment_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def history_digest(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     return profiles.history_digest(load_ledger(spark, root).transactions, k)
+
+
+# Reports ----------------------------------------------------------------
+
+
+def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return reports.monthly_revenue(load_ledger(spark, root).bills)
+
+
+def monthly_tax_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.monthly_tax_summary(load_ledger(spark, root).transactions)
+
+
+def receivables_rollforward(spark: SparkSession, root: str) -> DataFrame:
+    return reports.receivables_rollforward(load_ledger(spark, root).transactions)
+
+
+def bill_transaction_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    L = load_ledger(spark, root)
+    return reports.bill_transaction_reconciliation(L.bills, L.transactions)
+
+
+def notice_payment_response(spark: SparkSession, root: str) -> DataFrame:
+    L = load_ledger(spark, root)
+    return reports.notice_payment_response(L.email_log, L.transactions)
+
+
+def hsn_tax_summary(spark: SparkSession, root: str) -> DataFrame:
+    L = load_ledger(spark, root)
+    return reports.hsn_tax_summary(L.invoice_lines, L.products)
+
+
+def approx_monthly_active_customers(spark: SparkSession, root: str) -> DataFrame:
+    return reports.approx_monthly_active_customers(load_ledger(spark, root).transactions)
+
+
+def approx_overdue_day_quantiles(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    L = load_ledger(spark, root)
+    return reports.approx_overdue_day_quantiles(L.bills, _as_of(L, as_of))
+
+
+# Settlement -------------------------------------------------------------
+
+
+def settle_payments(spark: SparkSession, root: str) -> DataFrame:
+    L = load_ledger(spark, root)
+    return settlement.settle_payments(L.bills, L.transactions)
+
+
+def days_to_pay(spark: SparkSession, root: str) -> DataFrame:
+    L = load_ledger(spark, root)
+    return settlement.days_to_pay(settlement.settle_payments(L.bills, L.transactions), L.bills)
+
+
+# Risk and overview ------------------------------------------------------
+
+
+def risk_scores(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    L = load_ledger(spark, root)
+    return risk.risk_scores(L.customers, L.bills, _as_of(L, as_of))
+
+
+def customer_account_overview(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    L = load_ledger(spark, root)
+    return risk.customer_account_overview(L.customers, L.transactions, L.bills, _as_of(L, as_of))
+
+
+def collections_worklist(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    L = load_ledger(spark, root)
+    return risk.collections_worklist(L.customers, L.bills, _as_of(L, as_of))
+
+
+# Messages ---------------------------------------------------------------
+
+DEFAULT_REMINDER_TEMPLATE = (
+    "Dear [Customer Name],\n\nThis is a friendly reminder that your outstanding balance is [Amount]. "
+    "Please arrange payment at your earliest convenience.\n\nThank you."
+)
+
+
+def statement_lines(spark: SparkSession, root: str, style: str = "western") -> DataFrame:
+    return messages.statement_lines(load_ledger(spark, root).transactions, style)
+
+
+def invoice_messages(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
+    """Invoices of ``month``; by default the latest month that has bills."""
+    L = load_ledger(spark, root)
+    if month is None:
+        month = L.bills.agg({"bill_month": "max"}).first()[0]
+    return messages.invoice_messages(L.bills, L.customers, month)
+
+
+def payment_receipts(spark: SparkSession, root: str) -> DataFrame:
+    L = load_ledger(spark, root)
+    return messages.payment_receipts(L.transactions, L.customers)
+
+
+def bulk_payment_reminders(spark: SparkSession, root: str, template: str = DEFAULT_REMINDER_TEMPLATE) -> DataFrame:
+    L = load_ledger(spark, root)
+    return messages.bulk_payment_reminders(L.customers, L.bills, template)
+
+
+def collection_briefs(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    L = load_ledger(spark, root)
+    return messages.collection_briefs(L.bills, L.customers, _as_of(L, as_of))
+
+
+def analysis_briefs(spark: SparkSession, root: str) -> DataFrame:
+    L = load_ledger(spark, root)
+    return messages.analysis_briefs(L.customers, L.transactions, L.bills)
+
+
+# Intake -----------------------------------------------------------------
+
+
+def ingest_transaction_feed(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    L = load_ledger(spark, root)
+    return intake.ingest_transaction_feed(L.txn_feed, L.customers, as_of or L.intake_date)
+
+
+def credit_precheck(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    L = load_ledger(spark, root)
+    return intake.credit_precheck(L.txn_feed, L.customers, L.bills, as_of or L.intake_date)
+
+
+def fill_descriptions(spark: SparkSession, root: str) -> DataFrame:
+    L = load_ledger(spark, root)
+    return intake.fill_descriptions(L.txn_feed, L.customers, L.transactions)
+
+
+def register_signups(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    L = load_ledger(spark, root)
+    if as_of is None:
+        as_of = L.signups.agg({"submitted_at": "max"}).first()[0]
+        as_of = as_of.date() if as_of is not None else L.close_date
+    return intake.register_signups(L.signups, L.customers, as_of)
+
+
+# Edits ------------------------------------------------------------------
+
+
+def apply_customer_edits(spark: SparkSession, root: str) -> DataFrame:
+    L = load_ledger(spark, root)
+    return edits.apply_customer_edits(L.customers, L.ledger_edits)[0]
+
+
+def apply_transaction_edits(spark: SparkSession, root: str) -> DataFrame:
+    L = load_ledger(spark, root)
+    return edits.apply_transaction_edits(L.transactions, L.ledger_edits)[0]
+
+
+def apply_bill_edits(spark: SparkSession, root: str) -> DataFrame:
+    L = load_ledger(spark, root)
+    return edits.apply_bill_edits(L.bills, L.ledger_edits)[0]
+
+
+def toggle_customer_status(spark: SparkSession, root: str) -> DataFrame:
+    L = load_ledger(spark, root)
+    return edits.toggle_customer_status(L.customers, L.ledger_edits)
+
+
+# Replies, SQL and audit -------------------------------------------------
+
+
+def extract_model_replies(spark: SparkSession, root: str) -> DataFrame:
+    return replies.extract_model_replies(load_ledger(spark, root).model_replies)
+
+
+def ledger_sql(spark: SparkSession, root: str, sql: str = ledger_sql_ops.UNPAID_BY_CUSTOMER, args: dict | None = None) -> DataFrame:
+    L = load_ledger(spark, root)
+    return ledger_sql_ops.ledger_sql(spark, L.customers, L.transactions, L.bills, sql, args)
+
+
+def audit_ledger(spark: SparkSession, root: str) -> DataFrame:
+    L = load_ledger(spark, root)
+    return audit.audit_ledger(L.customers, L.transactions, L.bills, L.email_log, L.products)
