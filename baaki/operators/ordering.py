@@ -64,13 +64,18 @@ def group_scan(
     running_max_of: str | None = None,
     position: str = "position",
     partitions: int | None = None,
+    maxes: Sequence[str] = (),
+    previous: Sequence[str] = (),
 ) -> DataFrame:
-    """Per group, in ``order``: a 1-based ``position`` and running sums.
+    """Per group, in ``order``: a 1-based ``position`` and running figures.
 
     For each column ``c`` in ``sums`` adds ``run_c``, the sum of ``c`` over the
     group's rows up to and including this one. If ``running_max_of`` names one
     of ``sums``, also adds ``max_run_<c>``, the largest ``run_<c>`` so far.
-    ``order`` must make rows of a group totally ordered.
+    Each column in ``maxes`` gets ``max_<c>``, its largest value so far, and
+    each column in ``previous`` gets ``prev_<c>``, its value on the group's
+    previous row (null on the first). ``order`` must make rows of a group
+    totally ordered.
     """
     keys = [F.col(g) for g in group]
     tagged = _tag_ranges(df, [*keys, *order], partitions)
@@ -81,16 +86,24 @@ def group_scan(
         local = local.withColumn(f"_lrun_{c}", F.sum(c).over(upto))
     if running_max_of:
         local = local.withColumn("_lmax", F.max(f"_lrun_{running_max_of}").over(upto))
+    for c in maxes:
+        local = local.withColumn(f"_lm_{c}", F.max(c).over(upto))
+    for c in previous:
+        local = local.withColumn(f"_lp_{c}", F.lag(c).over(inside))
 
     # Per (partition, group) totals; only groups that span partitions get a carry.
     totals_cols = [F.count(F.lit(1)).alias("_cnt")]
     totals_cols += [F.sum(c).alias(f"_tot_{c}") for c in sums]
     if running_max_of:
         totals_cols.append(F.max(f"_lrun_{running_max_of}").alias("_pmax"))
+    totals_cols += [F.max(c).alias(f"_tm_{c}") for c in maxes]
+    totals_cols += [F.max_by(c, "_local").alias(f"_tl_{c}") for c in previous]
     totals = local.groupBy("_pid", *group).agg(*totals_cols)
     prior = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = [F.coalesce(F.sum("_cnt").over(prior), F.lit(0)).alias("_ccnt")]
     carry_cols += [F.sum(f"_tot_{c}").over(prior).alias(f"_csum_{c}") for c in sums]
+    carry_cols += [F.max(f"_tm_{c}").over(prior).alias(f"_cm_{c}") for c in maxes]
+    carry_cols += [F.last(f"_tl_{c}").over(prior).alias(f"_cl_{c}") for c in previous]
     carries = totals.select("_pid", *group, *carry_cols, *([F.col("_pmax")] if running_max_of else []))
     if running_max_of:
         c = running_max_of
@@ -108,5 +121,13 @@ def group_scan(
         out = out.withColumn(
             f"max_run_{c}", F.when(F.col("_cmax").isNull(), here).otherwise(F.greatest(F.col("_cmax"), here))
         )
-    helper = [c for c in out.columns if c.startswith("_")]
+    for c in maxes:
+        here = F.col(f"_lm_{c}")
+        carried = F.col(f"_cm_{c}")
+        out = out.withColumn(
+            f"max_{c}", F.when(carried.isNull(), here).when(here.isNull(), carried).otherwise(F.greatest(carried, here))
+        )
+    for c in previous:
+        out = out.withColumn(f"prev_{c}", F.when(F.col("_lpos") == 1, F.col(f"_cl_{c}")).otherwise(F.col(f"_lp_{c}")))
+    helper = [c for c in out.columns if c.startswith("_") and c not in df.columns]
     return out.drop(*helper)
