@@ -190,3 +190,45 @@ def analysis_briefs(
         history,
     )
     return joined.select("customer_id", brief.alias("brief"))
+
+
+def overdue_notice_messages(reminders: DataFrame, as_of: dt.date, cfg: Config = DEFAULT) -> DataFrame:
+    """An HTML reminder per overdue bill (rows of ``overdue_reminders``)."""
+    body = F.concat(
+        _s("<html><body><p>Dear "), html_escape(F.coalesce("name", _s(""))), _s(",</p>"),
+        _s("<p>Your bill "), html_escape(F.coalesce("bill_number", _s(""))), _s(" of "),
+        money_text("due_amount", cfg.money_style, cfg.currency_symbol), _s(" was due on "),
+        F.coalesce(date_long("due_date"), _s("")), _s(" and is now "), F.col("days_overdue").cast("string"),
+        _s(" days overdue. Please arrange payment.</p>"), _s(_business_footer(cfg)), _s("</body></html>"),
+    )
+    return reminders.select(
+        _s("overdue_notice").alias("kind"),
+        F.col("bill_id").alias("entity_id"),
+        F.lit(as_of).alias("message_date"),
+        F.col("email").alias("recipient"),
+        F.concat(_s("Payment overdue: bill "), F.coalesce("bill_number", _s(""))).alias("subject"),
+        body.alias("body"),
+    )
+
+
+def credit_notice_messages(alerts: DataFrame, as_of: dt.date, cfg: Config = DEFAULT) -> DataFrame:
+    """An HTML alert per customer over the credit limit (rows of
+    ``credit_alerts`` with the customer's name)."""
+
+    def money(c):
+        return money_text(c, cfg.money_style, cfg.currency_symbol)
+
+    body = F.concat(
+        _s("<html><body><p>Dear "), html_escape(F.coalesce("name", _s(""))), _s(",</p>"),
+        _s("<p>Your outstanding balance of "), money("total_due"), _s(" exceeds your credit limit of "),
+        money("credit_limit"), _s(" by "), money("exceeded_by"), _s(". Please make a payment.</p>"),
+        _s(_business_footer(cfg)), _s("</body></html>"),
+    )
+    return alerts.select(
+        _s("credit_alert").alias("kind"),
+        F.col("customer_id").alias("entity_id"),
+        F.lit(as_of).alias("message_date"),
+        F.col("email").alias("recipient"),
+        _s("Credit limit exceeded").alias("subject"),
+        body.alias("body"),
+    )

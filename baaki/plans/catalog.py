@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from baaki.config import DEFAULT, Config
 from baaki.operators import (
@@ -29,7 +30,9 @@ from baaki.operators import (
     settlement,
 )
 from baaki.operators import sql as ledger_sql_ops
+from baaki.session import new_work_dir
 from baaki.sources.ledger import Ledger, load_ledger
+from baaki.streaming import cooldown, feed, kpis, sweep
 
 
 def previous_month(as_of: dt.date) -> str:
@@ -398,3 +401,52 @@ def ledger_sql(spark: SparkSession, root: str, sql: str = ledger_sql_ops.UNPAID_
 def audit_ledger(spark: SparkSession, root: str) -> DataFrame:
     L = load_ledger(spark, root)
     return audit.audit_ledger(L.customers, L.transactions, L.bills, L.email_log, L.products)
+
+
+# Streams ----------------------------------------------------------------
+# Each run gets a fresh folder under the session's shared folder for its
+# checkpoint and output; the result is read back from the sinks.
+
+
+def model_call_cooldown(spark: SparkSession, root: str, seconds: int = 30) -> DataFrame:
+    return cooldown.model_call_cooldown(load_ledger(spark, root).api_requests, seconds)
+
+
+def model_call_cooldown_stream(spark: SparkSession, root: str, seconds: int = 30) -> DataFrame:
+    handler = cooldown.run_cooldown_stream(spark, root, new_work_dir(spark, "cooldown"), seconds)
+    handler.finish(spark)
+    return handler.decisions(spark)
+
+
+def stream_transaction_feed(spark: SparkSession, root: str) -> DataFrame:
+    L = load_ledger(spark, root)
+    poster = feed.run_feed_stream(spark, root, new_work_dir(spark, "feed"), L.customers)
+    return poster.entries(spark)
+
+
+def daily_sales_stream(spark: SparkSession, root: str) -> DataFrame:
+    L = load_ledger(spark, root)
+    poster = feed.run_feed_stream(spark, root, new_work_dir(spark, "feed"), L.customers)
+    return poster.daily_totals(spark)
+
+
+def live_dashboard_kpis(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    L = load_ledger(spark, root)
+    out = new_work_dir(spark, "kpis")
+    kpis.run_live_kpis(spark, root, out, _as_of(L, as_of), L.customers)
+    return kpis.current_kpis(spark, out)
+
+
+def sweep_ticks(ledger: Ledger, weeks: int = 3) -> DataFrame:
+    """Weekly sweep dates from the ledger's close: close, +7 and +14 days."""
+    first = ledger.transactions.agg(F.date_add(F.max("transaction_date"), 1).alias("d"))
+    return first.select(F.explode(F.sequence("d", F.date_add("d", 7 * (weeks - 1)), F.expr("INTERVAL 7 DAYS"))).alias("as_of"))
+
+
+def notification_sweep(spark: SparkSession, root: str) -> DataFrame:
+    L = load_ledger(spark, root)
+    work = new_work_dir(spark, "sweep")
+    ticks_dir = work + "/ticks"
+    sweep.write_ticks(spark, sweep_ticks(L), ticks_dir)
+    handler = sweep.run_sweep(spark, ticks_dir, work, L.bills, L.customers, L.email_log)
+    return handler.notices(spark)
