@@ -32,6 +32,9 @@ from baaki.operators import (
 from baaki.operators import sql as ledger_sql_ops
 from baaki.session import new_work_dir
 from baaki.sources.ledger import Ledger, load_ledger
+from baaki.operators import risk_model
+from baaki.plans import daily_close, jobs
+from baaki.sources import sinks
 from baaki.streaming import cooldown, feed, kpis, sweep
 
 
@@ -450,3 +453,34 @@ def notification_sweep(spark: SparkSession, root: str) -> DataFrame:
     sweep.write_ticks(spark, sweep_ticks(L), ticks_dir)
     handler = sweep.run_sweep(spark, ticks_dir, work, L.bills, L.customers, L.email_log)
     return handler.notices(spark)
+
+
+def late_payment_risk_model(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Scores of open bills; the model and its holdout score are saved in a
+    fresh folder under the shared folder."""
+    L = load_ledger(spark, root)
+    scores, _ = risk_model.late_payment_risk_model(
+        L.bills, L.transactions, L.customers, _as_of(L, as_of), new_work_dir(spark, "late-payment-model")
+    )
+    return scores
+
+
+# Writing jobs -----------------------------------------------------------
+
+
+def export_customer_ledgers(spark: SparkSession, root: str, generated_at: dt.datetime | None = None) -> DataFrame:
+    """Write one CSV ledger per customer into a fresh folder; returns the
+    manifest. ``generated_at`` defaults to midnight of the ledger's close."""
+    L = load_ledger(spark, root)
+    if generated_at is None:
+        generated_at = dt.datetime.combine(L.close_date, dt.time())
+    folder = new_work_dir(spark, "ledger-export")
+    return sinks.export_customer_ledgers(L.transactions, L.customers, folder, generated_at)
+
+
+def daily_close_run(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Copy the ledger into a fresh warehouse and run the daily close on it
+    for the intake day (by default the day of the latest feed entry)."""
+    warehouse = new_work_dir(spark, "warehouse")
+    L = jobs.init_warehouse(spark, root, warehouse)
+    return daily_close.daily_close_run(spark, warehouse, as_of or L.intake_date)
