@@ -3,8 +3,9 @@ reference rule, one row per offending row.
 
 Parquet cannot enforce the ledger's declared constraints, so they are
 checked after the fact. Each table is scanned once for its null checks;
-duplicates are found by a grouped count and emitted by exploding the count,
-so no offending row list gathers in one place.
+duplicates are found by a grouped count (partial, map-side) and the
+offending rows by a semi join against the repeated values, so no list of
+offending rows gathers in one task.
 """
 
 from __future__ import annotations
@@ -37,13 +38,9 @@ def _violations(name: str, df: DataFrame, customer_ids: DataFrame) -> DataFrame:
     nulls = df.select(
         F.col(key).alias("row_key"), F.explode(F.filter(F.array(*checks), lambda r: r.isNotNull())).alias("rule")
     )
-    dup_keys = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(F.col(key).alias("row_key"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1)
-        .select("row_key", F.lit("pk_duplicate").alias("rule"), F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))))
-        .drop("col")
+    repeated_keys = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    dup_keys = df.join(repeated_keys.select(key), key, "left_semi").select(
+        F.col(key).alias("row_key"), F.lit("pk_duplicate").alias("rule")
     )
     parts = [nulls, dup_keys]
     if name in UNIQUE:

@@ -192,3 +192,80 @@ SELECT c.customer_id,
        CAST(COALESCE(t.n, 0) AS BIGINT) AS toggle_count
 FROM customers c LEFT JOIN t ON t.customer_id = c.customer_id
 """
+
+
+_SQL_DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+
+
+def _sql_bad(kind: str) -> str:
+    if kind == MONEY_FIELD:
+        return (
+            f"NOT regexp_full_match(new_value, '{_SQL_DECIMAL}') "
+            "OR TRY_CAST(ROUND(TRY_CAST(new_value AS DECIMAL(38,10)), 2) AS DECIMAL(18,2)) IS NULL"
+        )
+    if kind == DATE:
+        return "NOT regexp_full_match(new_value, '[0-9]{4}-[0-9]{2}-[0-9]{2}') OR TRY_STRPTIME(new_value, '%Y-%m-%d') IS NULL"
+    if kind == INT:
+        return "NOT regexp_full_match(new_value, '[+-]?[0-9]+') OR TRY_CAST(new_value AS INTEGER) IS NULL"
+    return "false"
+
+
+def _sql_value(kind: str, col: str) -> str:
+    if kind == MONEY_FIELD:
+        return f"CAST(ROUND(CAST({col} AS DECIMAL(38,10)), 2) AS DECIMAL(18,2))"
+    if kind == DATE:
+        return f"CAST(strptime({col}, '%Y-%m-%d') AS DATE)"
+    if kind == INT:
+        return f"CAST({col} AS INTEGER)"
+    return col
+
+
+def edits_sql(spec: EditTarget, stored: str) -> str:
+    """DuckDB SQL stating the next table for one edit batch."""
+    fields = ", ".join(f"'{f}'" for f in spec.fields)
+    bad = " OR ".join(f"(field = '{f}' AND ({_sql_bad(k)}))" for f, k in spec.fields.items())
+    email = spec is CUSTOMER_EDITS
+    pivot = ",\n         ".join(f"MAX(CASE WHEN field = '{f}' THEN v END) AS \"{f}\"" for f in spec.fields)
+    cols = []
+    for f in spec.schema.fields:
+        if f.name in spec.fields:
+            cols.append(f"CASE WHEN p.\"{f.name}\" IS NOT NULL THEN {_sql_value(spec.fields[f.name], 'p.\"' + f.name + '\"')} ELSE t.{f.name} END AS {f.name}")
+        else:
+            cols.append(f"t.{f.name}")
+    conflict = ""
+    last = "v"
+    if email:
+        conflict = """,
+held AS (SELECT email, MIN(customer_id) AS lo, MAX(customer_id) AS hi FROM customers WHERE email IS NOT NULL GROUP BY 1),
+v2 AS (SELECT v.seq, v.id, v.field, v.new_value,
+              CASE WHEN v.reason IS NULL AND v.field = 'email' AND h.email IS NOT NULL AND (h.lo <> v.id OR h.hi <> v.id)
+                   THEN 'duplicate_email' ELSE v.reason END AS reason
+       FROM v LEFT JOIN held h ON h.email = v.new_value),
+claim AS (SELECT new_value, arg_min(id, seq) AS claimer FROM v2 WHERE field = 'email' AND reason IS NULL GROUP BY 1),
+v3 AS (SELECT v2.seq, v2.id, v2.field, v2.new_value,
+              CASE WHEN v2.reason IS NULL AND v2.field = 'email' AND claim.claimer <> v2.id THEN 'duplicate_email'
+                   ELSE v2.reason END AS reason
+       FROM v2 LEFT JOIN claim ON claim.new_value = v2.new_value)"""
+        last = "v3"
+    return f"""
+WITH e AS (
+  SELECT seq, {spec.key} AS id, lower(field) AS field, new_value FROM ledger_edits
+  WHERE target = '{spec.target}' AND action = 'set'),
+v AS (
+  SELECT e.*, CASE
+      WHEN field IS NULL OR field NOT IN ({fields}) THEN 'field_not_allowed'
+      WHEN id IS NULL OR id NOT IN (SELECT {spec.key} FROM {stored} WHERE {spec.key} IS NOT NULL) THEN 'unknown_id'
+      WHEN new_value IS NULL OR {bad} THEN 'bad_value' END AS reason
+  FROM e){conflict},
+w AS (SELECT id, field, arg_max(new_value, seq) AS v FROM {last} WHERE reason IS NULL GROUP BY 1, 2),
+p AS (SELECT id,
+         {pivot}
+      FROM w GROUP BY 1)
+SELECT {", ".join(cols)}
+FROM {stored} t LEFT JOIN p ON p.id = t.{spec.key}
+"""
+
+
+APPLY_CUSTOMER_EDITS_SQL = edits_sql(CUSTOMER_EDITS, "customers")
+APPLY_TRANSACTION_EDITS_SQL = edits_sql(TRANSACTION_EDITS, "ledger_txns")
+APPLY_BILL_EDITS_SQL = edits_sql(BILL_EDITS, "monthly_bills")

@@ -114,11 +114,25 @@ FROM ledger_txns WHERE customer_id IS NOT NULL
 
 
 def recent_transactions(transactions: DataFrame, customers: DataFrame, k: int = 10) -> DataFrame:
-    """The latest k transactions of known customers: a top-k, no full sort."""
-    joined = transactions.select(
-        "transaction_id", "customer_id", "transaction_type", "total_amount", "transaction_date", "status"
-    ).join(customers.select("customer_id", F.col("name").alias("customer_name")), "customer_id", "inner")
+    """The latest k transactions of known customers.
+
+    Joining every transaction to customers before the cut would shuffle the
+    whole table for k rows. Instead the newest ``m`` transactions are taken
+    with a top-k (no shuffle of the table), checked against customers, and
+    ``m`` doubles until k rows survive or every row was a candidate. The
+    loop only counts candidate rows, at most a few times k.
+    """
     order = [F.desc_nulls_last("transaction_date"), F.desc("transaction_id")]
+    cols = ["transaction_id", "customer_id", "transaction_type", "total_amount", "transaction_date", "status"]
+    names = customers.select("customer_id", F.col("name").alias("customer_name"))
+    m = max(2 * k, 16)
+    while True:
+        candidates = transactions.select(*cols).orderBy(*order).limit(m)
+        joined = candidates.join(names, "customer_id", "inner")
+        enough = joined.limit(k).count() >= k
+        if enough or candidates.count() < m:
+            break
+        m *= 4
     top = joined.orderBy(*order).limit(k)
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),

@@ -136,3 +136,21 @@ def collections_worklist(customers: DataFrame, bills: DataFrame, as_of: dt.date,
     return ranked.select(
         "position", "customer_id", "name", "phone", "email", "total_overdue", "overdue_bills", "oldest_days", "level"
     )
+
+
+COLLECTIONS_WORKLIST_SQL = (
+    "WITH rs AS ("
+    + RISK_SCORES_SQL
+    + """),
+s AS (
+  SELECT b.customer_id, SUM(b.due_amount) AS total_overdue, COUNT(*) AS overdue_bills,
+         CAST(date_diff('day', MIN(b.due_date), $as_of) AS INTEGER) AS oldest_days
+  FROM monthly_bills b
+  WHERE b.status = 'Unpaid' AND b.due_date < $as_of AND b.customer_id IN (SELECT customer_id FROM customers)
+  GROUP BY 1)
+SELECT ROW_NUMBER() OVER (ORDER BY s.total_overdue DESC, s.oldest_days DESC, s.customer_id) AS position,
+       s.customer_id, c.name, c.phone, c.email, CAST(s.total_overdue AS DECIMAL(18,2)) AS total_overdue,
+       s.overdue_bills, s.oldest_days, rs.level
+FROM s JOIN customers c ON c.customer_id = s.customer_id LEFT JOIN rs ON rs.customer_id = s.customer_id
+"""
+)

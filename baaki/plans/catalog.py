@@ -482,5 +482,5 @@ def daily_close_run(spark: SparkSession, root: str, as_of: dt.date | None = None
     """Copy the ledger into a fresh warehouse and run the daily close on it
     for the intake day (by default the day of the latest feed entry)."""
     warehouse = new_work_dir(spark, "warehouse")
-    L = jobs.init_warehouse(spark, root, warehouse)
+    L = jobs.init_warehouse(spark, root, warehouse, ("customers", "transactions", "bills", "email_log", "txn_feed"))
     return daily_close.daily_close_run(spark, warehouse, as_of or L.intake_date)

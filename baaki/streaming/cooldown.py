@@ -213,3 +213,22 @@ def run_cooldown_stream(
 
 def state_exists(spark: SparkSession, work_dir: str) -> bool:
     return storage.exists(spark, os.path.join(work_dir, "state", "frontier"))
+
+
+# The fold stated in SQL: per key, rows in (ts, request_id) order, each
+# deciding from the previous row's last allowed time.
+MODEL_CALL_COOLDOWN_SQL = """
+WITH RECURSIVE r AS (
+  SELECT request_id, entity, kind, epoch_us(ts) AS us,
+         ROW_NUMBER() OVER (PARTITION BY entity, kind ORDER BY ts, request_id) AS rn
+  FROM api_requests),
+c AS (
+  SELECT entity, kind, rn, request_id, us AS last_us, true AS allowed, 0 AS remaining FROM r WHERE rn = 1
+  UNION ALL
+  SELECT r.entity, r.kind, r.rn, r.request_id,
+         CASE WHEN r.us - c.last_us >= $window_us THEN r.us ELSE c.last_us END,
+         r.us - c.last_us >= $window_us,
+         CASE WHEN r.us - c.last_us >= $window_us THEN 0 ELSE ($window_us - (r.us - c.last_us)) // 1000000 END
+  FROM c JOIN r ON r.entity = c.entity AND r.kind = c.kind AND r.rn = c.rn + 1)
+SELECT request_id, entity, kind, allowed, CAST(remaining AS INTEGER) AS remaining FROM c
+"""
