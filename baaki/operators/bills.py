@@ -72,18 +72,16 @@ FROM monthly_bills WHERE customer_id IS NOT NULL
 def next_open_day(holidays: DataFrame) -> DataFrame:
     """``holiday_date -> open_date``: the first later day that is no holiday.
 
-    Works on the holiday calendar alone, a fixed table of at most a few
-    hundred days per year.
+    Consecutive holidays form a run (a date minus its rank is constant along
+    a run); every holiday of a run opens on the day after the run's last
+    day. The window ranks the holiday calendar itself, a fixed table of at
+    most a few hundred days per year.
     """
-    h = holidays.select(F.col("holiday_date").alias("d")).where(F.col("d").isNotNull()).distinct()
-    # The day after the last holiday of each run of consecutive holidays.
-    run_ends = h.select(F.date_add("d", 1).alias("o")).join(h, F.col("o") == F.col("d"), "left_anti")
-    return (
-        h.join(run_ends, F.col("o") > F.col("d"))
-        .groupBy("d")
-        .agg(F.min("o").alias("open_date"))
-        .withColumnRenamed("d", "holiday_date")
-    )
+    h = holidays.select(F.col("holiday_date")).where(F.col("holiday_date").isNotNull()).distinct()
+    ranked = h.withColumn("_rank", F.row_number().over(Window.orderBy("holiday_date")))
+    runs = ranked.withColumn("_run", F.date_sub("holiday_date", F.col("_rank")))
+    last = F.max("holiday_date").over(Window.partitionBy("_run"))
+    return runs.select("holiday_date", F.date_add(last, 1).alias("open_date"))
 
 
 def build_reminder_schedule(bills: DataFrame, holidays: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
