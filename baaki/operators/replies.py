@@ -4,20 +4,36 @@ No network call is made: replies are rows already stored. The answer text
 sits at ``candidates[0].content.parts[0].text``; a search answer embeds a
 JSON object with ``query_type``, ``sql_query`` and ``explanation``, found
 between the first ``{`` and the last ``}`` of the text.
+
+JSON is parsed into Spark's VARIANT type, whose type inspection tells a
+string member from a number or object. Whether a text is exactly one JSON
+value (nothing trailing) is checked by wrapping it in brackets and asking
+for the array length, which is strict.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ANSWER_PATH = "$.candidates[0].content.parts[0].text"
-QUERY_OBJECT = "query_type STRING, sql_query STRING, explanation STRING"
+QUERY_MEMBERS = ("query_type", "sql_query", "explanation")
+
+
+def is_single_json_value(text: Column) -> Column:
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+
+
+def string_at(value: Column, path: str) -> Column:
+    """The string at ``path`` of a variant; null when absent or not a string."""
+    kind = F.schema_of_variant(F.variant_get(value, path, "variant"))
+    return F.when(kind == "STRING", F.try_variant_get(value, path, "string"))
 
 
 def extract_model_replies(replies: DataFrame) -> DataFrame:
-    ok = F.col("status_code") == 200
-    text = F.when(ok, F.get_json_object("body", ANSWER_PATH))
+    body = F.col("body")
+    parsed_body = F.when(is_single_json_value(body), F.try_parse_json(body))
+    text = F.when(F.col("status_code") == 200, string_at(parsed_body, ANSWER_PATH))
     rows = replies.select("reply_id", "request_id", "status_code", text.alias("text"))
     error = (
         F.when(F.col("text").isNotNull(), F.lit(None).cast("string"))
@@ -25,8 +41,9 @@ def extract_model_replies(replies: DataFrame) -> DataFrame:
         .otherwise(F.lit("no_candidate"))
     )
     embedded = F.regexp_extract("text", r"(?s)\{.*\}", 0)
-    is_object = F.coalesce(F.get_json_object(embedded, "$").isNotNull() & embedded.startswith("{"), F.lit(False))
-    parsed = F.from_json(F.when(is_object & (embedded != ""), embedded), QUERY_OBJECT)
+    valid = is_single_json_value(embedded) & (embedded != "")
+    obj = F.when(valid, F.try_parse_json(embedded))
+    obj = F.when(F.schema_of_variant(obj).startswith("OBJECT"), obj)
     bold = F.regexp_replace("text", r"\*\*([^\n]*?)\*\*", "<b>$1</b>")
     display = F.replace(bold, F.lit("\n"), F.lit("<br>"))
     return rows.select(
@@ -34,8 +51,6 @@ def extract_model_replies(replies: DataFrame) -> DataFrame:
         "request_id",
         "text",
         error.alias("error"),
-        parsed["query_type"].alias("query_type"),
-        parsed["sql_query"].alias("sql_query"),
-        parsed["explanation"].alias("explanation"),
+        *[string_at(obj, f"$.{m}").alias(m) for m in QUERY_MEMBERS],
         display.alias("display"),
     )

@@ -119,7 +119,7 @@ def bill_features(bills: DataFrame, transactions: DataFrame, customers: DataFram
 
 def _pipeline() -> Pipeline:
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxDepth=4, maxIter=40, seed=7)
+    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxDepth=4, maxIter=20, seed=7)
     return Pipeline(stages=[assembler, gbt])
 
 

@@ -7,6 +7,7 @@ import csv
 import datetime as dt
 import json
 import math
+import re
 import os
 from decimal import Decimal
 
@@ -250,3 +251,38 @@ def test_risk_table_matches_overview_levels(spark, small_root):
     ov = bag(catalog.customer_account_overview(spark, small_root, AS_OF).select("customer_id", "score", "level").collect())
     rs = bag(catalog.risk_scores(spark, small_root, AS_OF).select("customer_id", "score", "level").collect())
     assert ov == rs and risk is not None
+
+
+def _parse_reply(code, body):
+    """Plain-Python reading of one stored reply, for comparison."""
+    text = None
+    if code == 200 and body is not None:
+        try:
+            t = json.loads(body)["candidates"][0]["content"]["parts"][0]["text"]
+            text = t if isinstance(t, str) else None
+        except (ValueError, KeyError, IndexError, TypeError):
+            text = None
+    error = None if text is not None else (f"http_{code}" if code != 200 else "no_candidate")
+    members = [None, None, None]
+    if text is not None:
+        i, j = text.find("{"), text.rfind("}")
+        if 0 <= i < j:
+            try:
+                obj = json.loads(text[i : j + 1])
+            except ValueError:
+                obj = None
+            if isinstance(obj, dict):
+                members = [obj.get(k) if isinstance(obj.get(k), str) else None for k in ("query_type", "sql_query", "explanation")]
+    display = None if text is None else re.sub(r"\*\*([^\n]*?)\*\*", r"<b>\1</b>", text).replace("\n", "<br>")
+    return (text, error, *members, display)
+
+
+def test_reply_extraction_matches_plain_parser(spark, small_root, odd_root, medium_root):
+    for root in (small_root, medium_root, odd_root):
+        df = load_ledger(spark, root).model_replies
+        got = {
+            r["reply_id"]: (r["text"], r["error"], r["query_type"], r["sql_query"], r["explanation"], r["display"])
+            for r in replies.extract_model_replies(df).collect()
+        }
+        for r in df.collect():
+            assert got[r["reply_id"]] == _parse_reply(r["status_code"], r["body"]), r["reply_id"]
