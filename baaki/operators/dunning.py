@@ -219,3 +219,52 @@ WITH p AS (SELECT customer_id, email_type, COUNT(*) AS notice_count, MIN(sent_da
 SELECT p.customer_id, p.email_type, c.name, p.notice_count, p.first_sent, p.last_sent
 FROM p LEFT JOIN customers c ON c.customer_id = p.customer_id
 """
+
+
+def mark_reminded(bills: DataFrame, reminders: DataFrame, as_of: dt.date) -> DataFrame:
+    """The next bills table: reminded bills get ``last_reminder_date`` =
+    as_of and one more reminder (a null count counts as 0)."""
+    hit = reminders.select("bill_id").distinct().withColumn("_hit", F.lit(True))
+    joined = bills.join(hit, "bill_id", "left")
+    reminded = F.coalesce(F.col("_hit"), F.lit(False))
+    return joined.withColumn(
+        "last_reminder_date", F.when(reminded, F.lit(as_of)).otherwise(F.col("last_reminder_date"))
+    ).withColumn(
+        "reminder_count",
+        F.when(reminded, F.coalesce("reminder_count", F.lit(0)) + 1).otherwise(F.col("reminder_count")).cast("int"),
+    ).select(*bills.columns)
+
+
+def notification_log_rows(
+    reminders: DataFrame, alerts: DataFrame, as_of: dt.date, base_log_id: DataFrame | None = None, symbol: str = "₹"
+) -> DataFrame:
+    """One ``sent`` log row per notice: ``Overdue by {n} days`` for each
+    reminded bill and ``Exceeded by {money}`` for each credit alert. Log
+    ids continue from ``base_log_id`` (one row, column ``base``) in
+    (type, entity) order."""
+    from baaki.functions.money import money_text
+    from baaki.operators.ordering import global_position
+
+    rows = reminders.select(
+        "customer_id",
+        F.lit(OVERDUE_NOTICE).alias("email_type"),
+        F.concat(F.lit("Overdue by "), F.col("days_overdue").cast("string"), F.lit(" days")).alias("message"),
+        F.col("bill_id").alias("_entity"),
+    ).unionByName(
+        alerts.select(
+            "customer_id",
+            F.lit(CREDIT_ALERT).alias("email_type"),
+            F.concat(F.lit("Exceeded by "), money_text("exceeded_by", "western", symbol)).alias("message"),
+            F.col("customer_id").alias("_entity"),
+        )
+    )
+    numbered = global_position(rows, [F.asc("email_type"), F.asc("_entity")], name="_n")
+    base = base_log_id if base_log_id is not None else numbered.sparkSession.range(1).select(F.lit(0).alias("base"))
+    return numbered.crossJoin(F.broadcast(base)).select(
+        (F.col("base") + F.col("_n")).cast("long").alias("log_id"),
+        "customer_id",
+        "email_type",
+        F.lit(as_of).alias("sent_date"),
+        F.lit("sent").alias("status"),
+        "message",
+    )

@@ -148,3 +148,12 @@ SELECT CAST(ROW_NUMBER() OVER (ORDER BY t.transaction_date DESC, t.transaction_i
 FROM ledger_txns t JOIN customers c ON c.customer_id = t.customer_id
 ORDER BY t.transaction_date DESC, t.transaction_id DESC LIMIT $k
 """
+
+
+def customers_by_email(customers: DataFrame, emails: DataFrame) -> DataFrame:
+    """Customers whose e-mail exactly equals one in ``emails`` (column
+    ``email``), with the whole row also as JSON text, nulls kept."""
+    wanted = emails.select("email").where(F.col("email").isNotNull()).distinct()
+    hits = customers.join(wanted, "email", "left_semi")
+    row_json = F.to_json(F.struct(*[F.col(c) for c in CUSTOMER_COLUMNS]), {"ignoreNullFields": "false"})
+    return hits.select(*CUSTOMER_COLUMNS, row_json.alias("row_json"))

@@ -24,9 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from baaki.config import DEFAULT, Config
-from baaki.functions.money import money_text
 from baaki.operators import dunning
-from baaki.operators.ordering import global_position
 from baaki.operators.messages import credit_notice_messages, overdue_notice_messages
 from baaki.sources import sinks
 from baaki.sources.schemas import EMAIL_LOG, MONEY
@@ -108,23 +106,8 @@ class NotificationSweep:
                 F.lit(None).cast("int").alias("days_overdue"),
             )
         )
-        new_log = reminders.select(
-            "customer_id", F.lit(dunning.OVERDUE_NOTICE).alias("email_type"),
-            F.concat(F.lit("Overdue by "), F.col("days_overdue").cast("string"), F.lit(" days")).alias("message"),
-            F.col("bill_id").alias("_entity"),
-        ).unionByName(
-            alerts.select(
-                "customer_id", F.lit(dunning.CREDIT_ALERT).alias("email_type"),
-                F.concat(F.lit("Exceeded by "), money_text("exceeded_by", "western", cfg.currency_symbol)).alias("message"),
-                F.col("customer_id").alias("_entity"),
-            )
-        )
-        base_id = log.agg(F.coalesce(F.max("log_id"), F.lit(0)).alias("_base"))
-        numbered = global_position(new_log, [F.asc("email_type"), F.asc("_entity")], name="_n").crossJoin(F.broadcast(base_id))
-        log_rows = numbered.select(
-            (F.col("_base") + F.col("_n")).alias("log_id"), "customer_id", "email_type",
-            F.lit(as_of).alias("sent_date"), F.lit("sent").alias("status"), "message",
-        )
+        base_id = log.agg(F.coalesce(F.max("log_id"), F.lit(0)).alias("base"))
+        log_rows = dunning.notification_log_rows(reminders, alerts, as_of, base_id, cfg.currency_symbol)
         messages = overdue_notice_messages(reminders, as_of, cfg).unionByName(credit_notice_messages(alerts, as_of, cfg))
         # The outbox first: a crash after it is replayed without new messages.
         sinks.write_outbox(messages, self.path("outbox"))

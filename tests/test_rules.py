@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from baaki.config import Config
 from baaki.functions.dates import months_back_overflowing
 from baaki.functions.money import money_text
-from baaki.operators import balances, billing, bills, dunning, edits, intake, messages, profiles, risk, settlement
+from baaki.operators import balances, billing, bills, dunning, edits, intake, lookup, messages, profiles, risk, settlement
 from baaki.operators.sql import RefusedQuery, check_read_only, ledger_sql
 from baaki.sources.schemas import TXN_FEED
 from baaki.streaming.cooldown import model_call_cooldown
@@ -381,3 +381,35 @@ def test_bulk_reminder_merge_is_literal(spark):
     b = table(spark, "bills", [bill(1, 1, due_amount=12500)])
     body = messages.bulk_payment_reminders(c, b, "[Customer Name] owes [Amount]; [customer name]").first()["body"]
     assert body == "50% ₹12500.00 _x owes ₹12500.00; [customer name]"
+
+
+def test_customers_by_email_keeps_nulls_in_json(spark):
+    c = table(spark, "customers", [customer(1, email="a@x", address=None), customer(2, email="A@x")])
+    emails = spark.createDataFrame([("a@x",), (None,), ("zz",)], "email string")
+    rows = lookup.customers_by_email(c, emails).collect()
+    assert [r["customer_id"] for r in rows] == [1]
+    assert '"address":null' in rows[0]["row_json"] and '"customer_id":1' in rows[0]["row_json"]
+
+
+def test_mark_reminded_and_log_rows(spark):
+    b = table(spark, "bills", [bill(1, 1, reminder_count=None), bill(2, 1, reminder_count=2)])
+    reminders = spark.createDataFrame([(1, 1, 30)], "bill_id long, customer_id long, days_overdue int")
+    nxt = {r["bill_id"]: r for r in dunning.mark_reminded(b, reminders, AS_OF).collect()}
+    assert (nxt[1]["last_reminder_date"], nxt[1]["reminder_count"]) == (AS_OF, 1)
+    assert (nxt[2]["last_reminder_date"], nxt[2]["reminder_count"]) == (None, 2)
+    alerts = spark.createDataFrame([(7, D("1234.5"))], "customer_id long, exceeded_by decimal(18,2)")
+    base = spark.createDataFrame([(100,)], "base long")
+    rows = dunning.notification_log_rows(reminders, alerts, AS_OF, base).orderBy("log_id").collect()
+    assert [(r["log_id"], r["email_type"], r["message"], r["status"]) for r in rows] == [
+        (101, "credit_limit_exceeded", "Exceeded by ₹1,234.50", "sent"),
+        (102, "overdue_notice", "Overdue by 30 days", "sent"),
+    ]
+
+
+def test_validate_and_post_transactions(spark):
+    c = table(spark, "customers", [customer(1)])
+    feed = feed_rows(spark, [{"transaction_id": 1}, {"transaction_id": 2, "customer_id": 5}]).drop("submitted_at")
+    reasons = {r["transaction_id"]: r["reject_reason"] for r in intake.validate_transactions(feed, c).collect()}
+    assert reasons == {1: None, 2: "unknown_customer"}
+    posted = intake.post_transactions(feed, c, AS_OF).collect()
+    assert [r["transaction_id"] for r in posted] == [1] and posted[0]["total_amount"] == D("118.00")
