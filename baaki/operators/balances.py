@@ -221,3 +221,19 @@ SELECT (SELECT COUNT(*) FROM customers WHERE status = 'Active') AS total_custome
                       WHERE date_trunc('month', bill_date) = date_trunc('month', $as_of)), 0) AS DECIMAL(18,2))
          AS this_month_revenue
 """
+
+
+# Name order: lower-cased names in root-locale collation (ICU's English
+# locale adds no tailoring to the root order), ties by customer id.
+SORT_CUSTOMERS_SQL = """
+WITH o AS (
+  SELECT customer_id, SUM(due_amount) AS s, COUNT(CASE WHEN due_date < $as_of THEN 1 END) AS n
+  FROM monthly_bills WHERE status = 'Unpaid' GROUP BY 1),
+b AS (
+  SELECT c.customer_id, COALESCE(c.name, '') AS name, CAST(COALESCE(o.s, 0) AS DECIMAL(18,2)) AS outstanding_balance,
+         CAST(COALESCE(o.n, 0) AS BIGINT) AS overdue_bills
+  FROM customers c LEFT JOIN o ON o.customer_id = c.customer_id)
+SELECT ROW_NUMBER() OVER (ORDER BY $sort_key lower(name) COLLATE en, customer_id) AS position,
+       customer_id, outstanding_balance, overdue_bills
+FROM b
+"""
