@@ -54,3 +54,25 @@ def extract_model_replies(replies: DataFrame) -> DataFrame:
         *[string_at(obj, f"$.{m}").alias(m) for m in QUERY_MEMBERS],
         display.alias("display"),
     )
+
+
+EXTRACT_MODEL_REPLIES_SQL = r"""
+WITH t AS (
+  SELECT reply_id, request_id, status_code,
+         CASE WHEN status_code = 200 AND body IS NOT NULL AND json_valid(body)
+                   AND json_type(body, '$.candidates[0].content.parts[0].text') = 'VARCHAR'
+              THEN json_extract_string(body, '$.candidates[0].content.parts[0].text') END AS text
+  FROM model_replies),
+o AS (
+  SELECT *, CASE WHEN regexp_extract(text, '(?s)\{.*\}') <> '' AND json_valid(regexp_extract(text, '(?s)\{.*\}'))
+                      AND json_type(regexp_extract(text, '(?s)\{.*\}')) = 'OBJECT'
+                 THEN regexp_extract(text, '(?s)\{.*\}') END AS obj
+  FROM t)
+SELECT reply_id, request_id, text,
+       CASE WHEN text IS NOT NULL THEN NULL WHEN status_code <> 200 THEN 'http_' || status_code ELSE 'no_candidate' END AS error,
+       CASE WHEN json_type(obj, '$.query_type') = 'VARCHAR' THEN json_extract_string(obj, '$.query_type') END AS query_type,
+       CASE WHEN json_type(obj, '$.sql_query') = 'VARCHAR' THEN json_extract_string(obj, '$.sql_query') END AS sql_query,
+       CASE WHEN json_type(obj, '$.explanation') = 'VARCHAR' THEN json_extract_string(obj, '$.explanation') END AS explanation,
+       replace(regexp_replace(text, '\*\*([^\n]*?)\*\*', '<b>\1</b>', 'g'), chr(10), '<br>') AS display
+FROM o
+"""

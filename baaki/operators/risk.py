@@ -154,3 +154,39 @@ SELECT ROW_NUMBER() OVER (ORDER BY s.total_overdue DESC, s.oldest_days DESC, s.c
 FROM s JOIN customers c ON c.customer_id = s.customer_id LEFT JOIN rs ON rs.customer_id = s.customer_id
 """
 )
+
+
+CUSTOMER_ACCOUNT_OVERVIEW_SQL = """
+WITH bp AS (
+  SELECT customer_id, SUM(CASE WHEN status = 'Unpaid' THEN due_amount END) AS o,
+         COUNT(CASE WHEN status = 'Unpaid' AND due_date < $as_of THEN 1 END) AS n,
+         SUM(total_amount) AS billed, SUM(COALESCE(paid_amount, 0)) AS paid,
+         BOOL_OR(status = 'Unpaid' AND date_diff('day', due_date, $as_of) > 30) AS od
+  FROM monthly_bills WHERE customer_id IS NOT NULL GROUP BY 1),
+act AS (SELECT customer_id, COUNT(*) AS k FROM ledger_txns WHERE transaction_date > $segment_start GROUP BY 1),
+lt AS (
+  SELECT customer_id, COUNT(*) AS tn, COUNT(CASE WHEN status = 'Paid' THEN 1 END) AS tp FROM (
+    SELECT customer_id, status,
+           ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY transaction_date DESC, transaction_id DESC) AS rn
+    FROM ledger_txns WHERE customer_id IS NOT NULL) WHERE rn <= 50 GROUP BY 1),
+w AS (
+  SELECT c.customer_id, c.name, c.status, CAST(COALESCE(c.credit_limit, 5000) AS DECIMAL(18,2)) AS credit_limit,
+         COALESCE(bp.o, 0) AS o, COALESCE(bp.n, 0) AS n, COALESCE(bp.billed, 0) AS billed, COALESCE(bp.paid, 0) AS paid,
+         COALESCE(bp.od, false) AS od, COALESCE(act.k, 0) AS k, COALESCE(lt.tn, 0) AS tn, COALESCE(lt.tp, 0) AS tp,
+         CASE WHEN COALESCE(bp.billed, 0) = 0 THEN 10
+              ELSE CAST(sign(bp.paid) * sign(bp.billed)
+                        * ((abs(CAST(bp.paid * 1000 AS HUGEINT)) * 2 + abs(CAST(bp.billed * 100 AS HUGEINT)))
+                           // (2 * abs(CAST(bp.billed * 100 AS HUGEINT)))) AS INTEGER) END AS base
+  FROM customers c LEFT JOIN bp ON bp.customer_id = c.customer_id LEFT JOIN act ON act.customer_id = c.customer_id
+       LEFT JOIN lt ON lt.customer_id = c.customer_id),
+s AS (
+  SELECT *, CAST(least(10, greatest(1, base - CASE WHEN o > credit_limit THEN 2 ELSE 0 END
+                                             - CASE WHEN od THEN 2 ELSE 0 END)) AS INTEGER) AS score FROM w)
+SELECT customer_id, name, status, credit_limit, CAST(o AS DECIMAL(18,2)) AS outstanding_balance, CAST(n AS BIGINT) AS overdue_bills,
+       CASE WHEN o > credit_limit THEN 'exceeded' WHEN o > 0 THEN 'owing' ELSE 'clear' END AS credit_status,
+       CAST(billed AS DECIMAL(18,2)) AS total_billed, CAST(paid AS DECIMAL(18,2)) AS total_paid,
+       CASE WHEN k > 10 THEN 'high_value' WHEN k > 5 THEN 'regular' WHEN k > 0 THEN 'new' ELSE 'brand_new' END AS segment,
+       CAST(CASE WHEN tn = 0 THEN 0 ELSE ((tp * 2000 + tn) // (2 * tn)) / 10 END AS DECIMAL(4,1)) AS success_rate,
+       score, CASE WHEN score >= 8 THEN 'Low' WHEN score >= 5 THEN 'Medium' ELSE 'High' END AS level
+FROM s
+"""
