@@ -280,3 +280,111 @@ SELECT bill_month, MAX(n) AS bill_count,
        CAST(MAX(CASE WHEN r = CAST(ceil(0.99 * n) AS BIGINT) THEN d END) AS INTEGER) AS p99
 FROM d GROUP BY 1
 """
+
+
+def customer_statement(transactions: DataFrame) -> DataFrame:
+    """Per customer and month with activity: opening balance, invoiced,
+    received, credited and closing, from posted transactions (the same
+    movements as the ledger-wide roll-forward). Months without activity
+    are skipped; the opening balance still carries over them.
+
+    Movements are aggregated per (customer, month) first, so the running
+    balance windows over at most the ledger's months per customer.
+    """
+    t = transactions.where(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull())
+    typ = F.col("transaction_type")
+    moves = t.groupBy("customer_id", F.trunc("transaction_date", "month").alias("m")).agg(
+        F.coalesce(F.sum(F.when(typ.isin(*SALE_TYPES), F.col("total_amount"))), zero()).alias("invoiced"),
+        F.coalesce(F.sum(F.when(typ == "Payment", F.col("total_amount"))), zero()).alias("received"),
+        (-F.coalesce(F.sum(F.when(typ == "Refund", F.col("total_amount"))), zero())).alias("credited"),
+    )
+    net = F.col("invoiced") - F.col("received") - F.col("credited")
+    upto = Window.partitionBy("customer_id").orderBy("m").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = moves.withColumn("closing", F.sum(net).over(upto))
+    return rows.select(
+        "customer_id",
+        F.date_format("m", "yyyy-MM").alias("month"),
+        (F.col("closing") - net).cast(MONEY).alias("opening"),
+        F.col("invoiced").cast(MONEY),
+        F.col("received").cast(MONEY),
+        F.col("credited").cast(MONEY),
+        F.col("closing").cast(MONEY),
+    )
+
+
+CUSTOMER_STATEMENT_SQL = """
+WITH mv AS (
+  SELECT customer_id, date_trunc('month', transaction_date) AS m,
+         COALESCE(SUM(CASE WHEN transaction_type IN ('Sale', 'Sale/Credit') THEN total_amount END), 0) AS inv,
+         COALESCE(SUM(CASE WHEN transaction_type = 'Payment' THEN total_amount END), 0) AS rec,
+         -COALESCE(SUM(CASE WHEN transaction_type = 'Refund' THEN total_amount END), 0) AS cred
+  FROM ledger_txns WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT *, SUM(inv - rec - cred) OVER (PARTITION BY customer_id ORDER BY m
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS closing FROM mv)
+SELECT customer_id, strftime(m, '%Y-%m') AS month, CAST(closing - (inv - rec - cred) AS DECIMAL(18,2)) AS opening,
+       CAST(inv AS DECIMAL(18,2)) AS invoiced, CAST(rec AS DECIMAL(18,2)) AS received, CAST(cred AS DECIMAL(18,2)) AS credited,
+       CAST(closing AS DECIMAL(18,2)) AS closing
+FROM c
+"""
+
+
+def gst_return_by_rate(lines: DataFrame, transactions: DataFrame, products: DataFrame) -> DataFrame:
+    """Output tax per sale month and product tax rate, from the product
+    lines of posted sales: taxable value and GST (per line, half-up to 2
+    places), for the monthly GST return. Lines of unknown products are left
+    out, as in the HSN summary."""
+    sales = transactions.where(F.col("transaction_type").isin(*SALE_TYPES)).select(
+        "transaction_id", F.date_format("transaction_date", "yyyy-MM").alias("month")
+    )
+    p = products.select("product_id", F.coalesce("tax_rate", F.lit(18).cast(RATE)).cast(RATE).alias("tax_rate"))
+    joined = lines.select("transaction_id", "product_id", "amount").join(sales, "transaction_id").join(p, "product_id")
+    gst = F.round(F.col("amount") * F.col("tax_rate") / 100, 2)
+    return joined.groupBy("month", "tax_rate").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.sum("amount").cast(MONEY).alias("taxable_value"),
+        F.sum(gst).cast(MONEY).alias("gst_amount"),
+    )
+
+
+GST_RETURN_BY_RATE_SQL = """
+SELECT strftime(t.transaction_date, '%Y-%m') AS month, CAST(COALESCE(p.tax_rate, 18) AS DECIMAL(5,2)) AS tax_rate,
+       COUNT(*) AS line_count, CAST(SUM(l.amount) AS DECIMAL(18,2)) AS taxable_value,
+       CAST(SUM(ROUND(l.amount * COALESCE(p.tax_rate, 18) * 0.01, 2)) AS DECIMAL(18,2)) AS gst_amount
+FROM invoice_lines l JOIN ledger_txns t ON t.transaction_id = l.transaction_id
+     JOIN products p ON p.product_id = l.product_id
+WHERE t.transaction_type IN ('Sale', 'Sale/Credit')
+GROUP BY 1, 2
+"""
+
+
+def payment_mode_mix(transactions: DataFrame) -> DataFrame:
+    """Payments per month and payment mode (blank or missing as
+    ``unspecified``): count, amount and share of the month's amount."""
+    pays = transactions.where(F.col("transaction_type") == "Payment").select(
+        F.date_format("transaction_date", "yyyy-MM").alias("month"),
+        F.when(F.coalesce(F.trim("payment_mode"), F.lit("")) == "", F.lit("unspecified"))
+        .otherwise(F.col("payment_mode"))
+        .alias("payment_mode"),
+        "amount",
+    )
+    per = pays.groupBy("month", "payment_mode").agg(
+        F.count(F.lit(1)).alias("payment_count"), F.sum("amount").cast(MONEY).alias("amount")
+    )
+    month_total = per.groupBy("month").agg(F.sum("amount").alias("_total"))
+    share = F.when(F.col("_total") != 0, F.round(F.col("amount") / F.col("_total"), 4))
+    return per.join(month_total, "month").select(
+        "month", "payment_mode", "payment_count", "amount", share.cast("double").alias("amount_share")
+    )
+
+
+PAYMENT_MODE_MIX_SQL = """
+WITH per AS (
+  SELECT strftime(transaction_date, '%Y-%m') AS month,
+         CASE WHEN COALESCE(trim(payment_mode), '') = '' THEN 'unspecified' ELSE payment_mode END AS payment_mode,
+         COUNT(*) AS payment_count, CAST(SUM(amount) AS DECIMAL(18,2)) AS amount
+  FROM ledger_txns WHERE transaction_type = 'Payment' GROUP BY 1, 2),
+tot AS (SELECT month, SUM(amount) AS total FROM per GROUP BY 1)
+SELECT per.month, per.payment_mode, per.payment_count, per.amount,
+       CASE WHEN tot.total <> 0 THEN ROUND(CAST(per.amount AS DECIMAL(38,10)) / tot.total, 4) END::DOUBLE AS amount_share
+FROM per JOIN tot ON tot.month = per.month
+"""

@@ -484,3 +484,19 @@ def daily_close_run(spark: SparkSession, root: str, as_of: dt.date | None = None
     warehouse = new_work_dir(spark, "warehouse")
     L = jobs.init_warehouse(spark, root, warehouse, ("customers", "transactions", "bills", "email_log", "txn_feed"))
     return daily_close.daily_close_run(spark, warehouse, as_of or L.intake_date)
+
+
+# Further reports ----------------------------------------------------------
+
+
+def customer_statement(spark: SparkSession, root: str) -> DataFrame:
+    return reports.customer_statement(load_ledger(spark, root).transactions)
+
+
+def gst_return_by_rate(spark: SparkSession, root: str) -> DataFrame:
+    L = load_ledger(spark, root)
+    return reports.gst_return_by_rate(L.invoice_lines, L.transactions, L.products)
+
+
+def payment_mode_mix(spark: SparkSession, root: str) -> DataFrame:
+    return reports.payment_mode_mix(load_ledger(spark, root).transactions)
