@@ -13,7 +13,7 @@ import tempfile
 import duckdb
 import pytest
 
-from baaki.session import build_session
+from baaki.session import build_session, shared_dir
 
 
 def data_dir() -> str:
@@ -23,10 +23,7 @@ def data_dir() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", shuffle_partitions=4, app="baaki-tests")
-    if not (session.conf.get("spark.checkpoint.dir", None)):
-        path = tempfile.mkdtemp(prefix="baaki-tests-")
-        session.conf.set("spark.checkpoint.dir", path)
-        session.sparkContext.setCheckpointDir(path)
+    shared_dir(session)
     yield session
     session.stop()
 
