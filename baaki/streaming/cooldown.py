@@ -158,7 +158,7 @@ class CooldownStream:
         self.step(batch.sparkSession, batch, batch_id, final=False)
 
     def step(self, spark: SparkSession, batch: DataFrame | None, batch_id: int, final: bool) -> None:
-        held = self._latest(spark, "held", REQUEST_SCHEMA, batch_id)
+        held = self._latest(spark, "held", REQUEST_SCHEMA, batch_id).where(F.col("request_id").isNotNull())
         prior = self._latest(spark, "state", STATE_SCHEMA, batch_id)
         frontier = self._latest(spark, "frontier", T.StructType([T.StructField("max_us", T.LongType())]), batch_id)
         incoming = held if batch is None else batch.select(*REQUEST_SCHEMA.fieldNames()).unionByName(held)
@@ -174,7 +174,10 @@ class CooldownStream:
         decisions = decide(ready, self.seconds, prior).checkpoint(eager=True)
         sinks.write_batch(decisions.drop("_us"), self._path("decisions"), batch_id)
         sinks.write_batch(last_allowed(decisions, prior), self._path("state"), batch_id)
-        sinks.write_batch(wait, self._path("held"), batch_id)
+        # A marker row makes every batch's held set exist, also when empty,
+        # so the next batch never falls back to an older one.
+        marker = spark.createDataFrame([(None, None, None, None)], REQUEST_SCHEMA)
+        sinks.write_batch(wait.unionByName(marker), self._path("held"), batch_id)
         sinks.write_batch(spark.createDataFrame([(max_us,)], "max_us long"), self._path("frontier"), batch_id)
 
     def finish(self, spark: SparkSession) -> None:

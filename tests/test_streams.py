@@ -8,6 +8,7 @@ import math
 import os
 
 import pandas as pd
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from baaki.operators import balances, intake
@@ -23,26 +24,20 @@ from tests.helpers import bag
 def split_by(spark, df, column, folder, parts=4):
     """Write ``df`` as several files ordered by ``column``, to drive
     several micro-batches."""
-    ranked = df.withColumn("_q", F.ntile(parts).over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(column)))
+    ranked = df.withColumn("_q", F.ntile(parts).over(Window.orderBy(column)))
     for q in range(1, parts + 1):
         ranked.where(F.col("_q") == q).drop("_q").coalesce(1).write.mode("append").parquet(folder)
 
 
 def test_feed_stream_survives_restart(spark, small_root, work_dir):
     L = load_ledger(spark, small_root)
-    staged = os.path.join(work_dir, "staged")
-    split_by(spark, L.txn_feed, "submitted_at", staged)
-    files = sorted(f for f in os.listdir(staged) if f.endswith(".parquet"))
-    src = os.path.join(work_dir, "src")
-    os.makedirs(src)
+    staged, files, src = _stage(spark, L.txn_feed, "submitted_at", work_dir, "feed")
     out = os.path.join(work_dir, "out")
-    for name in files[:2]:
-        os.link(os.path.join(staged, name), os.path.join(src, name))
+    _release(staged, files[:2], src)
     first = feed.run_feed_stream(spark, small_root, out, L.customers, source=stream_folder(spark, src, TXN_FEED, 1))
     before = first.entries(spark).count()
     # The stream stopped; more input arrives and it resumes from its checkpoint.
-    for name in files[2:]:
-        os.link(os.path.join(staged, name), os.path.join(src, name))
+    _release(staged, files[2:], src)
     again = feed.run_feed_stream(spark, small_root, out, L.customers, source=stream_folder(spark, src, TXN_FEED, 1))
     got = again.entries(spark)
     expected = intake.post_entries(intake.first_arrivals(L.txn_feed), L.customers, F.to_date("submitted_at"))
@@ -149,3 +144,52 @@ def test_intake_rerun_posts_nothing_twice(spark, small_root, work_dir):
     L = load_ledger(spark, wh)
     assert L.transactions.count() == base + posted
     assert L.transactions.groupBy("transaction_id").count().where("count > 1").count() == 0
+
+
+def _stage(spark, df, column, work_dir, name, parts=4):
+    """Write ``parts`` files in ``column`` order; returns them in that order."""
+    staged = os.path.join(work_dir, name + "-staged")
+    ranked = df.withColumn("_q", F.ntile(parts).over(Window.orderBy(column)))
+    files = []
+    for q in range(1, parts + 1):
+        folder = os.path.join(staged, f"{q:03d}")
+        ranked.where(F.col("_q") == q).drop("_q").coalesce(1).write.parquet(folder)
+        files += [os.path.join(folder, f) for f in os.listdir(folder) if f.endswith(".parquet")]
+    src = os.path.join(work_dir, name)
+    os.makedirs(src)
+    return staged, files, src
+
+
+def _release(staged, files, src):
+    for f in files:
+        os.link(f, os.path.join(src, os.path.relpath(f, staged).replace(os.sep, "-")))
+
+
+def test_live_kpis_resume_after_stop(spark, small_root, work_dir):
+    L = load_ledger(spark, small_root)
+    staged, files, src = _stage(spark, L.bills, "bill_id", work_dir, "bills")
+    out = os.path.join(work_dir, "k")
+    as_of = dt.date(2025, 6, 1)
+    _release(staged, files[:2], src)
+    kpis.run_live_kpis(spark, small_root, out, as_of, L.customers, source=stream_folder(spark, src, BILLS, 1))
+    partial = kpis.current_kpis(spark, out).first()
+    _release(staged, files[2:], src)
+    kpis.run_live_kpis(spark, small_root, out, as_of, L.customers, source=stream_folder(spark, src, BILLS, 1))
+    final = kpis.current_kpis(spark, out).collect()
+    expected = balances.dashboard_kpis(L.customers, L.bills, as_of).collect()
+    assert bag(final) == bag(expected) and partial["total_unpaid"] < final[0]["total_unpaid"]
+
+
+def test_cooldown_stream_resume_after_stop(spark, small_root, work_dir):
+    L = load_ledger(spark, small_root)
+    staged, files, src = _stage(spark, L.api_requests, "request_id", work_dir, "req")
+    wd = os.path.join(work_dir, "c")
+    _release(staged, files[:2], src)
+    cooldown.run_cooldown_stream(spark, small_root, wd, 30, source=stream_folder(spark, src, API_REQUESTS, 1))
+    _release(staged, files[2:], src)
+    handler = cooldown.run_cooldown_stream(spark, small_root, wd, 30, source=stream_folder(spark, src, API_REQUESTS, 1))
+    handler.finish(spark)
+    got = handler.decisions(spark).select("request_id", "allowed", "remaining")
+    assert got.count() == got.select("request_id").distinct().count() == L.api_requests.count()
+    expected = cooldown.model_call_cooldown(L.api_requests, 30).select("request_id", "allowed", "remaining")
+    assert bag(got.collect()) == bag(expected.collect())
