@@ -150,9 +150,7 @@ class CooldownStream:
 
     def _latest(self, spark: SparkSession, name: str, schema: T.StructType, before: int) -> DataFrame:
         """Rows of the newest batch before ``before`` of a per-batch table."""
-        rows = sinks.read_batches(spark, self._path(name), schema, before=before)
-        newest = rows.agg(F.max("batch_id").alias("_b"))
-        return rows.join(newest, rows["batch_id"] == newest["_b"]).drop("_b", "batch_id")
+        return sinks.read_latest_batch(spark, self._path(name), schema, before=before)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.step(batch.sparkSession, batch, batch_id, final=False)
@@ -182,8 +180,7 @@ class CooldownStream:
 
     def finish(self, spark: SparkSession) -> None:
         """Decide every request still held back (end of input)."""
-        done = sinks.read_batches(spark, self._path("frontier"), T.StructType([T.StructField("max_us", T.LongType())]))
-        last = done.agg(F.max("batch_id")).first()[0]
+        last = sinks.latest_batch_id(spark, self._path("frontier"))
         self.step(spark, None, (last or 0) + 1, final=True)
 
     def decisions(self, spark: SparkSession) -> DataFrame:

@@ -78,6 +78,4 @@ def run_live_kpis(
 
 
 def current_kpis(spark: SparkSession, out_dir: str) -> DataFrame:
-    rows = sinks.read_batches(spark, os.path.join(out_dir, "kpis"), KPI_SCHEMA)
-    newest = rows.agg(F.max("batch_id").alias("_b"))
-    return rows.join(newest, rows["batch_id"] == newest["_b"]).drop("_b", "batch_id")
+    return sinks.read_latest_batch(spark, os.path.join(out_dir, "kpis"), KPI_SCHEMA)

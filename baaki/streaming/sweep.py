@@ -6,12 +6,15 @@ bill's reminder date and count are updated. Then a credit alert per
 customer over the limit without a credit alert in the last 7 days. Every
 notice appends a ``sent`` log row and queues one outbox message.
 
-State is the base bills and log plus, per step, the reminder updates and
-the log rows a tick added. A step is (batch id, tick index); reads see only
-earlier steps, and each step's writes replace a previous attempt of the
-same step, so a replayed micro-batch reproduces its output exactly and
-the keyed outbox queues nothing twice. A second tick with the same date
-finds every notice quiet and emits nothing.
+State is the base bills and log plus small snapshots written at every
+step: the reminder date and count of each bill the sweep reminded, the
+latest alert day per alerted customer and the last log id. A tick reads
+only the newest snapshot before it, so its cost follows the ledger, not
+the length of the stream. A step is (batch id, tick index); each step's
+writes replace a previous attempt of the same step, so a replayed
+micro-batch reproduces its output exactly and the keyed outbox queues
+nothing twice. A second tick with the same date finds every notice quiet
+and emits nothing.
 """
 
 from __future__ import annotations
@@ -38,6 +41,10 @@ UPDATE_SCHEMA = T.StructType(
         T.StructField("reminder_count", T.IntegerType()),
     ]
 )
+ALERT_SCHEMA = T.StructType(
+    [T.StructField("customer_id", T.LongType()), T.StructField("last_alert_date", T.DateType())]
+)
+LOG_SEQ_SCHEMA = T.StructType([T.StructField("last_log_id", T.LongType())])
 NOTICE_SCHEMA = T.StructType(
     [
         T.StructField("as_of", T.DateType()),
@@ -64,19 +71,37 @@ class NotificationSweep:
     def path(self, name: str) -> str:
         return os.path.join(self.work_dir, name)
 
+    def _snapshot(self, spark: SparkSession, name: str, schema: T.StructType, step: int) -> DataFrame:
+        """The newest snapshot of ``name`` written before ``step``."""
+        return sinks.read_latest_batch(spark, self.path(name), schema, before=step)
+
     def current_bills(self, spark: SparkSession, step: int) -> DataFrame:
-        updates = sinks.read_batches(spark, self.path("reminder_updates"), UPDATE_SCHEMA, before=step)
-        latest = updates.groupBy("bill_id").agg(
-            F.max_by(F.struct("last_reminder_date", "reminder_count"), "batch_id").alias("_u")
-        )
-        joined = self.bills.join(latest, "bill_id", "left")
+        reminded = self._snapshot(spark, "reminder_state", UPDATE_SCHEMA, step).where(F.col("bill_id").isNotNull())
+        joined = self.bills.join(reminded.select("bill_id", F.struct("last_reminder_date", "reminder_count").alias("_u")), "bill_id", "left")
         return joined.withColumn(
             "last_reminder_date", F.coalesce(F.col("_u.last_reminder_date"), F.col("last_reminder_date"))
         ).withColumn("reminder_count", F.coalesce(F.col("_u.reminder_count"), F.col("reminder_count"))).drop("_u")
 
     def current_log(self, spark: SparkSession, step: int) -> DataFrame:
-        added = sinks.read_batches(spark, self.path("log_rows"), EMAIL_LOG, before=step).drop("batch_id")
-        return self.log.unionByName(added)
+        """The base log plus one alert row per customer the sweep alerted,
+        dated with its latest alert: all the quiet-period rule reads."""
+        alerted = self._snapshot(spark, "alert_state", ALERT_SCHEMA, step).where(F.col("customer_id").isNotNull())
+        rows = alerted.select(
+            F.lit(None).cast("long").alias("log_id"),
+            "customer_id",
+            F.lit(dunning.CREDIT_ALERT).alias("email_type"),
+            F.col("last_alert_date").alias("sent_date"),
+            F.lit("sent").alias("status"),
+            F.lit(None).cast("string").alias("message"),
+        )
+        return self.log.unionByName(rows)
+
+    def last_log_id(self, spark: SparkSession, step: int) -> DataFrame:
+        seq = self._snapshot(spark, "log_seq", LOG_SEQ_SCHEMA, step)
+        base = self.log.agg(F.max("log_id").alias("_m"))
+        return base.crossJoin(seq.agg(F.max("last_log_id").alias("_s"))).select(
+            F.coalesce(F.greatest("_m", "_s"), F.col("_m"), F.col("_s"), F.lit(0)).cast("long").alias("base")
+        )
 
     def tick(self, spark: SparkSession, as_of: dt.date, step: int) -> None:
         cfg = self.cfg
@@ -85,11 +110,14 @@ class NotificationSweep:
         reminders = dunning.overdue_reminders(bills, self.customers, as_of, cfg).join(
             bills.select("bill_id", "reminder_count"), "bill_id"
         )
-        reminders = reminders.checkpoint(eager=True)
+        # Both sets are reused several times in this tick. They derive from
+        # fixed files (base tables and earlier snapshots), so a cache that
+        # loses a block recomputes the same rows.
+        reminders = reminders.persist()
         alerts = dunning.credit_alerts(self.customers, bills, log, as_of, cfg).join(
             self.customers.select("customer_id", "name"), "customer_id"
         )
-        alerts = alerts.checkpoint(eager=True)
+        alerts = alerts.persist()
 
         updates = reminders.select(
             "bill_id",
@@ -106,14 +134,37 @@ class NotificationSweep:
                 F.lit(None).cast("int").alias("days_overdue"),
             )
         )
-        base_id = log.agg(F.coalesce(F.max("log_id"), F.lit(0)).alias("base"))
-        log_rows = dunning.notification_log_rows(reminders, alerts, as_of, base_id, cfg.currency_symbol)
+        # Log ids continue from one scalar; the tick adds one row per notice.
+        base_id = self.last_log_id(spark, step).first()["base"]
+        added = reminders.count() + alerts.count()
+        base = spark.createDataFrame([(base_id,)], "base long")
+        log_rows = dunning.notification_log_rows(reminders, alerts, as_of, base, cfg.currency_symbol)
         messages = overdue_notice_messages(reminders, as_of, cfg).unionByName(credit_notice_messages(alerts, as_of, cfg))
         # The outbox first: a crash after it is replayed without new messages.
-        sinks.write_outbox(messages, self.path("outbox"))
-        sinks.write_batch(updates, self.path("reminder_updates"), step)
+        sinks.write_outbox(messages, self.path("outbox"), counts=False)
+        marker_u = spark.createDataFrame([(None, None, None)], UPDATE_SCHEMA)
+        reminder_state = (
+            self._snapshot(spark, "reminder_state", UPDATE_SCHEMA, step)
+            .where(F.col("bill_id").isNotNull())
+            .join(updates.select("bill_id"), "bill_id", "left_anti")
+            .unionByName(updates)
+            .unionByName(marker_u)
+        )
+        sinks.write_batch(reminder_state, self.path("reminder_state"), step)
+        marker_a = spark.createDataFrame([(None, None)], ALERT_SCHEMA)
+        alert_state = (
+            self._snapshot(spark, "alert_state", ALERT_SCHEMA, step)
+            .where(F.col("customer_id").isNotNull())
+            .join(alerts.select("customer_id"), "customer_id", "left_anti")
+            .unionByName(alerts.select("customer_id", F.lit(as_of).alias("last_alert_date")))
+            .unionByName(marker_a)
+        )
+        sinks.write_batch(alert_state, self.path("alert_state"), step)
+        sinks.write_batch(spark.createDataFrame([(base_id + added,)], LOG_SEQ_SCHEMA), self.path("log_seq"), step)
         sinks.write_batch(log_rows.select(*EMAIL_LOG.fieldNames()), self.path("log_rows"), step)
         sinks.write_batch(notices, self.path("notices"), step)
+        reminders.unpersist()
+        alerts.unpersist()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
