@@ -107,15 +107,20 @@ class NotificationSweep:
         cfg = self.cfg
         bills = self.current_bills(spark, step)
         log = self.current_log(spark, step)
-        reminders = dunning.overdue_reminders(bills, self.customers, as_of, cfg).join(
-            bills.select("bill_id", "reminder_count"), "bill_id"
+        # One notice per bill and per customer, also if a key repeats.
+        reminders = (
+            dunning.overdue_reminders(bills, self.customers, as_of, cfg)
+            .join(bills.select("bill_id", "reminder_count"), "bill_id")
+            .dropDuplicates(["bill_id"])
         )
         # Both sets are reused several times in this tick. They derive from
         # fixed files (base tables and earlier snapshots), so a cache that
         # loses a block recomputes the same rows.
         reminders = reminders.persist()
-        alerts = dunning.credit_alerts(self.customers, bills, log, as_of, cfg).join(
-            self.customers.select("customer_id", "name"), "customer_id"
+        alerts = (
+            dunning.credit_alerts(self.customers, bills, log, as_of, cfg)
+            .join(self.customers.select("customer_id", "name"), "customer_id")
+            .dropDuplicates(["customer_id"])
         )
         alerts = alerts.persist()
 
@@ -203,3 +208,28 @@ def write_ticks(spark: SparkSession, ticks: DataFrame, ticks_dir: str) -> None:
     """Write each tick date as its own file, in date order."""
     for row in ticks.select("as_of").orderBy("as_of").collect():
         spark.createDataFrame([(row["as_of"],)], TICK_SCHEMA).coalesce(1).write.mode("append").parquet(ticks_dir)
+
+
+# With ticks 7 days apart (the quiet period), a bill or customer notified at
+# one tick is due again at the next, so every tick's notices are the rules
+# evaluated at that day on the stored tables. Ticks: close day, +7, +14.
+NOTIFICATION_SWEEP_WEEKLY_SQL = """
+WITH ticks AS (
+  SELECT CAST(d + CAST(i * 7 AS INTEGER) AS DATE) AS as_of
+  FROM (SELECT CAST(max(transaction_date) + 1 AS DATE) AS d FROM ledger_txns), range(3) AS t(i)),
+od AS (
+  SELECT t.as_of, 'overdue' AS notice_kind, b.bill_id AS entity_id, b.customer_id,
+         CAST(b.due_amount AS DECIMAL(18,2)) AS amount, CAST(date_diff('day', b.due_date, t.as_of) AS INTEGER) AS days_overdue
+  FROM ticks t JOIN monthly_bills b ON b.status = 'Unpaid' AND b.due_date < t.as_of
+  WHERE b.customer_id IN (SELECT customer_id FROM customers)
+    AND (b.last_reminder_date IS NULL OR date_diff('day', b.last_reminder_date, t.as_of) >= 7)),
+o AS (SELECT customer_id, SUM(due_amount) AS s FROM monthly_bills WHERE status = 'Unpaid' GROUP BY 1),
+l AS (SELECT customer_id, MAX(sent_date) AS d FROM email_log WHERE email_type = 'credit_limit_exceeded' GROUP BY 1),
+c AS (SELECT DISTINCT customer_id, credit_limit FROM customers),
+cr AS (
+  SELECT t.as_of, 'credit' AS notice_kind, c.customer_id AS entity_id, c.customer_id,
+         CAST(COALESCE(o.s, 0) - COALESCE(c.credit_limit, 5000) AS DECIMAL(18,2)) AS amount, CAST(NULL AS INTEGER) AS days_overdue
+  FROM ticks t CROSS JOIN c LEFT JOIN o ON o.customer_id = c.customer_id LEFT JOIN l ON l.customer_id = c.customer_id
+  WHERE COALESCE(o.s, 0) > COALESCE(c.credit_limit, 5000) AND (l.d IS NULL OR l.d <= t.as_of - INTERVAL 7 DAY))
+SELECT DISTINCT * FROM od UNION ALL SELECT * FROM cr
+"""
