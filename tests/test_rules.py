@@ -413,3 +413,23 @@ def test_validate_and_post_transactions(spark):
     assert reasons == {1: None, 2: "unknown_customer"}
     posted = intake.post_transactions(feed, c, AS_OF).collect()
     assert [r["transaction_id"] for r in posted] == [1] and posted[0]["total_amount"] == D("118.00")
+
+
+def test_fill_descriptions_uses_cleaned_responses(spark):
+    c = table(spark, "customers", [customer(1, name="Asha")])
+    t = table(spark, "transactions", [txn(1, 1, description="Cement")])
+    feed = feed_rows(
+        spark,
+        [
+            {"transaction_id": 1, "description": "  "},
+            {"transaction_id": 2, "description": None, "transaction_type": None},
+            {"transaction_id": 3, "description": "Own 'text'"},
+        ],
+    )
+    # Made-up model answers for the test.
+    answers = spark.createDataFrame([(1, '  "Steel" rods' + "'" + 's  '), (3, "ignored")], "transaction_id long, text string")
+    out = {r["transaction_id"]: r for r in intake.fill_descriptions(feed, c, t, responses=answers).collect()}
+    assert (out[1]["description"], out[1]["filled"]) == ("Steel rodss", True)
+    assert (out[2]["description"], out[2]["filled"]) == (" for Asha", True)
+    assert (out[3]["description"], out[3]["filled"]) == ("Own 'text'", False)
+    assert "Asha" in out[1]["brief"] and "Cement" in out[1]["brief"]
