@@ -42,10 +42,16 @@ WHERE (contains(lower(name), lower($term)) OR contains(lower(email), lower($term
 """
 
 
-def customer_directory(customers: DataFrame) -> DataFrame:
-    """All customers in binary name order, then id."""
-    ranked = global_position(customers, [F.asc_nulls_first("name"), F.asc("customer_id")])
-    return ranked.select("position", "customer_id", "name", "email", "phone", "status")
+def customer_directory(customers: DataFrame, limit: int | None = None) -> DataFrame:
+    """All customers in binary name order, then id; with ``limit``, only the
+    first rows (a top-k, no full numbering)."""
+    order = [F.asc_nulls_first("name"), F.asc("customer_id")]
+    cols = ["customer_id", "name", "email", "phone", "status"]
+    if limit is not None:
+        top = customers.select(*cols).orderBy(*order).limit(limit)
+        return top.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias("position"), *cols)
+    ranked = global_position(customers, order)
+    return ranked.select("position", *cols)
 
 
 CUSTOMER_DIRECTORY_SQL = """

@@ -47,9 +47,10 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
         if fmt == "parquet":
             raw = spark.read.parquet(path)
         elif fmt == "csv":
-            raw = spark.read.option("header", "true").schema(schema).csv(path)
+            # Columns are matched by header name, read as text and cast below.
+            raw = spark.read.option("header", "true").option("multiLine", "true").option("escape", '"').csv(path)
         elif fmt == "json":
-            raw = spark.read.schema(schema).json(path)
+            raw = spark.read.option("primitivesAsString", "true").json(path)
         else:
             raw = spark.read.format(fmt).load(path)
     except AnalysisException as exc:
