@@ -167,8 +167,12 @@ def analysis_briefs(
 ) -> DataFrame:
     """A credit-review text per customer: account terms, payment profile and
     the history digest."""
-    profile = profiles.payment_profile(customers, transactions, bills)
-    digest = profiles.history_digest(transactions, 20, cfg)
+    # One ranking definition serves the profile (50 rows) and the digest
+    # (20 rows). Catalyst narrows each use to its own partial top-k and
+    # columns, so each shuffles at most k rows per customer and partition.
+    ranked = profiles.ranked_transactions(transactions, 50)
+    profile = profiles.payment_profile(customers, transactions, bills, ranked=ranked)
+    digest = profiles.history_digest(transactions, 20, cfg, ranked=ranked)
     c = customers.select("customer_id", "name", "credit_limit", "payment_days_limit", "registration_date")
     joined = c.join(profile, "customer_id", "left").join(digest, "customer_id", "left")
     limit = F.coalesce("credit_limit", F.lit(cfg.default_credit_limit).cast(MONEY))

@@ -117,15 +117,26 @@ FROM ledger_txns t LEFT JOIN kept ON kept.customer_id = t.customer_id WHERE t.cu
 """
 
 
-def latest_txn_counts(transactions: DataFrame, k: int = 50) -> DataFrame:
-    """Per customer, over its latest k transactions: rows and Paid rows."""
+def ranked_transactions(transactions: DataFrame, k: int) -> DataFrame:
+    """Each customer's latest k transactions with ``_rank`` 1..k, newest
+    first. Reports needing fewer rows can filter this one ranking instead
+    of shuffling the transactions again."""
+    return latest(transactions.where(F.col("customer_id").isNotNull()), k, "customer_id", txn_newest())
+
+
+def counts_from_ranked(ranked: DataFrame, k: int = 50) -> DataFrame:
     return (
-        latest(transactions.where(F.col("customer_id").isNotNull()), k, "customer_id", txn_newest())
+        ranked.where(F.col("_rank") <= k)
         .groupBy("customer_id")
         .agg(F.count(F.lit(1)).alias("txn_count"), F.count(F.when(F.col("status") == "Paid", 1)).alias("paid_count"))
     )
 
 
+def latest_txn_counts(transactions: DataFrame, k: int = 50) -> DataFrame:
+    """Per customer, over its latest k transactions: rows and Paid rows."""
+    return counts_from_ranked(ranked_transactions(transactions, k), k)
+
+
 def success_rates(customers: DataFrame, transactions: DataFrame) -> DataFrame:
     """Per customer: percent of its latest 50 transactions that are Paid."""
     joined = customers.select("customer_id").join(latest_txn_counts(transactions), "customer_id", "left")
@@ -133,10 +144,13 @@ def success_rates(customers: DataFrame, transactions: DataFrame) -> DataFrame:
     return joined.select("customer_id", percent_one_place(F.coalesce("paid_count", F.lit(0)), n).alias("success_rate"))
 
 
-def payment_profile(customers: DataFrame, transactions: DataFrame, bills: DataFrame) -> DataFrame:
+def payment_profile(
+    customers: DataFrame, transactions: DataFrame, bills: DataFrame, ranked: DataFrame | None = None
+) -> DataFrame:
     """Latest 50 transactions and latest 12 bills per customer, each
-    aggregated to one row before the joins."""
-    txn = latest_txn_counts(transactions)
+    aggregated to one row before the joins. ``ranked`` may hold an existing
+    ranking of at least the latest 50 transactions."""
+    txn = counts_from_ranked(ranked if ranked is not None else ranked_transactions(transactions, 50), 50)
     bl = (
         latest(bills.where(F.col("customer_id").isNotNull()), 12, "customer_id", bill_newest())
         .groupBy("customer_id")
@@ -187,8 +201,11 @@ def history_line(cfg: Config = DEFAULT):
     )
 
 
-def history_digest(transactions: DataFrame, k: int = 20, cfg: Config = DEFAULT) -> DataFrame:
-    top = latest(transactions.where(F.col("customer_id").isNotNull()), k, "customer_id", txn_newest())
+def history_digest(
+    transactions: DataFrame, k: int = 20, cfg: Config = DEFAULT, ranked: DataFrame | None = None
+) -> DataFrame:
+    """``ranked`` may hold an existing ranking of at least the latest k."""
+    top = (ranked if ranked is not None else ranked_transactions(transactions, k)).where(F.col("_rank") <= k)
     lines = top.select("customer_id", "_rank", history_line(cfg).alias("line"))
     return (
         lines.groupBy("customer_id")
