@@ -286,3 +286,24 @@ def test_reply_extraction_matches_plain_parser(spark, small_root, odd_root, medi
         }
         for r in df.collect():
             assert got[r["reply_id"]] == _parse_reply(r["status_code"], r["body"]), r["reply_id"]
+
+
+def test_bucketed_export_keeps_each_customer_in_one_file(spark, small_root, work_dir):
+    L = load_ledger(spark, small_root)
+    folder = os.path.join(work_dir, "buckets")
+    manifest = sinks.export_customer_ledgers(L.transactions, L.customers, folder, dt.datetime(2025, 6, 1), buckets=4)
+    m = {r["customer_id"]: r for r in manifest.collect()}
+    files = [os.path.join(dp, f) for dp, _, fs in os.walk(folder) for f in fs if f.endswith(".csv")]
+    assert len({os.path.dirname(f) for f in files}) <= 4
+    seen, counts = {}, {}
+    for f in files:
+        with open(f, encoding="utf-8", newline="") as fh:
+            rows = list(csv.reader(fh))
+        assert rows[0][0] == "Customer" and rows[0][1:] == ["Date", "Type", "Description", "Amount", "Tax", "Total", "Status", "Due Date"]
+        for r in rows[1:]:
+            cid = int(r[0])
+            seen.setdefault(cid, set()).add(f)
+            counts[cid] = counts.get(cid, 0) + 1
+            assert m[cid]["path"] == os.path.dirname(f)
+    assert all(len(v) == 1 for v in seen.values())
+    assert counts == {c: r["row_count"] for c, r in m.items()}
