@@ -11,7 +11,7 @@ from decimal import Decimal
 
 @dataclass(frozen=True)
 class Config:
-    # Defaults of the application settings this engine replaces.
+    # Business settings: tax, currency, bill numbering and sender details.
     tax_rate: Decimal = Decimal("18")
     currency_symbol: str = "₹"
     bill_prefix: str = "INV"

@@ -1,4 +1,7 @@
-"""Build small ledger tables from Python rows for hand-computed cases."""
+"""Build small ledger tables from Python rows for hand-computed cases.
+
+All names, e-mails, phones and amounts here are made up for the tests.
+"""
 
 from __future__ import annotations
 
