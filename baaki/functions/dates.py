@@ -45,3 +45,14 @@ def months_back_overflowing(as_of: dt.date, months: int) -> dt.date:
 
 def days_between(later, earlier) -> Column:
     return F.datediff(_col(later), _col(earlier))
+
+
+def utc_date(ts_col) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    seconds = F.unix_seconds(_col(ts_col))
+    return F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
+
+
+def utc_midnight(date_col) -> Column:
+    """00:00 UTC of a day, as a timestamp, whatever the session time zone."""
+    return F.timestamp_seconds(F.unix_date(_col(date_col)).cast("long") * 86400)

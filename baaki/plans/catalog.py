@@ -30,6 +30,7 @@ from baaki.operators import (
     settlement,
 )
 from baaki.operators import sql as ledger_sql_ops
+from baaki.functions.dates import utc_date
 from baaki.session import new_work_dir
 from baaki.sources.ledger import Ledger, load_ledger
 from baaki.operators import risk_model
@@ -361,8 +362,7 @@ def fill_descriptions(spark: SparkSession, root: str) -> DataFrame:
 def register_signups(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     L = load_ledger(spark, root)
     if as_of is None:
-        as_of = L.signups.agg({"submitted_at": "max"}).first()[0]
-        as_of = as_of.date() if as_of is not None else L.close_date
+        as_of = L.signups.agg(utc_date(F.max("submitted_at")).alias("d")).first()["d"] or L.close_date
     return intake.register_signups(L.signups, L.customers, as_of)
 
 

@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from baaki.functions.dates import utc_date
 from baaki.sources import schemas
 
 
@@ -131,7 +132,7 @@ class Ledger:
     @cached_property
     def intake_date(self):
         """The day of the latest feed submission: the default day of an intake run."""
-        row = self.txn_feed.agg(F.to_date(F.max("submitted_at")).alias("d")).first()
+        row = self.txn_feed.agg(utc_date(F.max("submitted_at")).alias("d")).first()
         return row["d"] or self.close_date
 
 

@@ -111,3 +111,15 @@ def test_batch_reports_run_no_python(spark, small_root):
 def test_latest_k_uses_partial_group_limit(spark, small_root):
     plan = _plan(catalog.history_digest(spark, small_root))
     assert "WindowGroupLimit" in plan
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, small_root):
+    names = ("stream_transaction_feed", "daily_sales_stream", "ingest_transaction_feed", "register_signups")
+    before = {n: bag(getattr(catalog, n)(spark, small_root).collect()) for n in names}
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        after = {n: bag(getattr(catalog, n)(spark, small_root).collect()) for n in names}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after
