@@ -29,6 +29,7 @@ def in_month(date_col, month: str) -> Column:
 
 
 def month_text(date_col) -> Column:
+    """A date as yyyy-MM."""
     return F.date_format(_col(date_col), "yyyy-MM")
 
 
@@ -44,6 +45,7 @@ def months_back_overflowing(as_of: dt.date, months: int) -> dt.date:
 
 
 def days_between(later, earlier) -> Column:
+    """Whole days from ``earlier`` to ``later``."""
     return F.datediff(_col(later), _col(earlier))
 
 

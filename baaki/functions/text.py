@@ -19,6 +19,7 @@ def html_escape(text) -> Column:
 
 
 def non_empty(text) -> Column:
+    """Not null and not the empty string."""
     t = _col(text)
     return t.isNotNull() & (t != "")
 

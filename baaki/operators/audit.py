@@ -66,6 +66,7 @@ def _violations(name: str, df: DataFrame, customer_ids: DataFrame) -> DataFrame:
 def audit_ledger(
     customers: DataFrame, transactions: DataFrame, bills: DataFrame, email_log: DataFrame, products: DataFrame
 ) -> DataFrame:
+    """All rule violations of the five ledger tables."""
     tables = {
         "customers": customers,
         "transactions": transactions,

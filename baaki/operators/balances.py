@@ -33,10 +33,12 @@ def unpaid_by_customer(bills: DataFrame, as_of: dt.date | None = None) -> DataFr
 
 
 def effective_limit(cfg: Config = DEFAULT):
+    """The credit limit, null counting as the default."""
     return F.coalesce(F.col("credit_limit"), F.lit(cfg.default_credit_limit).cast(MONEY)).cast(MONEY)
 
 
 def customer_balances(customers: DataFrame, bills: DataFrame, as_of: dt.date) -> DataFrame:
+    """Every customer with outstanding balance and overdue bill count, 0 without bills."""
     agg = unpaid_by_customer(bills, as_of)
     return customers.select("customer_id", "name").join(agg, "customer_id", "left").select(
         "customer_id",
@@ -58,12 +60,14 @@ FROM customers c LEFT JOIN o ON o.customer_id = c.customer_id
 
 
 def credit_label(outstanding, limit):
+    """exceeded, owing or clear for an outstanding amount and a limit."""
     return (
         F.when(outstanding > limit, "exceeded").when(outstanding > 0, "owing").otherwise("clear")
     )
 
 
 def customer_credit_status(customers: DataFrame, bills: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    """Every customer's outstanding, effective limit and credit status."""
     agg = unpaid_by_customer(bills)
     joined = customers.select("customer_id", "credit_limit").join(agg, "customer_id", "left")
     outstanding = F.coalesce("outstanding", zero()).cast(MONEY)
@@ -87,6 +91,7 @@ FROM customers c LEFT JOIN o ON o.customer_id = c.customer_id
 
 
 def active_exposure(customers: DataFrame, bills: DataFrame) -> DataFrame:
+    """Active customers with stored limit and outstanding balance."""
     active = customers.where(F.col("status") == "Active").select("customer_id", "name", "credit_limit")
     return active.join(unpaid_by_customer(bills), "customer_id", "left").select(
         "customer_id", "name", "credit_limit", F.coalesce("outstanding", zero()).cast(MONEY).alias("outstanding")
@@ -102,6 +107,7 @@ WHERE c.status = 'Active'
 
 
 def bill_totals_by_customer(bills: DataFrame) -> DataFrame:
+    """Per customer: billed, paid and outstanding over its bills."""
     unpaid = F.col("status") == "Unpaid"
     return (
         bills.where(F.col("customer_id").isNotNull())
@@ -115,6 +121,7 @@ def bill_totals_by_customer(bills: DataFrame) -> DataFrame:
 
 
 def account_summary(customers: DataFrame, bills: DataFrame) -> DataFrame:
+    """Every customer's billed, paid and outstanding totals, 0 without bills."""
     joined = customers.select("customer_id").join(bill_totals_by_customer(bills), "customer_id", "left")
     return joined.select(
         "customer_id",
@@ -135,6 +142,7 @@ FROM customers c LEFT JOIN t ON t.customer_id = c.customer_id
 
 
 def debtors(customers: DataFrame, bills: DataFrame) -> DataFrame:
+    """Existing customers with a positive outstanding balance."""
     owing = unpaid_by_customer(bills).where(F.col("outstanding") > 0)
     return customers.select("customer_id", "name", "email").join(owing, "customer_id", "inner").select(
         "customer_id", "name", "email", F.col("outstanding").cast(MONEY).alias("outstanding")

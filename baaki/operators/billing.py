@@ -52,6 +52,7 @@ GROUP BY 1 HAVING SUM(amount) + SUM(COALESCE(tax_amount, 0)) > 0
 
 
 def unbilled_customers(customers: DataFrame, bills: DataFrame, month: str) -> DataFrame:
+    """Active customers without a bill of any status for ``month``."""
     billed = bills.where(F.col("bill_month") == month).select("customer_id")
     return (
         customers.where(F.col("status") == "Active")

@@ -32,6 +32,7 @@ FROM monthly_bills b JOIN customers c ON c.customer_id = b.customer_id
 
 
 def display_status(as_of: dt.date):
+    """Paid, Overdue or Unpaid for display on ``as_of``."""
     return (
         F.when(F.col("status") == "Paid", "Paid")
         .when(F.col("due_date") < F.lit(as_of), "Overdue")
@@ -40,6 +41,7 @@ def display_status(as_of: dt.date):
 
 
 def bill_display_status(bills: DataFrame, as_of: dt.date) -> DataFrame:
+    """Each bill with its display status."""
     return bills.select("bill_id", "status", display_status(as_of).alias("display_status"))
 
 

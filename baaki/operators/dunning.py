@@ -22,10 +22,12 @@ OVERDUE_NOTICE = "overdue_notice"
 
 
 def overdue_only(bills: DataFrame, as_of: dt.date) -> DataFrame:
+    """Bills with status exactly Unpaid and due before ``as_of``."""
     return bills.where((F.col("status") == "Unpaid") & (F.col("due_date") < F.lit(as_of)))
 
 
 def overdue_bills(bills: DataFrame, customers: DataFrame, as_of: dt.date, with_reminder_date: bool = False) -> DataFrame:
+    """Overdue bills of existing customers with contact details and days overdue."""
     b = overdue_only(bills, as_of).select(
         "bill_id", "customer_id", "bill_number", "due_amount", "due_date", "last_reminder_date"
     )
@@ -56,6 +58,7 @@ WHERE b.status = 'Unpaid' AND b.due_date < $as_of
 
 
 def overdue_reminders(bills: DataFrame, customers: DataFrame, as_of: dt.date, cfg: Config = DEFAULT) -> DataFrame:
+    """Overdue bills never reminded or last reminded ``quiet_days`` or more days ago."""
     due = overdue_bills(bills, customers, as_of, with_reminder_date=True)
     quiet_over = F.datediff(F.lit(as_of), "last_reminder_date") >= cfg.quiet_days
     return due.where(F.col("last_reminder_date").isNull() | quiet_over).drop("credit_limit")
@@ -96,6 +99,7 @@ WHERE COALESCE(o.s, 0) > COALESCE(c.credit_limit, 5000)
 
 
 def last_credit_alert(log: DataFrame) -> DataFrame:
+    """Latest credit-limit alert date per customer, whatever the log status."""
     return (
         log.where((F.col("email_type") == CREDIT_ALERT) & F.col("customer_id").isNotNull())
         .groupBy("customer_id")
@@ -112,6 +116,7 @@ WHERE email_type = 'credit_limit_exceeded' AND customer_id IS NOT NULL GROUP BY
 def credit_alerts(
     customers: DataFrame, bills: DataFrame, log: DataFrame, as_of: dt.date, cfg: Config = DEFAULT
 ) -> DataFrame:
+    """Breaches whose latest alert is missing or ``quiet_days`` or more days old."""
     breaches = credit_breaches(customers, bills, cfg)
     last = last_credit_alert(log).withColumnRenamed("last_sent_date", "last_alert_date")
     joined = breaches.join(last, "customer_id", "left")
@@ -135,6 +140,7 @@ WHERE COALESCE(o.s, 0) > COALESCE(c.credit_limit, 5000)
 
 
 def collection_summary(bills: DataFrame, customers: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per existing customer with overdue bills: total, count and oldest age in days."""
     per_customer = (
         overdue_only(bills, as_of)
         .where(F.col("customer_id").isNotNull())
@@ -168,6 +174,7 @@ AGE_BUCKETS = (("1-7", 1, 7), ("8-15", 8, 15), ("16-30", 16, 30), ("31+", 31, No
 
 
 def age_bucket(days):
+    """The age bucket label of a number of days overdue."""
     expr = None
     for label, lo, hi in AGE_BUCKETS:
         cond = days >= lo if hi is None else days.between(lo, hi)
@@ -176,6 +183,7 @@ def age_bucket(days):
 
 
 def overdue_aging(bills: DataFrame, as_of: dt.date) -> DataFrame:
+    """Overdue count and amount per customer and age bucket."""
     days = F.datediff(F.lit(as_of), "due_date")
     return (
         overdue_only(bills, as_of)
@@ -197,6 +205,7 @@ GROUP BY 1, 2
 
 
 def notification_history(log: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per customer and notice type: count, first and last date, and the name."""
     per = (
         log.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id", "email_type")

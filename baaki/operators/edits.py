@@ -154,14 +154,17 @@ def apply_edits(spec: EditTarget, table: DataFrame, edits: DataFrame) -> tuple[D
 
 
 def apply_customer_edits(customers: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(next customers table, rejected edits)."""
     return apply_edits(CUSTOMER_EDITS, customers, edits)
 
 
 def apply_transaction_edits(transactions: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(next transactions table, rejected edits)."""
     return apply_edits(TRANSACTION_EDITS, transactions, edits)
 
 
 def apply_bill_edits(bills: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(next bills table, rejected edits)."""
     return apply_edits(BILL_EDITS, bills, edits)
 
 

@@ -80,6 +80,7 @@ SELECT c.*, n.request_count FROM customers c JOIN n ON n.customer_id = c.custome
 
 
 def existing_signup_matches(signups: DataFrame, customers: DataFrame) -> DataFrame:
+    """Pairs of sign-up and customer with exactly equal e-mails."""
     s = signups.select("seq", F.col("email").alias("_email")).where(F.col("_email").isNotNull())
     c = customers.select("customer_id", "name", "email", "status")
     return s.join(c, s["_email"] == c["email"], "inner").select("seq", "customer_id", "name", "email", "status")

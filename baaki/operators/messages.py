@@ -26,6 +26,7 @@ def _s(value) -> F.Column:
 
 
 def statement_lines(transactions: DataFrame, style: str = "western", cfg: Config = DEFAULT) -> DataFrame:
+    """Date, amount, description and due-date texts for every transaction."""
     money = money_text("total_amount", style, cfg.currency_symbol)
     amount = F.when(F.col("transaction_type") == "Payment", F.concat(_s("+"), money)).otherwise(money)
     return transactions.select(
@@ -91,6 +92,7 @@ def invoice_messages(bills: DataFrame, customers: DataFrame, month: str, cfg: Co
 
 
 def payment_receipts(transactions: DataFrame, customers: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    """A receipt per payment of a known customer, with its amount text."""
     pays = transactions.where(F.col("transaction_type") == "Payment")
     joined = pays.join(customers.select("customer_id", "name", "email"), "customer_id", "inner")
     amount = money_text("amount", "western", cfg.currency_symbol)
@@ -143,6 +145,7 @@ FROM customers c JOIN o ON o.customer_id = c.customer_id WHERE o.s > 0
 
 
 def collection_briefs(bills: DataFrame, customers: DataFrame, as_of: dt.date, cfg: Config = DEFAULT) -> DataFrame:
+    """A brief per customer: its overdue position, or one fixed line when nothing is overdue."""
     summary = dunning.collection_summary(bills, customers, as_of)
     joined = customers.select("customer_id", "name").join(summary, "customer_id", "left")
     has = F.col("overdue_bills").isNotNull()

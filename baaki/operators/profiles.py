@@ -24,15 +24,18 @@ SEGMENTS = (("high_value", 10), ("regular", 5), ("new", 0))
 
 
 def latest(df: DataFrame, k: int, key: str, order, name: str = "_rank") -> DataFrame:
+    """Rows ranked 1..k per key in ``order``; planned as a partial per-key top-k."""
     w = Window.partitionBy(key).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= k)
 
 
 def txn_newest():
+    """Transaction order, newest first."""
     return [F.desc_nulls_last("transaction_date"), F.desc("transaction_id")]
 
 
 def bill_newest():
+    """Bill order, newest first."""
     return [F.desc_nulls_last("bill_date"), F.desc("bill_id")]
 
 
@@ -66,6 +69,7 @@ FROM customers c LEFT JOIN r ON r.customer_id = c.customer_id
 
 
 def frequent_sales(transactions: DataFrame, k: int = 3) -> DataFrame:
+    """Per customer, the k most frequent (amount, description) pairs among sales."""
     pairs = (
         transactions.where((F.col("transaction_type") == "Sale") & F.col("customer_id").isNotNull())
         .groupBy("customer_id", "amount", "description")
@@ -125,6 +129,7 @@ def ranked_transactions(transactions: DataFrame, k: int) -> DataFrame:
 
 
 def counts_from_ranked(ranked: DataFrame, k: int = 50) -> DataFrame:
+    """Rows and Paid rows among each customer's latest k ranked transactions."""
     return (
         ranked.where(F.col("_rank") <= k)
         .groupBy("customer_id")
@@ -190,6 +195,7 @@ FROM customers c LEFT JOIN t ON t.customer_id = c.customer_id LEFT JOIN b ON b.c
 
 
 def history_line(cfg: Config = DEFAULT):
+    """One digest line for a transaction."""
     def text(c):
         return F.coalesce(F.col(c).cast("string"), F.lit(""))
 

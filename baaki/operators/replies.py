@@ -21,6 +21,7 @@ QUERY_MEMBERS = ("query_type", "sql_query", "explanation")
 
 
 def is_single_json_value(text: Column) -> Column:
+    """Whether a text is exactly one JSON value, with nothing after it."""
     return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
 
 
@@ -31,6 +32,7 @@ def string_at(value: Column, path: str) -> Column:
 
 
 def extract_model_replies(replies: DataFrame) -> DataFrame:
+    """Text, error, query members and display text of each stored reply."""
     body = F.col("body")
     parsed_body = F.when(is_single_json_value(body), F.try_parse_json(body))
     text = F.when(F.col("status_code") == 200, string_at(parsed_body, ANSWER_PATH))

@@ -19,6 +19,7 @@ SALE_TYPES = ("Sale", "Sale/Credit")
 
 
 def monthly_revenue(bills: DataFrame) -> DataFrame:
+    """Per bill-date month: revenue, billed, outstanding and change from the month before."""
     per_month = (
         bills.where(F.col("bill_date").isNotNull())
         .groupBy(F.date_format("bill_date", "yyyy-MM").alias("month"))
@@ -52,6 +53,7 @@ FROM m LEFT JOIN m p ON p.month = strftime(CAST(strptime(m.month || '-01', '%Y-%
 
 
 def monthly_tax_summary(transactions: DataFrame) -> DataFrame:
+    """Per month of posted sales: count, taxable value, tax and gross."""
     sales = transactions.where(F.col("transaction_type").isin(*SALE_TYPES))
     return sales.groupBy(F.date_format("transaction_date", "yyyy-MM").alias("month")).agg(
         F.count(F.lit(1)).alias("sale_count"),
@@ -175,6 +177,7 @@ def next_event_day(anchors: DataFrame, events: DataFrame, key: str = "customer_i
 
 
 def notice_payment_response(log: DataFrame, transactions: DataFrame) -> DataFrame:
+    """For each overdue notice: next payment date, days to it and paid within 14 days."""
     notices = log.where((F.col("email_type") == "overdue_notice") & F.col("customer_id").isNotNull()).select(
         "log_id", "customer_id", "sent_date"
     )
@@ -210,6 +213,7 @@ FROM n LEFT JOIN x ON x.log_id = n.log_id
 
 
 def hsn_tax_summary(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Taxable value and GST per HSN code and tax rate of known products."""
     p = products.select(
         "product_id",
         F.coalesce("hsn_code", F.lit("")).alias("hsn_code"),

@@ -54,14 +54,17 @@ def _risk_columns(cfg: Config):
 
 
 def level_of(score):
+    """Low, Medium or High for a score."""
     return F.when(score >= 8, "Low").when(score >= 5, "Medium").otherwise("High")
 
 
 def advice_of(score):
+    """raise_limit, keep_limit or lower_limit for a score."""
     return F.when(score >= 8, "raise_limit").when(score >= 5, "keep_limit").otherwise("lower_limit")
 
 
 def risk_scores(customers: DataFrame, bills: DataFrame, as_of: dt.date, cfg: Config = DEFAULT) -> DataFrame:
+    """Score, level, advice and flags per customer."""
     joined = customers.select("customer_id", "credit_limit").join(bill_position(bills, as_of), "customer_id", "left")
     score, flags = _risk_columns(cfg)
     scored = joined.select("customer_id", score.alias("score"), flags.alias("flags"))
@@ -128,6 +131,7 @@ def customer_account_overview(
 
 
 def collections_worklist(customers: DataFrame, bills: DataFrame, as_of: dt.date, cfg: Config = DEFAULT) -> DataFrame:
+    """Customers with overdue bills, numbered by amount, age and id, with contact and level."""
     summary = dunning.collection_summary(bills, customers, as_of)
     contact = customers.select("customer_id", "name", "phone", "email")
     levels = risk_scores(customers, bills, as_of, cfg).select("customer_id", "level")

@@ -64,6 +64,7 @@ def _as_of_sums(bills: DataFrame, events: DataFrame, value_cols: list[str]) -> D
 
 
 def bill_features(bills: DataFrame, transactions: DataFrame, customers: DataFrame, settled: DataFrame) -> DataFrame:
+    """Point-in-time features of every bill with a customer."""
     b = bills.where(F.col("customer_id").isNotNull()).select(
         "bill_id", "customer_id", "bill_month", "bill_date", "due_date", "total_amount", "status"
     )
@@ -124,6 +125,7 @@ def _pipeline() -> Pipeline:
 
 
 def labelled(features: DataFrame, settled: DataFrame, as_of: dt.date) -> DataFrame:
+    """Bills due before ``as_of`` with label 1.0 when settled late or not at all."""
     s = settled.select("bill_id", "settled_date")
     rows = features.where(F.col("due_date") < F.lit(as_of)).join(s, "bill_id", "left")
     late = F.col("settled_date").isNull() | (F.col("settled_date") > F.col("due_date"))
@@ -168,4 +170,5 @@ def late_payment_risk_model(
 
 
 def load_model(model_dir: str) -> PipelineModel:
+    """The pipeline saved by ``late_payment_risk_model``."""
     return PipelineModel.load(os.path.join(model_dir, "pipeline"))

@@ -22,6 +22,7 @@ class RefusedQuery(ValueError):
 
 
 def check_read_only(spark: SparkSession, sql: str) -> None:
+    """Raise ``RefusedQuery`` unless ``sql`` is one read-only query."""
     jss = getattr(spark, "_jsparkSession", None)
     if jss is not None:
         parser = jss.sessionState().sqlParser()
@@ -35,6 +36,7 @@ def check_read_only(spark: SparkSession, sql: str) -> None:
 
 
 def register_ledger_views(customers: DataFrame, transactions: DataFrame, bills: DataFrame) -> None:
+    """Register the ledger tables as temporary views for ad hoc SQL."""
     customers.createOrReplaceTempView("customers")
     transactions.createOrReplaceTempView("transactions")
     bills.createOrReplaceTempView("monthly_bills")

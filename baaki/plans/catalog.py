@@ -40,6 +40,7 @@ from baaki.streaming import cooldown, feed, kpis, sweep
 
 
 def previous_month(as_of: dt.date) -> str:
+    """The yyyy-MM month before the month of ``as_of``."""
     first = as_of.replace(day=1)
     return (first - dt.timedelta(days=1)).strftime("%Y-%m")
 
@@ -52,41 +53,49 @@ def _as_of(ledger: Ledger, as_of: dt.date | None) -> dt.date:
 
 
 def customer_balances(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Every customer's outstanding balance and number of overdue bills."""
     L = load_ledger(spark, root)
     return balances.customer_balances(L.customers, L.bills, _as_of(L, as_of))
 
 
 def customer_credit_status(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Each customer as exceeded, owing or clear against the credit limit."""
     L = load_ledger(spark, root)
     return balances.customer_credit_status(L.customers, L.bills, cfg)
 
 
 def active_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Credit limit and outstanding balance of every active customer."""
     L = load_ledger(spark, root)
     return balances.active_exposure(L.customers, L.bills)
 
 
 def account_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer: total billed, total paid and total outstanding over all bills."""
     L = load_ledger(spark, root)
     return balances.account_summary(L.customers, L.bills)
 
 
 def debtors(spark: SparkSession, root: str) -> DataFrame:
+    """Customers who owe money, with contact details and the amount owed."""
     L = load_ledger(spark, root)
     return balances.debtors(L.customers, L.bills)
 
 
 def top_debtors(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The k customers with the largest positive balances, numbered 1..k."""
     L = load_ledger(spark, root)
     return balances.top_debtors(L.customers, L.bills, k)
 
 
 def sort_customers(spark: SparkSession, root: str, by: str = "name", as_of: dt.date | None = None) -> DataFrame:
+    """The balance list numbered by name, outstanding amount or overdue count."""
     L = load_ledger(spark, root)
     return balances.sort_customers(L.customers, L.bills, _as_of(L, as_of), by)
 
 
 def dashboard_kpis(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """One row: active customers, total unpaid, overdue bills and this month's revenue."""
     L = load_ledger(spark, root)
     return balances.dashboard_kpis(L.customers, L.bills, _as_of(L, as_of))
 
@@ -95,40 +104,48 @@ def dashboard_kpis(spark: SparkSession, root: str, as_of: dt.date | None = None)
 
 
 def overdue_bills(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Unpaid bills due before ``as_of`` with contact details and days overdue."""
     L = load_ledger(spark, root)
     return dunning.overdue_bills(L.bills, L.customers, _as_of(L, as_of))
 
 
 def overdue_reminders(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Overdue bills due a reminder: never reminded, or at least 7 days ago."""
     L = load_ledger(spark, root)
     return dunning.overdue_reminders(L.bills, L.customers, _as_of(L, as_of))
 
 
 def credit_breaches(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose unpaid bills exceed their credit limit, with the excess."""
     L = load_ledger(spark, root)
     return dunning.credit_breaches(L.customers, L.bills)
 
 
 def credit_alerts(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Credit-limit breaches due an alert: none yet, or the last one 7 or more days ago."""
     L = load_ledger(spark, root)
     return dunning.credit_alerts(L.customers, L.bills, L.email_log, _as_of(L, as_of))
 
 
 def last_credit_alert(spark: SparkSession, root: str) -> DataFrame:
+    """Latest credit-limit alert date per customer."""
     return dunning.last_credit_alert(load_ledger(spark, root).email_log)
 
 
 def collection_summary(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Per customer with overdue bills: amount, count and age of the oldest."""
     L = load_ledger(spark, root)
     return dunning.collection_summary(L.bills, L.customers, _as_of(L, as_of))
 
 
 def overdue_aging(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Overdue count and amount per customer in 1-7, 8-15, 16-30 and 31+ day buckets."""
     L = load_ledger(spark, root)
     return dunning.overdue_aging(L.bills, _as_of(L, as_of))
 
 
 def notification_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer and notice type: count, first and last date."""
     L = load_ledger(spark, root)
     return dunning.notification_history(L.email_log, L.customers)
 
@@ -137,30 +154,36 @@ def notification_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bill_register(spark: SparkSession, root: str) -> DataFrame:
+    """Every bill of a known customer with name and e-mail, numbered newest first."""
     L = load_ledger(spark, root)
     return bills.bill_register(L.bills, L.customers)
 
 
 def bill_display_status(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Each bill labelled Paid, Overdue or Unpaid for display on ``as_of``."""
     L = load_ledger(spark, root)
     return bills.bill_display_status(L.bills, _as_of(L, as_of))
 
 
 def bill_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's bills, numbered newest first."""
     return bills.bill_history(load_ledger(spark, root).bills)
 
 
 def build_reminder_schedule(spark: SparkSession, root: str) -> DataFrame:
+    """Five reminder dates around each unpaid bill's due date, off holidays."""
     L = load_ledger(spark, root)
     return bills.build_reminder_schedule(L.bills, L.holidays)
 
 
 def billable_totals(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
+    """Per customer, the unpaid transactions of a month a bill would carry."""
     L = load_ledger(spark, root)
     return billing.billable_totals(L.transactions, month or previous_month(L.close_date))
 
 
 def unbilled_customers(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
+    """Active customers without a bill for the month."""
     L = load_ledger(spark, root)
     return billing.unbilled_customers(L.customers, L.bills, month or previous_month(L.close_date))
 
@@ -180,28 +203,34 @@ def monthly_billing_run(
 
 
 def search_customers(spark: SparkSession, root: str, term: str = "a", status: str = "all") -> DataFrame:
+    """Customers whose name, e-mail or phone contains ``term``."""
     return lookup.search_customers(load_ledger(spark, root).customers, term, status)
 
 
 def customer_directory(spark: SparkSession, root: str) -> DataFrame:
+    """All customers numbered in binary name order."""
     return lookup.customer_directory(load_ledger(spark, root).customers)
 
 
 def requested_customer_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Full records of customers named in model-call requests, with request counts."""
     L = load_ledger(spark, root)
     return lookup.requested_customer_profiles(L.customers, L.api_requests)
 
 
 def existing_signup_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Existing customers whose e-mail exactly equals a sign-up's."""
     L = load_ledger(spark, root)
     return lookup.existing_signup_matches(L.signups, L.customers)
 
 
 def transaction_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's transactions, numbered newest first."""
     return lookup.transaction_history(load_ledger(spark, root).transactions)
 
 
 def recent_transactions(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The latest k transactions overall, with customer names."""
     L = load_ledger(spark, root)
     return lookup.recent_transactions(L.transactions, L.customers, k)
 
@@ -210,24 +239,29 @@ def recent_transactions(spark: SparkSession, root: str, k: int = 10) -> DataFram
 
 
 def activity_segments(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Customers segmented by transactions in the last three months."""
     L = load_ledger(spark, root)
     return profiles.activity_segments(L.customers, L.transactions, _as_of(L, as_of))
 
 
 def frequent_sales(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """Per customer, the k most frequent (amount, description) pairs among sales."""
     return profiles.frequent_sales(load_ledger(spark, root).transactions, k)
 
 
 def recent_descriptions(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Per customer, the latest few non-empty descriptions as one text."""
     return profiles.recent_descriptions(load_ledger(spark, root).transactions, k)
 
 
 def payment_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer, payment behaviour over the latest 50 transactions and 12 bills."""
     L = load_ledger(spark, root)
     return profiles.payment_profile(L.customers, L.transactions, L.bills)
 
 
 def history_digest(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """Per customer, a line per latest transaction, newest first."""
     return profiles.history_digest(load_ledger(spark, root).transactions, k)
 
 
@@ -235,37 +269,45 @@ def history_digest(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
 
 
 def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Per bill-date month: revenue, billed, outstanding and change from the month before."""
     return reports.monthly_revenue(load_ledger(spark, root).bills)
 
 
 def monthly_tax_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Output tax per month from posted sales."""
     return reports.monthly_tax_summary(load_ledger(spark, root).transactions)
 
 
 def receivables_rollforward(spark: SparkSession, root: str) -> DataFrame:
+    """Month by month: opening, invoiced, received, credited and closing."""
     return reports.receivables_rollforward(load_ledger(spark, root).transactions)
 
 
 def bill_transaction_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Bills whose totals differ from their month's unpaid transactions."""
     L = load_ledger(spark, root)
     return reports.bill_transaction_reconciliation(L.bills, L.transactions)
 
 
 def notice_payment_response(spark: SparkSession, root: str) -> DataFrame:
+    """For each overdue notice, whether and how soon a payment followed."""
     L = load_ledger(spark, root)
     return reports.notice_payment_response(L.email_log, L.transactions)
 
 
 def hsn_tax_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Taxable value and GST of product lines by HSN code and tax rate."""
     L = load_ledger(spark, root)
     return reports.hsn_tax_summary(L.invoice_lines, L.products)
 
 
 def approx_monthly_active_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct transacting customers per month."""
     return reports.approx_monthly_active_customers(load_ledger(spark, root).transactions)
 
 
 def approx_overdue_day_quantiles(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Approximate median, p90 and p99 of days overdue per billing month."""
     L = load_ledger(spark, root)
     return reports.approx_overdue_day_quantiles(L.bills, _as_of(L, as_of))
 
@@ -274,11 +316,13 @@ def approx_overdue_day_quantiles(spark: SparkSession, root: str, as_of: dt.date
 
 
 def settle_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Bills with paid, due, status and settlement date from payments applied oldest first."""
     L = load_ledger(spark, root)
     return settlement.settle_payments(L.bills, L.transactions)
 
 
 def days_to_pay(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer: settled bills, mean days to settle and on-time share."""
     L = load_ledger(spark, root)
     return settlement.days_to_pay(settlement.settle_payments(L.bills, L.transactions), L.bills)
 
@@ -287,16 +331,19 @@ def days_to_pay(spark: SparkSession, root: str) -> DataFrame:
 
 
 def risk_scores(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """A rule-based risk score, level, limit advice and flags per customer."""
     L = load_ledger(spark, root)
     return risk.risk_scores(L.customers, L.bills, _as_of(L, as_of))
 
 
 def customer_account_overview(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """One wide row per customer: balance, status, billing, segment, profile and risk."""
     L = load_ledger(spark, root)
     return risk.customer_account_overview(L.customers, L.transactions, L.bills, _as_of(L, as_of))
 
 
 def collections_worklist(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Customers with overdue bills, numbered by priority, with contact and risk level."""
     L = load_ledger(spark, root)
     return risk.collections_worklist(L.customers, L.bills, _as_of(L, as_of))
 
@@ -310,6 +357,7 @@ DEFAULT_REMINDER_TEMPLATE = (
 
 
 def statement_lines(spark: SparkSession, root: str, style: str = "western") -> DataFrame:
+    """Print-ready statement lines for every transaction in a money style."""
     return messages.statement_lines(load_ledger(spark, root).transactions, style)
 
 
@@ -322,21 +370,25 @@ def invoice_messages(spark: SparkSession, root: str, month: str | None = None) -
 
 
 def payment_receipts(spark: SparkSession, root: str) -> DataFrame:
+    """A receipt message for every recorded payment of a known customer."""
     L = load_ledger(spark, root)
     return messages.payment_receipts(L.transactions, L.customers)
 
 
 def bulk_payment_reminders(spark: SparkSession, root: str, template: str = DEFAULT_REMINDER_TEMPLATE) -> DataFrame:
+    """The reminder template merged for every customer who owes money."""
     L = load_ledger(spark, root)
     return messages.bulk_payment_reminders(L.customers, L.bills, template)
 
 
 def collection_briefs(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """A collection brief per customer from its overdue position."""
     L = load_ledger(spark, root)
     return messages.collection_briefs(L.bills, L.customers, _as_of(L, as_of))
 
 
 def analysis_briefs(spark: SparkSession, root: str) -> DataFrame:
+    """A credit-review text per customer from its profile and history."""
     L = load_ledger(spark, root)
     return messages.analysis_briefs(L.customers, L.transactions, L.bills)
 
@@ -345,21 +397,25 @@ def analysis_briefs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_transaction_feed(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Feed entries validated and posted once per id, the rest with a reason."""
     L = load_ledger(spark, root)
     return intake.ingest_transaction_feed(L.txn_feed, L.customers, as_of or L.intake_date)
 
 
 def credit_precheck(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Per posted feed entry, whether it would take its customer over the limit."""
     L = load_ledger(spark, root)
     return intake.credit_precheck(L.txn_feed, L.customers, L.bills, as_of or L.intake_date)
 
 
 def fill_descriptions(spark: SparkSession, root: str) -> DataFrame:
+    """Feed entries with a default description where missing, and a brief for a model."""
     L = load_ledger(spark, root)
     return intake.fill_descriptions(L.txn_feed, L.customers, L.transactions)
 
 
 def register_signups(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Sign-up forms turned into accounts with fresh ids, or rejected with a reason."""
     L = load_ledger(spark, root)
     if as_of is None:
         as_of = L.signups.agg(utc_date(F.max("submitted_at")).alias("d")).first()["d"] or L.close_date
@@ -370,21 +426,25 @@ def register_signups(spark: SparkSession, root: str, as_of: dt.date | None = Non
 
 
 def apply_customer_edits(spark: SparkSession, root: str) -> DataFrame:
+    """The customers table after the batch of customer edits."""
     L = load_ledger(spark, root)
     return edits.apply_customer_edits(L.customers, L.ledger_edits)[0]
 
 
 def apply_transaction_edits(spark: SparkSession, root: str) -> DataFrame:
+    """The transactions table after the batch of transaction edits."""
     L = load_ledger(spark, root)
     return edits.apply_transaction_edits(L.transactions, L.ledger_edits)[0]
 
 
 def apply_bill_edits(spark: SparkSession, root: str) -> DataFrame:
+    """The bills table after the batch of bill edits."""
     L = load_ledger(spark, root)
     return edits.apply_bill_edits(L.bills, L.ledger_edits)[0]
 
 
 def toggle_customer_status(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's status after its Active/Inactive toggles."""
     L = load_ledger(spark, root)
     return edits.toggle_customer_status(L.customers, L.ledger_edits)
 
@@ -393,15 +453,18 @@ def toggle_customer_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_model_replies(spark: SparkSession, root: str) -> DataFrame:
+    """Answer text, errors and embedded query objects of stored model replies."""
     return replies.extract_model_replies(load_ledger(spark, root).model_replies)
 
 
 def ledger_sql(spark: SparkSession, root: str, sql: str = ledger_sql_ops.UNPAID_BY_CUSTOMER, args: dict | None = None) -> DataFrame:
+    """A caller's read-only SQL over customers, transactions and bills."""
     L = load_ledger(spark, root)
     return ledger_sql_ops.ledger_sql(spark, L.customers, L.transactions, L.bills, sql, args)
 
 
 def audit_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Every broken key, not-null, unique or reference rule, one row per offending row."""
     L = load_ledger(spark, root)
     return audit.audit_ledger(L.customers, L.transactions, L.bills, L.email_log, L.products)
 
@@ -412,28 +475,33 @@ def audit_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_call_cooldown(spark: SparkSession, root: str, seconds: int = 30) -> DataFrame:
+    """Each model-call request allowed or denied by the per-key cooldown."""
     return cooldown.model_call_cooldown(load_ledger(spark, root).api_requests, seconds)
 
 
 def model_call_cooldown_stream(spark: SparkSession, root: str, seconds: int = 30) -> DataFrame:
+    """The cooldown decisions, computed by reading the requests as a stream."""
     handler = cooldown.run_cooldown_stream(spark, root, new_work_dir(spark, "cooldown"), seconds)
     handler.finish(spark)
     return handler.decisions(spark)
 
 
 def stream_transaction_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The feed posted once per id by a stream, read back after it drains."""
     L = load_ledger(spark, root)
     poster = feed.run_feed_stream(spark, root, new_work_dir(spark, "feed"), L.customers)
     return poster.entries(spark)
 
 
 def daily_sales_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Running daily sale totals from the feed stream, late entries left out."""
     L = load_ledger(spark, root)
     poster = feed.run_feed_stream(spark, root, new_work_dir(spark, "feed"), L.customers)
     return poster.daily_totals(spark)
 
 
 def live_dashboard_kpis(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """The dashboard row kept current by a stream of bills, read after it drains."""
     L = load_ledger(spark, root)
     out = new_work_dir(spark, "kpis")
     kpis.run_live_kpis(spark, root, out, _as_of(L, as_of), L.customers)
@@ -447,6 +515,7 @@ def sweep_ticks(ledger: Ledger, weeks: int = 3) -> DataFrame:
 
 
 def notification_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """Notices of a weekly sweep stream of tick dates from the ledger's close."""
     L = load_ledger(spark, root)
     work = new_work_dir(spark, "sweep")
     ticks_dir = work + "/ticks"
@@ -490,13 +559,16 @@ def daily_close_run(spark: SparkSession, root: str, as_of: dt.date | None = None
 
 
 def customer_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer and month: opening, invoiced, received, credited and closing."""
     return reports.customer_statement(load_ledger(spark, root).transactions)
 
 
 def gst_return_by_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Output tax per sale month and product tax rate."""
     L = load_ledger(spark, root)
     return reports.gst_return_by_rate(L.invoice_lines, L.transactions, L.products)
 
 
 def payment_mode_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Payments per month and payment mode with each mode's share."""
     return reports.payment_mode_mix(load_ledger(spark, root).transactions)

@@ -22,10 +22,12 @@ from baaki.streaming.sweep import NotificationSweep
 
 
 def previous_month(as_of: dt.date) -> str:
+    """The yyyy-MM month before the month of ``as_of``."""
     return (as_of.replace(day=1) - dt.timedelta(days=1)).strftime("%Y-%m")
 
 
 def daily_close_run(spark: SparkSession, warehouse: str, as_of: dt.date, cfg: Config = DEFAULT) -> DataFrame:
+    """Run the daily close for ``as_of`` on a warehouse; one row per step with its count."""
     counts: list[tuple[str, int]] = []
 
     entries = jobs.run_feed_intake(spark, warehouse, as_of, cfg)
@@ -54,6 +56,7 @@ def daily_close_run(spark: SparkSession, warehouse: str, as_of: dt.date, cfg: Co
 
 
 def sweep_notice_schema():
+    """The schema of the sweep's notice rows."""
     from baaki.streaming.sweep import NOTICE_SCHEMA
 
     return NOTICE_SCHEMA

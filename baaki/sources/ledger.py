@@ -37,6 +37,7 @@ def conform(df: DataFrame, schema, defaults: dict[str, object] | None = None) ->
 
 
 def table_path(root: str, stored_name: str, fmt: str = "parquet") -> str:
+    """Where a stored table lives in a ledger folder."""
     return os.path.join(root, f"{stored_name}.{fmt}")
 
 
@@ -137,4 +138,5 @@ class Ledger:
 
 
 def load_ledger(spark: SparkSession, root: str, fmt: str = "parquet") -> Ledger:
+    """The ledger tables of ``root``, read lazily with their declared schemas."""
     return Ledger(spark, root, fmt)

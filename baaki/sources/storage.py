@@ -14,6 +14,7 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists."""
     try:
         fs, p = _fs_path(spark, path)
         return bool(fs.exists(p))
@@ -22,6 +23,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file."""
     try:
         fs, p = _fs_path(spark, path)
         return bool(fs.exists(p) and fs.getFileStatus(p).isFile())

@@ -112,10 +112,12 @@ def decide(requests: DataFrame, seconds: int = 30, prior: DataFrame | None = Non
 
 
 def model_call_cooldown(requests: DataFrame, seconds: int = 30) -> DataFrame:
+    """Decisions for a table of requests (batch form of the throttle)."""
     return decide(requests, seconds).drop("_us")
 
 
 def last_allowed(decisions: DataFrame, prior: DataFrame | None = None) -> DataFrame:
+    """Per key, the latest allowed time so far."""
     latest = decisions.where("allowed").groupBy("entity", "kind").agg(F.max("_us").alias("last_allowed_us"))
     if prior is None:
         return latest
@@ -212,6 +214,7 @@ def run_cooldown_stream(
 
 
 def state_exists(spark: SparkSession, work_dir: str) -> bool:
+    """Whether a throttling stream has state under ``work_dir``."""
     return storage.exists(spark, os.path.join(work_dir, "state", "frontier"))
 
 

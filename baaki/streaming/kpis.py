@@ -31,6 +31,7 @@ KPI_SCHEMA = T.StructType(
 
 
 def bill_figures(bills: DataFrame, as_of: dt.date) -> DataFrame:
+    """Global aggregate of the bill figures behind the dashboard row."""
     month_start = as_of.replace(day=1)
     next_month = (month_start + dt.timedelta(days=32)).replace(day=1)
     unpaid = F.col("status") == "Unpaid"
@@ -52,6 +53,7 @@ def run_live_kpis(
     source: DataFrame | None = None,
     available_now: bool = True,
 ):
+    """Run the live dashboard stream; drains available input or keeps running."""
     active = customers.agg(F.count(F.when(F.col("status") == "Active", 1))).first()[0]
     stream = source if source is not None else read_stream(spark, root, "bills", max_files_per_trigger)
     figures = bill_figures(stream, as_of)
@@ -78,4 +80,5 @@ def run_live_kpis(
 
 
 def current_kpis(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The dashboard row after the newest micro-batch."""
     return sinks.read_latest_batch(spark, os.path.join(out_dir, "kpis"), KPI_SCHEMA)
