@@ -8,6 +8,7 @@ scan, because the casts are no-ops when the stored types already match.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -126,9 +127,10 @@ class Ledger:
 
     @cached_property
     def close_date(self):
-        """The day after the latest posted transaction: the default as-of day."""
+        """The day after the latest posted transaction: the default as-of
+        day. A ledger without transactions falls back to today (UTC)."""
         row = self.transactions.agg(F.date_add(F.max("transaction_date"), 1).alias("d")).first()
-        return row["d"]
+        return row["d"] or dt.datetime.now(dt.timezone.utc).date()
 
     @cached_property
     def intake_date(self):

@@ -37,3 +37,12 @@ def test_parquet_defaults_and_directory_limit(spark, small_root):
     top = lookup.customer_directory(L.customers, limit=20).collect()
     full = lookup.customer_directory(L.customers).where("position <= 20").orderBy("position").collect()
     assert [tuple(r) for r in top] == [tuple(r) for r in full]
+
+
+def test_reports_on_an_empty_ledger(spark, work_dir):
+    from baaki.plans import catalog
+
+    kpis = catalog.dashboard_kpis(spark, work_dir).collect()
+    assert [tuple(r) for r in kpis] == [(0, Decimal("0.00"), 0, Decimal("0.00"))]
+    for name in ("customer_balances", "overdue_bills", "settle_payments", "monthly_billing_run", "transaction_history"):
+        assert getattr(catalog, name)(spark, work_dir).count() == 0, name
