@@ -123,3 +123,30 @@ SELECT p.bill_id, p.t AS reminder_type, COALESCE(nx.o, p.pd) AS reminder_date, '
        CAST(NULL AS DATE) AS sent_date
 FROM p LEFT JOIN nx ON nx.d = p.pd
 """
+
+
+def reminders_due(
+    bills: DataFrame, customers: DataFrame, holidays: DataFrame, as_of: dt.date, cfg: Config = DEFAULT
+) -> DataFrame:
+    """The planned reminders falling on ``as_of``: which unpaid bill gets
+    which step of the reminder ladder today, with the customer's contact.
+    Bills of unknown customers are left out."""
+    plan = build_reminder_schedule(bills, holidays, cfg).where(F.col("reminder_date") == F.lit(as_of))
+    b = bills.select("bill_id", "customer_id", "bill_number", "due_amount", "due_date")
+    c = customers.select("customer_id", "name", "email", "reminder_preference")
+    return plan.join(b, "bill_id").join(c, "customer_id").select(
+        "bill_id", "customer_id", "name", "email", "reminder_preference", "bill_number", "reminder_type",
+        "reminder_date", "due_date", "due_amount",
+    )
+
+
+REMINDERS_DUE_SQL = (
+    "WITH s AS ("
+    + BUILD_REMINDER_SCHEDULE_SQL
+    + """)
+SELECT s.bill_id, b.customer_id, c.name, c.email, c.reminder_preference, b.bill_number, s.reminder_type,
+       s.reminder_date, b.due_date, b.due_amount
+FROM s JOIN monthly_bills b ON b.bill_id = s.bill_id JOIN customers c ON c.customer_id = b.customer_id
+WHERE s.reminder_date = $as_of
+"""
+)

@@ -572,3 +572,9 @@ def gst_return_by_rate(spark: SparkSession, root: str) -> DataFrame:
 def payment_mode_mix(spark: SparkSession, root: str) -> DataFrame:
     """Payments per month and payment mode with each mode's share."""
     return reports.payment_mode_mix(load_ledger(spark, root).transactions)
+
+
+def reminders_due(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """The planned reminders falling on ``as_of``, with contact details."""
+    L = load_ledger(spark, root)
+    return bills.reminders_due(L.bills, L.customers, L.holidays, _as_of(L, as_of))
