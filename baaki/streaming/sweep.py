@@ -67,6 +67,23 @@ class NotificationSweep:
         self.log = log
         self.work_dir = work_dir
         self.cfg = cfg
+        self._base_alerts: DataFrame | None = None
+        self._base_log_id: int | None = None
+
+    def base_alerts(self) -> DataFrame:
+        """The stored log reduced once per run to the latest alert day per
+        customer: all the quiet-period rule needs from it."""
+        if self._base_alerts is None:
+            latest = dunning.last_credit_alert(self.log)
+            self._base_alerts = latest.select("customer_id", F.col("last_sent_date").alias("last_alert_date")).checkpoint(
+                eager=True
+            )
+        return self._base_alerts
+
+    def base_log_id(self) -> int:
+        if self._base_log_id is None:
+            self._base_log_id = self.log.agg(F.coalesce(F.max("log_id"), F.lit(0))).first()[0]
+        return self._base_log_id
 
     def path(self, name: str) -> str:
         return os.path.join(self.work_dir, name)
@@ -83,10 +100,15 @@ class NotificationSweep:
         ).withColumn("reminder_count", F.coalesce(F.col("_u.reminder_count"), F.col("reminder_count"))).drop("_u")
 
     def current_log(self, spark: SparkSession, step: int) -> DataFrame:
-        """The base log plus one alert row per customer the sweep alerted,
-        dated with its latest alert: all the quiet-period rule reads."""
-        alerted = self._snapshot(spark, "alert_state", ALERT_SCHEMA, step).where(F.col("customer_id").isNotNull())
-        rows = alerted.select(
+        """One alert row per customer with its latest alert day, from the
+        stored log and the sweep's own alerts: all the quiet-period rule
+        reads."""
+        alerted = (
+            self._snapshot(spark, "alert_state", ALERT_SCHEMA, step)
+            .where(F.col("customer_id").isNotNull())
+            .unionByName(self.base_alerts())
+        )
+        return alerted.select(
             F.lit(None).cast("long").alias("log_id"),
             "customer_id",
             F.lit(dunning.CREDIT_ALERT).alias("email_type"),
@@ -94,14 +116,11 @@ class NotificationSweep:
             F.lit("sent").alias("status"),
             F.lit(None).cast("string").alias("message"),
         )
-        return self.log.unionByName(rows)
 
-    def last_log_id(self, spark: SparkSession, step: int) -> DataFrame:
-        seq = self._snapshot(spark, "log_seq", LOG_SEQ_SCHEMA, step)
-        base = self.log.agg(F.max("log_id").alias("_m"))
-        return base.crossJoin(seq.agg(F.max("last_log_id").alias("_s"))).select(
-            F.coalesce(F.greatest("_m", "_s"), F.col("_m"), F.col("_s"), F.lit(0)).cast("long").alias("base")
-        )
+    def last_log_id(self, spark: SparkSession, step: int) -> int:
+        """The highest log id so far: the stored log's, or the sweep's own."""
+        seq = self._snapshot(spark, "log_seq", LOG_SEQ_SCHEMA, step).agg(F.max("last_log_id")).first()[0]
+        return max(self.base_log_id(), seq or 0)
 
     def tick(self, spark: SparkSession, as_of: dt.date, step: int) -> None:
         cfg = self.cfg
@@ -140,7 +159,7 @@ class NotificationSweep:
             )
         )
         # Log ids continue from one scalar; the tick adds one row per notice.
-        base_id = self.last_log_id(spark, step).first()["base"]
+        base_id = self.last_log_id(spark, step)
         added = reminders.count() + alerts.count()
         base = spark.createDataFrame([(base_id,)], "base long")
         log_rows = dunning.notification_log_rows(reminders, alerts, as_of, base, cfg.currency_symbol)
