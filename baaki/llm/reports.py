@@ -6,10 +6,10 @@ document or match, with digests in place of long values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from baaki.llm import byte_bpe
+from baaki.llm import byte_bpe, decontamination, secret_scan
 from baaki.llm import token_counts as counts
 from baaki.llm.text import table, tokenizer_file
 from baaki.session import new_work_dir
@@ -42,3 +42,36 @@ def document_token_counts(
         cache or new_work_dir(spark, "token-counts"),
     )
     return found.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that repeat a benchmark passage, and the items concerned."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    found = decontamination.benchmark_hits(docs, table(spark, root, "benchmark"))
+    n_hit = F.aggregate("hits.spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return found.select(
+        "doc_id",
+        F.col("hits.n_words").alias("n_words"),
+        n_hit.alias("n_hit"),
+        F.size("hits.item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("hits.item_ids", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.size("hits.spans") > 0).alias("contaminated"),
+    )
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets of every document: counts by form, and the places of all of them."""
+    found = secret_scan.find_secrets(table(spark, root, "documents").select("doc_id", "text"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+
+    return found.select(
+        "doc_id",
+        *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.FORM_KINDS),
+        F.sha2(listed(of(*secret_scan.FORM_KINDS)).cast("binary"), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
