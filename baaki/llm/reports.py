@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from baaki.llm import byte_bpe, decontamination, secret_scan
+from baaki.llm import byte_bpe, decontamination, secret_scan, vector_search
 from baaki.llm import token_counts as counts
 from baaki.llm.text import table, tokenizer_file
 from baaki.session import new_work_dir
@@ -75,3 +75,9 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(listed(of(*secret_scan.FORM_KINDS)).cast("binary"), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    vectors = table(spark, root, "embeddings")
+    return vector_search.top_matches(vectors, vectors.where(F.col("vec_id") % 50 == 0))
