@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from baaki.llm import byte_bpe, decontamination, secret_scan, vector_search
+from baaki.llm import byte_bpe, decontamination, secret_scan, simhash, vector_search
 from baaki.llm import token_counts as counts
 from baaki.llm.text import table, tokenizer_file
 from baaki.session import new_work_dir
@@ -81,3 +81,9 @@ def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others."""
     vectors = table(spark, root, "embeddings")
     return vector_search.top_matches(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def near_copy_components(spark: SparkSession, root: str) -> DataFrame:
+    """SimHash fingerprint of every document and the first document of its group of near copies."""
+    found = simhash.near_copies(table(spark, root, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

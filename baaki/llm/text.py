@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SLICE_ROWS = 256
+from baaki.session import new_work_dir
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -32,8 +30,11 @@ def fold(column: str, folds: int = 5) -> Column:
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")) % folds
 
 
-def slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
-    """The same rows in short batches, so that few long texts are in memory at a time."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """The same rows, written to the cluster's shared folder and read from there.
+
+    Later steps start from the files, also after executors are lost.
+    """
+    path = new_work_dir(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
