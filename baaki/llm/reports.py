@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from baaki.llm import byte_bpe, decontamination, secret_scan, simhash, vector_search
+from baaki.llm import byte_bpe, decontamination, language, quality, secret_scan, simhash, vector_search
 from baaki.llm import token_counts as counts
-from baaki.llm.text import table, tokenizer_file
+from baaki.llm.text import fold, table, tokenizer_file
 from baaki.session import new_work_dir
 
 TOKEN_LIMIT = 2048
@@ -87,3 +87,40 @@ def near_copy_components(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprint of every document and the first document of its group of near copies."""
     found = simhash.near_copies(table(spark, root, "documents"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of every document, learnt from four fifths of them."""
+    docs = table(spark, root, "documents")
+    held_out = fold("doc_id") == 0
+    model = language.train(docs.where(~held_out))
+    found = language.identify(docs.select("doc_id", "text", held_out.alias("held_out")), model)
+    return found.select(
+        "doc_id",
+        "held_out",
+        F.col("language.lang").alias("lang_pred"),
+        F.col("language.score").alias("score"),
+        F.col("language.trusted").alias("trusted"),
+    )
+
+
+def rated_documents(spark: SparkSession, root: str, docs: DataFrame) -> DataFrame:
+    """Labelled documents with a grade: 0 for poor texts, 1 for good but toxic ones, 2 for good ones."""
+    labels = table(spark, root, "labels")
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("quality") == 1, 2)
+    rated = labels.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.min(grade).alias("grade"))
+    return docs.select("doc_id", "text").join(rated, "doc_id")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Expected grade of every document, and whether it is good enough to keep."""
+    docs = table(spark, root, "documents").select("doc_id", "text", (fold("doc_id") == 0).alias("held_out"))
+    model = quality.train(rated_documents(spark, root, docs.where(~F.col("held_out"))))
+    found = quality.grade(docs, model, least_grade=1)
+    return found.select(
+        "doc_id",
+        "held_out",
+        F.col("quality.expected").alias("expected_grade"),
+        F.col("quality.acceptable").alias("acceptable"),
+        F.coalesce(F.col("quality.acceptable") >= 0.5, F.lit(True)).alias("keep"),
+    )
