@@ -87,7 +87,7 @@ def grade(docs: DataFrame, model: GradeModel | None, least_grade: int, text: str
     @F.arrow_udf("struct<expected:double,acceptable:double>")
     def grades(texts: pa.Array) -> pa.Array:
         if model is None:
-            return pa.nulls(len(texts), pa.struct([("expected", pa.float64()), ("acceptable", pa.float64())]))
+            return pa.StructArray.from_arrays([pa.nulls(len(texts), pa.float64())] * 2, ["expected", "acceptable"])
         steps = np.diff(model.grades)
         place = int(np.searchsorted(model.grades, least_grade))
         rows = []

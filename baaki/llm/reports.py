@@ -9,7 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from baaki.llm import byte_bpe, decontamination, language, quality, secret_scan, simhash, vector_search
+from baaki.llm import (
+    byte_bpe,
+    class_model,
+    decontamination,
+    language,
+    quality,
+    secret_scan,
+    simhash,
+    toxicity,
+    vector_search,
+)
 from baaki.llm import token_counts as counts
 from baaki.llm.text import fold, table, tokenizer_file
 from baaki.session import new_work_dir
@@ -124,3 +134,31 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
         F.col("quality.acceptable").alias("acceptable"),
         F.coalesce(F.col("quality.acceptable") >= 0.5, F.lit(True)).alias("keep"),
     )
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document, learnt from four fifths of the labelled ones."""
+    docs = table(spark, root, "documents").select("doc_id", "text", (fold("doc_id") == 0).alias("held_out"))
+    labels = table(spark, root, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    model = toxicity.train(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    score = F.col("toxicity.score")
+    return toxicity.rate(docs, model).select(
+        "doc_id", "held_out", score.alias("score"), F.when(score >= 0.5, 1).otherwise(0).alias("predicted")
+    )
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under a class-based model, and under word frequencies."""
+    docs = table(spark, root, "documents").select("doc_id", "text", (fold("doc_id") == 1).alias("held_out"))
+    model = class_model.train(docs.where(~F.col("held_out")))
+    found = class_model.score(docs, model, keep=("doc_id", "held_out"))
+    return found.select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.col("word_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
