@@ -63,7 +63,7 @@ SELECT ROW_NUMBER() OVER (ORDER BY name COLLATE C NULLS FIRST, customer_id) AS p
 def requested_customer_profiles(customers: DataFrame, requests: DataFrame) -> DataFrame:
     """Customers named by request entities written as a bare decimal id."""
     named = (
-        requests.where(F.col("entity").rlike(r"^(0|[1-9][0-9]*)$"))
+        requests.where(F.col("entity").rlike(r"^(0|[1-9][0-9]*)\z"))
         .select(F.col("entity").try_cast("long").alias("customer_id"))
         .where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")

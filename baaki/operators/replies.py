@@ -32,7 +32,12 @@ def string_at(value: Column, path: str) -> Column:
 
 
 def extract_model_replies(replies: DataFrame) -> DataFrame:
-    """Text, error, query members and display text of each stored reply."""
+    """Text, error, query members and display text of each stored reply.
+
+    A member name may come twice in an object; the last one counts. The session
+    is set to accept such JSON.
+    """
+    replies.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body = F.col("body")
     parsed_body = F.when(is_single_json_value(body), F.try_parse_json(body))
     text = F.when(F.col("status_code") == 200, string_at(parsed_body, ANSWER_PATH))

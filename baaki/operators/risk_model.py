@@ -43,7 +43,6 @@ FEATURES = (
     "backlog_ratio",
     "days_since_payment",
     "terms",
-    "log_total",
 )
 
 
@@ -64,15 +63,19 @@ def _as_of_sums(bills: DataFrame, events: DataFrame, value_cols: list[str]) -> D
 
 
 def bill_features(bills: DataFrame, transactions: DataFrame, customers: DataFrame, settled: DataFrame) -> DataFrame:
-    """Point-in-time features of every bill with a customer."""
-    b = bills.where(F.col("customer_id").isNotNull()).select(
-        "bill_id", "customer_id", "bill_month", "bill_date", "due_date", "total_amount", "status"
-    )
+    """Features of every bill from what was known before its bill date.
+
+    A bill paid in advance counts as decided on its own bill date, so neither its
+    outcome nor that of a later bill is a feature. Bills without a customer have
+    an empty history.
+    """
+    every = bills.select("bill_id", "customer_id", "bill_month", "bill_date", "due_date", "total_amount", "status")
+    b = every.where(F.col("customer_id").isNotNull())
     s = settled.select("bill_id", "settled_date")
     decided = b.join(s, "bill_id", "left").select(
         "customer_id",
-        F.when(F.col("settled_date") <= F.col("due_date"), F.col("settled_date"))
-        .otherwise(F.date_add("due_date", 1))
+        F.when(F.col("settled_date") <= F.col("due_date"), F.greatest("settled_date", "bill_date"))
+        .otherwise(F.greatest(F.date_add("due_date", 1), "bill_date"))
         .alias("day"),
         F.lit(1.0).alias("decided"),
         F.when(F.col("settled_date") <= F.col("due_date"), 0.0).otherwise(1.0).alias("late"),
@@ -96,7 +99,7 @@ def bill_features(bills: DataFrame, transactions: DataFrame, customers: DataFram
     )
     terms = customers.select("customer_id", F.coalesce("payment_days_limit", F.lit(30)).cast("double").alias("terms"))
     f = (
-        b.join(outcome, ["customer_id", "bill_date"], "left")
+        every.join(outcome, ["customer_id", "bill_date"], "left")
         .join(money, ["customer_id", "bill_date"], "left")
         .join(latest_pay, ["customer_id", "bill_date"], "left")
         .join(terms, "customer_id", "left")
@@ -111,10 +114,9 @@ def bill_features(bills: DataFrame, transactions: DataFrame, customers: DataFram
         F.coalesce("billed", F.lit(0.0)).alias("billed_before"),
         F.coalesce("paid", F.lit(0.0)).alias("paid_before"),
         backlog.alias("backlog"),
-        (backlog / (F.abs(F.col("total_amount").cast("double")) + 1.0)).alias("backlog_ratio"),
+        (backlog / (F.abs(F.coalesce("billed", F.lit(0.0))) + 1.0)).alias("backlog_ratio"),
         F.coalesce(epoch_day - F.col("last_pay_day"), F.lit(10000.0)).alias("days_since_payment"),
         F.coalesce("terms", F.lit(30.0)).alias("terms"),
-        F.log1p(F.abs(F.col("total_amount").cast("double"))).alias("log_total"),
     )
 
 

@@ -2,9 +2,9 @@
 
 The text must be one query (``SELECT`` or ``WITH ... SELECT``); commands,
 DDL, inserts and several statements are refused before anything runs. The
-check uses the session's own SQL parser where the classic session exposes it
-and otherwise falls back to a leading-keyword rule. It is a guard against
-mistakes, not a security sandbox.
+check uses the session's own SQL parser. A query may name only the three ledger
+tables and its own ``WITH`` tables, so it reads no files and no other views, and
+it may not call functions that reach into the Java machine.
 """
 
 from __future__ import annotations
@@ -14,7 +14,11 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 LEDGER_VIEWS = ("customers", "transactions", "monthly_bills")
-_LEADING = re.compile(r"^\s*(\(\s*)*(select|with)\b", re.IGNORECASE)
+JVM_FUNCTIONS = ("reflect", "try_reflect", "java_method")
+_RELATION = re.compile(r"UnresolvedRelation \[([^\]]*)\]")
+_WITH = re.compile(r"(?:CTE|UnresolvedWith) \[([^\]]*)\]")
+_TABLE_FUNCTION = re.compile(r"UnresolvedTableValuedFunction|UnresolvedTVFAliases")
+_JVM_CALL = re.compile(rf"\b({'|'.join(JVM_FUNCTIONS)})`?\s*\(", re.IGNORECASE)
 
 
 class RefusedQuery(ValueError):
@@ -23,16 +27,19 @@ class RefusedQuery(ValueError):
 
 def check_read_only(spark: SparkSession, sql: str) -> None:
     """Raise ``RefusedQuery`` unless ``sql`` is one read-only query."""
-    jss = getattr(spark, "_jsparkSession", None)
-    if jss is not None:
-        parser = jss.sessionState().sqlParser()
-        try:
-            parser.parseQuery(sql)
-        except Exception as exc:
-            raise RefusedQuery(f"not a single read-only query: {exc}") from None
-        return
-    if not _LEADING.match(sql) or ";" in sql.strip().rstrip(";"):
-        raise RefusedQuery("only a single SELECT or WITH query is allowed")
+    try:
+        plan = spark._jsparkSession.sessionState().sqlParser().parseQuery(sql)
+    except Exception as exc:
+        raise RefusedQuery(f"not a single read-only query: {exc}") from None
+    shown = plan.treeString()
+    own = {name.strip().strip("`").lower() for found in _WITH.findall(shown) for name in found.split(",")}
+    for found in _RELATION.findall(shown):
+        # Options follow the name after a comma; a name of several parts is no ledger table.
+        name = found.split(", [")[0].strip().lower()
+        if name not in own and name not in LEDGER_VIEWS:
+            raise RefusedQuery(f"not a ledger table: {found}")
+    if _TABLE_FUNCTION.search(shown) or _JVM_CALL.search(sql) or _JVM_CALL.search(shown):
+        raise RefusedQuery("table functions and calls into the Java machine are not allowed")
 
 
 def register_ledger_views(customers: DataFrame, transactions: DataFrame, bills: DataFrame) -> None:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from baaki.functions.dates import utc_date
 from baaki.sources import schemas
+from baaki.sources.sinks import latest_version
 
 
 def conform(df: DataFrame, schema, defaults: dict[str, object] | None = None) -> DataFrame:
@@ -42,10 +43,25 @@ def table_path(root: str, stored_name: str, fmt: str = "parquet") -> str:
     return os.path.join(root, f"{stored_name}.{fmt}")
 
 
+def current_path(spark: SparkSession, root: str, stored_name: str) -> str:
+    """Where the current rows of a Parquet table are: its newest version, or the table itself.
+
+    A root that can't hold versions, such as a folder of plain files, has none.
+    """
+    versions = version_dir(root, stored_name)
+    latest = latest_version(spark, versions)
+    return table_path(root, stored_name) if latest is None else os.path.join(versions, f"v={latest}")
+
+
+def version_dir(root: str, stored_name: str) -> str:
+    """The folder of a table's numbered versions."""
+    return os.path.join(root, "_versions", stored_name)
+
+
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read logical table ``name`` from folder ``root`` in format ``fmt``."""
     stored, schema, defaults = schemas.TABLES[name]
-    path = table_path(root, stored, fmt)
+    path = current_path(spark, root, stored) if fmt == "parquet" else table_path(root, stored, fmt)
     try:
         if fmt == "parquet":
             raw = spark.read.parquet(path)

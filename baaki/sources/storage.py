@@ -1,8 +1,10 @@
-"""File-system helpers that work on any Hadoop-compatible store."""
+"""File-system helpers that work on any Hadoop-compatible store.
 
-from __future__ import annotations
+A path that is not there is an answer; every other error of the store is raised,
+so that a job never takes an unreachable table for an empty one.
+"""
 
-import os
+from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
@@ -15,29 +17,18 @@ def _fs_path(spark: SparkSession, path: str):
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists."""
-    try:
-        fs, p = _fs_path(spark, path)
-        return bool(fs.exists(p))
-    except Exception:
-        return os.path.exists(path)
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a file."""
-    try:
-        fs, p = _fs_path(spark, path)
-        return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
-    except Exception:
-        return os.path.isfile(path)
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (a folder listing, not
-    a data read)."""
-    try:
-        fs, p = _fs_path(spark, path)
-        if not fs.exists(p):
-            return []
-        return [s.getPath().getName() for s in fs.listStatus(p)]
-    except Exception:
-        return os.listdir(path) if os.path.isdir(path) else []
+    a data read); none if it does not exist."""
+    fs, p = _fs_path(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []

@@ -12,6 +12,8 @@ from baaki.config import Config
 from baaki.functions.dates import months_back_overflowing
 from baaki.functions.money import money_text
 from baaki.operators import balances, billing, bills, dunning, edits, intake, lookup, messages, profiles, risk, settlement
+from baaki.functions import parsing
+from baaki.operators import risk_model
 from baaki.operators.sql import RefusedQuery, check_read_only, ledger_sql
 from baaki.sources.schemas import TXN_FEED
 from baaki.streaming.cooldown import model_call_cooldown
@@ -433,3 +435,52 @@ def test_fill_descriptions_uses_cleaned_responses(spark):
     assert (out[2]["description"], out[2]["filled"]) == (" for Asha", True)
     assert (out[3]["description"], out[3]["filled"]) == ("Own 'text'", False)
     assert "Asha" in out[1]["brief"] and "Cement" in out[1]["brief"]
+
+
+@pytest.mark.parametrize(
+    "sql",
+    [
+        "SELECT * FROM parquet.`/data/other`",
+        "WITH t AS (SELECT * FROM elsewhere) SELECT * FROM t",
+        "SELECT (SELECT max(x) FROM elsewhere) FROM customers",
+        "SELECT reflect('java.lang.System', 'lineSeparator')",
+        "SELECT `java_method`('java.lang.System', 'lineSeparator')",
+        "SELECT * FROM range(5)",
+    ],
+)
+def test_sql_reaches_only_the_ledger(spark, sql):
+    with pytest.raises(RefusedQuery):
+        check_read_only(spark, sql)
+
+
+def test_sql_may_use_its_own_tables(spark):
+    check_read_only(spark, "WITH t AS (SELECT * FROM Customers), u AS (SELECT * FROM t) SELECT * FROM u, transactions")
+
+
+def test_numbers_end_with_their_last_digit(spark):
+    row = spark.sql("SELECT '100\\n' AS money, '7\\n' AS whole, '\\t \\n' AS blank").select(
+        parsing.parse_money("money"), parsing.parse_int("whole"), parsing.is_blank("blank")
+    )
+    assert tuple(row.first()) == (None, None, True)
+
+
+def test_features_of_a_prepaid_bill_leave_out_its_own_outcome(spark):
+    day = dt.date
+    bills = spark.createDataFrame(
+        [
+            (1, 7, "2025-01", day(2025, 1, 31), day(2025, 2, 15), 100.0, "Paid"),
+            (2, 7, "2025-02", day(2025, 2, 28), day(2025, 3, 15), 900.0, "Paid"),
+            (3, None, "2025-02", day(2025, 2, 28), day(2025, 3, 15), 50.0, "Unpaid"),
+        ],
+        "bill_id long, customer_id long, bill_month string, bill_date date, due_date date, total_amount double, status string",
+    )
+    payments = spark.createDataFrame(
+        [(7, day(2025, 1, 10), 1000.0, "Payment")],
+        "customer_id long, transaction_date date, amount double, transaction_type string",
+    )
+    customers = spark.createDataFrame([(7, 15)], "customer_id long, payment_days_limit int")
+    # Both bills are settled by a payment made before either was written.
+    settled = bills.select("bill_id", F.when(F.col("customer_id") == 7, F.lit(day(2025, 1, 10))).alias("settled_date"))
+    rows = {r.bill_id: r for r in risk_model.bill_features(bills, payments, customers, settled).collect()}
+    assert [rows[i].prior_decided for i in (1, 2, 3)] == [0.0, 1.0, 0.0]
+    assert [rows[i].billed_before for i in (1, 2, 3)] == [0.0, 100.0, 0.0]
