@@ -30,8 +30,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 SPACED_SPACE = regex.compile(r"\s \s")
 
 NEVER = 1 << 62
-MAX_TRANSITIONS = 400_000
-MAX_STRETCHES = 300_000
+MAX_TRANSITIONS = 250_000
+MAX_STRETCHES = 250_000
 MAX_CACHED = 64
 DECODE_CHUNK = 1 << 16
 LOOKAHEAD = 4096
@@ -168,30 +168,35 @@ class TextEncoder(dict):
         self.transducer = Transducer(ranks)
         self._pieces = regex.compile(pattern).findall
         self._cut_at_spaces = pattern == SPLIT_PATTERN
-        self._known: dict[str, bytes] = {}
 
     def __missing__(self, stretch: str) -> bytes:
-        packed = b"".join([self._known.get(piece) or self._encode(piece) for piece in self._pieces(stretch)])
+        pieces = self._split(stretch) if self._cut_at_spaces else [stretch]
+        if len(pieces) == 1:
+            packed = pack(self.transducer.encode(stretch.encode("utf-8")))
+        else:
+            packed = b"".join([self[piece] for piece in pieces])
         if len(stretch) <= MAX_CACHED:
             self[stretch] = packed
         return packed
 
-    def _encode(self, piece: str) -> bytes:
-        packed = pack(self.transducer.encode(piece.encode("utf-8")))
-        if len(piece) <= MAX_CACHED:
-            self._known[piece] = packed
-        return packed
+    def _split(self, stretch: str) -> list[str]:
+        """The pieces of a stretch; most are a word, with or without a mark after it."""
+        word = stretch[1:] if stretch[:1] == " " else stretch
+        if word.isalpha():
+            return [stretch]
+        if word[:-1].isalpha() and word[-1] in ".,":
+            return [stretch[:-1], word[-1]]
+        return self._pieces(stretch)
 
     def encode(self, text: str) -> bytes:
         if len(self) > MAX_STRETCHES:
             self.clear()
-            self._known.clear()
         # A single space always begins a piece of the known pattern, unless white
         # space stands on both sides of it; so words can be looked up one by one.
         if self._cut_at_spaces and not SPACED_SPACE.search(text):
             first, *rest = text.split(" ")
             return self[first] + b"".join([self[" " + word] for word in rest])
-        return self[text]
+        return b"".join([self[piece] for piece in self._pieces(text)])
 
 
 def pack(ids: Iterable[int]) -> bytes:
@@ -239,7 +244,8 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", pattern: str =
         encoder = _encoder(ranks_file, pattern)
         return pa.array((encoder.encode(value.as_py() or "") for value in texts), pa.binary())
 
-    return docs.withColumn("token_ids", ids(F.col(text))).withColumn(
+    # Called non-deterministic, it runs once, however many columns use the ids.
+    return docs.withColumn("token_ids", ids.asNondeterministic()(F.col(text))).withColumn(
         "n_tokens", (F.octet_length("token_ids") / 4).cast("long")
     )
 

@@ -145,7 +145,8 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
             _ARROW_SPANS,
         )
 
-    return docs.withColumn("secrets", spans(F.col(text)))
+    # Called non-deterministic, it runs once, however many columns use the spans.
+    return docs.withColumn("secrets", spans.asNondeterministic()(F.col(text)))
 
 
 def redact_secrets(found: DataFrame, text: str = "text", secrets: str = "secrets") -> DataFrame:
