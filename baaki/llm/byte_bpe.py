@@ -31,8 +31,9 @@ SPACED_SPACE = regex.compile(r"\s \s")
 
 NEVER = 1 << 62
 MAX_TRANSITIONS = 250_000
-MAX_STRETCHES = 250_000
+MAX_STRETCHES = 100_000
 MAX_CACHED = 64
+ROWS_AT_ONCE = 512
 DECODE_CHUNK = 1 << 16
 LOOKAHEAD = 4096
 _BYTES = [bytes((value,)) for value in range(256)]
@@ -220,15 +221,16 @@ def decode_stream(ids: bytes, tokens: dict[int, bytes], chunk: int = DECODE_CHUN
     yield utf8_state.decode(b"", True)
 
 
-# One encoder and one token table in each Python worker, for all its tasks.
+# The vocabulary stays in each Python worker; what an encoder learns from texts
+# goes with its task, as idle workers would otherwise hold it through later stages.
 @lru_cache(maxsize=1)
-def _encoder(ranks_file: bytes, pattern: str) -> TextEncoder:
-    return TextEncoder(parse_ranks(ranks_file), pattern)
+def _ranks(ranks_file: bytes) -> dict[bytes, int]:
+    return parse_ranks(ranks_file)
 
 
 @lru_cache(maxsize=1)
 def _tokens(ranks_file: bytes) -> dict[int, bytes]:
-    return {rank: token for token, rank in parse_ranks(ranks_file).items()}
+    return {rank: token for token, rank in _ranks(ranks_file).items()}
 
 
 def encode(docs: DataFrame, ranks_path: str, text: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -240,9 +242,12 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", pattern: str =
     ranks_file = read_ranks_file(docs.sparkSession, ranks_path)
 
     @F.arrow_udf("binary")
-    def ids(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(ranks_file, pattern)
-        return pa.array((encoder.encode(value.as_py() or "") for value in texts), pa.binary())
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = TextEncoder(_ranks(ranks_file), pattern)
+        for texts in batches:
+            for start in range(0, len(texts), ROWS_AT_ONCE):
+                part = texts[start : start + ROWS_AT_ONCE]
+                yield pa.array((encoder.encode(value.as_py() or "") for value in part), pa.binary())
 
     # Called non-deterministic, it runs once, however many columns use the ids.
     return docs.withColumn("token_ids", ids.asNondeterministic()(F.col(text))).withColumn(
