@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from baaki.config import DEFAULT, Config
 from baaki.operators import (
+    accounts,
     audit,
     balances,
     billing,
@@ -578,3 +579,45 @@ def reminders_due(spark: SparkSession, root: str, as_of: dt.date | None = None)
     """The planned reminders falling on ``as_of``, with contact details."""
     L = load_ledger(spark, root)
     return bills.reminders_due(L.bills, L.customers, L.holidays, _as_of(L, as_of))
+
+
+# Chosen accounts, credit history and forecast ------------------------------
+
+
+def _chosen(ledger: Ledger, customer_ids: list[int] | None) -> DataFrame:
+    """The given ids, or every customer id on the books and on bills."""
+    if customer_ids is not None:
+        return ledger.spark.createDataFrame([(i,) for i in customer_ids], "customer_id long")
+    return ledger.customers.select("customer_id").unionByName(ledger.bills.select("customer_id"))
+
+
+def customer_page(spark: SparkSession, root: str, customer_ids: list[int] | None = None) -> DataFrame:
+    """Transactions, bills and totals of chosen customers; of all without a choice."""
+    L = load_ledger(spark, root)
+    return accounts.customer_page(_chosen(L, customer_ids), L.customers, L.transactions, L.bills)
+
+
+def selected_payment_reminders(
+    spark: SparkSession,
+    root: str,
+    customer_ids: list[int] | None = None,
+    template: str = DEFAULT_REMINDER_TEMPLATE,
+    outbox: str | None = None,
+) -> DataFrame:
+    """A reminder to chosen customers, queued in ``outbox`` (by default a fresh
+    folder under the shared one), and what became of each of them."""
+    L = load_ledger(spark, root)
+    outbox = outbox or new_work_dir(spark, "selected-reminders")
+    return jobs.run_selected_reminders(L, _chosen(L, customer_ids), template, L.close_date, outbox)
+
+
+def credit_limit_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Every period in which a customer owed more than its credit limit."""
+    L = load_ledger(spark, root)
+    return accounts.credit_limit_episodes(L.customers, L.bills, L.transactions)
+
+
+def collections_forecast(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Money owed on open bills by the week in which it is likely to come in."""
+    L = load_ledger(spark, root)
+    return accounts.collections_forecast(L.bills, days_to_pay(spark, root), _as_of(L, as_of))
