@@ -1,17 +1,17 @@
 """Class-based bigram language model, scored against word frequencies.
 
 A word's probability is that of its class after the class before it, times its
-share of the class. Classes come from exchange clustering: each unit moves to the
-class that raises the likelihood of the class bigrams most, until few move. The
-most frequent words are units of their own; all others are grouped by their
-ending, so that every word has a class and the table of unit pairs has a fixed
-size. Word counts cover the whole corpus and stay distributed: those of frequent
-words are sent to the tasks, and rare words are joined to the rest.
+share of the class. Classes come from exchange clustering. The most frequent words
+are clustered first, each moving to the class that raises the likelihood of the
+class bigrams most. From these classes, sweeps over all words follow: every word
+joins the class whose neighbours are most like its own. The number of classes grows
+with the vocabulary. Counts of words and of neighbouring words cover the whole
+corpus and stay distributed: what concerns frequent words is sent to the tasks, and
+rare words are joined to the rest.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -22,45 +22,38 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from baaki.llm.decontamination import WordHasher
 from baaki.llm.text import stored, utf8
 
 FREQUENT_WORDS = 200_000
-WORD_UNITS = 1500
-ENDING_UNITS = 500
-ENDING_BYTES = 3
+SEED_WORDS = 1500
 CLASSES = 48
 SWEEPS = 6
+WORD_SWEEPS = 3
 TRANSITION_PRIOR = 20.0
 
-# A text ends with a token that no word can equal; its unit is the last one.
+# A text ends with a token that no word can equal.
 END = b""
-END_UNIT = WORD_UNITS + ENDING_UNITS
-UNITS = END_UNIT + 1
+END_ID = 0
 FLUSH_WORDS = 300_000
+FLUSH_PAIRS = 2_000_000
+WORDS_AT_ONCE = 256
 
-MEASURED = "row long, word binary, n long, n_tokens long, n_known long, logs double, classes double"
+# Sums pack a count above the number of a neighbour's class, ids leave room for it.
+SLOT_BITS = 12
+SPACES = bytes(32 if byte in b"\t\n\r\x0b\x0c" else byte for byte in range(256))
 
+MEASURED = "row long, word binary, n long, places binary, n_tokens long, n_known long, logs double, path binary"
 
-class Places(dict):
-    """Place of each frequent word by frequency; for others, minus one less its ending's number."""
 
-    def __missing__(self, word: bytes) -> int:
-        return -1 - zlib.crc32(word[-ENDING_BYTES:]) % ENDING_UNITS
+def word_ids(hasher: WordHasher, lowered: bytes) -> np.ndarray:
+    """A number above zero for each word of a text, from its hash."""
+    return (hasher.words(lowered.translate(SPACES)) >> np.uint64(SLOT_BITS + 1)).astype(np.int64) + 1
 
 
-class Words:
-    """Frequent words with their counts, and the unit of every word."""
-
-    def __init__(self, frequent: list[tuple[bytes, int]]):
-        self.places = Places({word: at for at, (word, _) in enumerate(frequent)})
-        self.logs = np.log10(np.array([count for _, count in frequent] or [1]) + 0.5)
-        endings = [WORD_UNITS + zlib.crc32(word[-ENDING_BYTES:]) % ENDING_UNITS for word, _ in frequent]
-        self.units = np.array([at if at < WORD_UNITS else ending for at, ending in enumerate(endings)] or [0])
-
-    def locate(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Place and unit of each word."""
-        places = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
-        return places, np.where(places >= 0, self.units[np.maximum(places, 0)], WORD_UNITS - 1 - places)
+def class_count(types: int) -> int:
+    """Number of classes for a vocabulary, with that of the end of a text."""
+    return min(max(CLASSES, int(2 * types ** (1 / 3))), 1 << (SLOT_BITS - 1))
 
 
 def _entropy_terms(counts: np.ndarray) -> np.ndarray:
@@ -115,72 +108,215 @@ def count_words(texts: DataFrame) -> DataFrame:
     """How often each word, and the end of a text, occurs in the column ``content``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
+        counts, hasher = Counter(), WordHasher()
         for batch in batches:
             for text in batch.column(0):
                 counts.update(text.as_py().lower().split())
                 counts[END] += 1
                 if len(counts) > FLUSH_WORDS:
-                    yield _counted(counts)
+                    yield _counted(counts, hasher)
                     counts.clear()
-        yield _counted(counts)
+        yield _counted(counts, hasher)
 
-    found = texts.select("content").mapInArrow(count, "word binary, n long")
-    return found.groupBy("word").agg(F.sum("n").alias("n"))
+    found = texts.select("content").mapInArrow(count, "word binary, id long, n long")
+    return found.groupBy("word", "id").agg(F.sum("n").alias("n"))
 
 
-def _counted(counts: Counter) -> pa.RecordBatch:
-    return pa.record_batch({"word": pa.array(counts.keys(), pa.binary()), "n": pa.array(counts.values(), pa.int64())})
+def _counted(counts: Counter, hasher: WordHasher) -> pa.RecordBatch:
+    words = list(counts)
+    ids = np.full(len(words), END_ID, np.int64)
+    ids[np.array([word != END for word in words], bool)] = word_ids(hasher, b" ".join(words))
+    return pa.record_batch({"word": pa.array(words, pa.binary()), "id": ids, "n": pa.array(counts.values(), pa.int64())})
 
 
-def count_unit_pairs(texts: DataFrame, frequent: list[tuple[bytes, int]]) -> np.ndarray:
-    """How often each unit follows each other one; a text begins after an end."""
+def count_pairs(texts: DataFrame, frequent: DataFrame) -> DataFrame:
+    """How often each word follows each other one, and which of both are frequent; a text begins after an end."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, pairs = Words(frequent), np.zeros(UNITS * UNITS, np.int64)
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, end = WordHasher(), np.array([END_ID])
         for batch in batches:
-            for text in batch.column(0):
-                units = np.concatenate([[END_UNIT], words.locate(text.as_py().lower().split())[1], [END_UNIT]])
-                np.add.at(pairs, units[:-1] * UNITS + units[1:], 1)
-        found = np.flatnonzero(pairs)
-        yield pa.record_batch({"pair": found, "n": pairs[found]})
+            for start in range(0, batch.num_rows, 500):
+                parts = [end]
+                for text in batch.column(0).slice(start, 500):
+                    parts += [word_ids(hasher, text.as_py().lower()), end]
+                ids = np.concatenate(parts)
+                yield pa.record_batch({"id": ids[:-1], "next": ids[1:]})
+
+    found = texts.select("content").mapInArrow(pairs, "id long, next long").groupBy("id", "next").agg(F.count("*").alias("n"))
+    for column in ("id", "next"):
+        known = frequent.select(F.col("id").alias(column), F.lit(True).alias(f"{column}_frequent"))
+        found = found.join(F.broadcast(known), column, "left")
+    return found
+
 
-    found = texts.select("content").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    pairs = np.zeros(UNITS * UNITS)
-    pairs[found.column("pair").to_numpy()] = found.column("n").to_numpy()
-    return pairs.reshape(UNITS, UNITS)
+def neighbour_sums(pairs: DataFrame, members: DataFrame, frequent: DataFrame, classes: int) -> DataFrame:
+    """For each word, how often words of each class follow it and come before it.
+
+    Neighbours without a class yet count zero. The classes of frequent neighbours are
+    sent to the tasks, those of rare ones are joined.
+    """
+    known = members.select(F.col("id").alias("near"), "class")
+    often = F.broadcast(known.join(F.broadcast(frequent.select(F.col("id").alias("near"))), "near", "left_semi"))
+    parts = []
+    for word, near, first in (("id", "next", 0), ("next", "id", classes)):
+        side = pairs.select(F.col(word).alias("word"), F.col(near).alias("near"), "n", F.col(f"{near}_frequent").alias("often"))
+        for rows, theirs in ((side.where("often"), often), (side.where("often is null"), known)):
+            n = F.when(F.col("class").isNull(), 0).otherwise(F.col("n"))
+            parts.append(rows.join(theirs, "near", "left").select("word", (F.coalesce("class", F.lit(0)) + first).alias("slot"), n.alias("n")))
+    found = parts[0].unionAll(parts[1]).unionAll(parts[2]).unionAll(parts[3])
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append([column.to_numpy() for column in batch.columns])
+            size += batch.num_rows
+            if size > FLUSH_PAIRS:
+                yield _gathered(held)
+                held, size = [], 0
+        if size:
+            yield _gathered(held)
+
+    return found.mapInArrow(gather, "id long, sums binary").groupBy("id").agg(F.collect_list("sums").alias("sums"))
+
+
+def _gathered(held: list[list[np.ndarray]]) -> pa.RecordBatch:
+    """One row for each word, with its sums by class."""
+    words, slots, counts = (np.concatenate(column) for column in zip(*held, strict=True))
+    keys = words << SLOT_BITS | slots
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    sums = np.add.reduceat(counts[order], starts) << SLOT_BITS | keys[starts] & (1 << SLOT_BITS) - 1
+    words = keys[starts] >> SLOT_BITS
+    firsts = np.flatnonzero(np.diff(words, prepend=-1))
+    offsets = (np.append(firsts, len(words)) * 8).astype(np.int32)
+    packed = pa.Array.from_buffers(pa.binary(), len(firsts), [None, pa.py_buffer(offsets), pa.py_buffer(sums)])
+    return pa.record_batch({"id": words[firsts], "sums": packed})
+
+
+def neighbour_logs(profiles: np.ndarray) -> np.ndarray:
+    """Log probability of each neighbouring class, after and before, for the words of each class."""
+    halves = []
+    for half in np.split(profiles, 2, axis=1):
+        usual = (half.sum(axis=0) + 0.5) / (half.sum() + 0.5 * half.shape[1])
+        halves.append(np.log((half + TRANSITION_PRIOR * usual) / (half.sum(axis=1, keepdims=True) + TRANSITION_PRIOR)))
+    return np.concatenate(halves, axis=1)
+
+
+def sweep(sums: DataFrame, profiles: np.ndarray) -> DataFrame:
+    """The class of each word, and what the classes' neighbours then are.
+
+    A word with a ``class`` keeps it; others join the one under which their
+    neighbours are most likely. Rows without an id hold the neighbours: the
+    ``cell`` of the table of classes and the count ``n``.
+    """
+    classes = len(profiles)
+    logs = np.ascontiguousarray(neighbour_logs(profiles)[:-1].T, np.float32)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros((classes, 2 * classes))
+        for whole in batches:
+            for start in range(0, whole.num_rows, WORDS_AT_ONCE):
+                batch = whole.slice(start, WORDS_AT_ONCE)
+                ids, lists = batch.column(0).to_numpy(), batch.column(1)
+                packed = [b"".join(parts) for parts in lists.to_pylist()]
+                values = np.frombuffer(b"".join(packed), np.int64)
+                rows = np.repeat(np.arange(len(ids)), [len(part) // 8 for part in packed])
+                cells = rows * 2 * classes + (values & (1 << SLOT_BITS) - 1)
+                counts = np.bincount(cells, values >> SLOT_BITS, len(ids) * 2 * classes).reshape(len(ids), -1)
+                if batch.num_columns > 2:
+                    best = batch.column(2).to_numpy().astype(np.int64)
+                else:
+                    best = np.where(ids == END_ID, classes - 1, (counts.astype(np.float32) @ logs).argmax(axis=1))
+                np.add.at(table, best, counts)
+                yield _swept(ids=ids, members=best)
+        cells = np.flatnonzero(table)
+        yield _swept(cells=cells, counts=table.ravel()[cells])
+
+    return sums.mapInArrow(choose, "id long, class int, cell long, n long")
+
+
+def _swept(ids=None, members=None, cells=None, counts=None) -> pa.RecordBatch:
+    size = len(ids if cells is None else cells)
+    columns = zip((ids, members, cells, counts), (pa.int64(), pa.int32(), pa.int64(), pa.int64()), strict=True)
+    arrays = [pa.nulls(size, kind) if column is None else pa.array(column).cast(kind) for column, kind in columns]
+    return pa.RecordBatch.from_arrays(arrays, ["id", "class", "cell", "n"])
+
+
+def _profiles(swept: DataFrame, classes: int) -> np.ndarray:
+    found = swept.where("id is null").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(classes * 2 * classes)
+    table[found.column("cell").to_numpy()] = found.column("n").to_numpy()
+    return table.reshape(classes, -1)
+
+
+def cluster(pairs: DataFrame, frequent: DataFrame, seeds: list[int], classes: int) -> tuple[DataFrame, np.ndarray]:
+    """The class of every word, and how often each class follows each other one.
+
+    ``seeds`` are the ids of the most frequent words, which are clustered first.
+    """
+    spark = pairs.sparkSession
+    units = spark.createDataFrame([(word, at) for at, word in enumerate([*seeds, END_ID])], "id long, unit int")
+    after = F.broadcast(units.select(F.col("id").alias("next"), F.col("unit").alias("next_unit")))
+    found = pairs.join(F.broadcast(units), "id").join(after, "next").select("unit", "next_unit", "n").toArrow()
+    table = np.zeros((len(seeds) + 1, len(seeds) + 1))
+    table[found.column("unit").to_numpy(), found.column("next_unit").to_numpy()] = found.column("n").to_numpy()
+    first = exchange_clusters(table, classes)
+    one_hot = np.eye(classes)[first]
+    steps = one_hot.T @ table @ one_hot
+    profiles = np.concatenate([steps, steps.T], axis=1)
+    members = spark.createDataFrame(list(zip([*seeds, END_ID], first.tolist(), strict=True)), "id long, class int")
+    for _ in range(WORD_SWEEPS):
+        swept = stored(sweep(neighbour_sums(pairs, members, frequent, classes), profiles), "word-classes")
+        members, profiles = swept.where("id is not null").select("id", "class"), _profiles(swept, classes)
+    final = sweep(neighbour_sums(pairs, members, frequent, classes).join(members, "id"), profiles)
+    return members, _profiles(final, classes)[:, :classes]
 
 
 class ClassModel:
-    """The counts of words, and the classes with their transitions."""
+    """The counts and classes of words, and the transitions between classes."""
 
-    def __init__(self, counts: DataFrame, frequent: list[tuple[bytes, int]], pairs: np.ndarray):
-        self.counts, self.frequent = counts, frequent
-        self.members = exchange_clusters(pairs)
-        own = counts.sparkSession.createDataFrame(
-            [(word, at) for at, (word, _) in enumerate(frequent[:WORD_UNITS])] + [(END, END_UNIT)], "word binary, own int"
-        )
-        ending = F.crc32(F.substring("word", -ENDING_BYTES, ENDING_BYTES)) % ENDING_UNITS + WORD_UNITS
-        units = counts.join(F.broadcast(own), "word", "left").withColumn("unit", F.coalesce("own", ending))
-        tokens, types = np.zeros(CLASSES), np.zeros(CLASSES)
-        for row in units.groupBy("unit").agg(F.sum("n").alias("tokens"), F.count("*").alias("types")).collect():
-            tokens[self.members[row.unit]] += row.tokens
-            types[self.members[row.unit]] += row.types
+    def __init__(self, counts: DataFrame, frequent: pa.Table, table: np.ndarray):
+        self.counts, self.frequent, classes = counts, frequent, len(table)
+        tokens, types = np.zeros(classes), np.zeros(classes)
+        for row in counts.groupBy("class").agg(F.sum("n").alias("tokens"), F.count("*").alias("types")).collect():
+            tokens[row["class"]], types[row["class"]] = row.tokens, row.types
         self.tokens, self.types = int(tokens.sum()), int(types.sum())
-        self.spread = np.log10(tokens + 0.5 * (types + 1))
-        one_hot = np.eye(CLASSES)[self.members]
-        table = one_hot.T @ pairs @ one_hot
-        usual = (table.sum(axis=0) + 0.5) / (table.sum() + 0.5 * CLASSES)
+        spread = np.log10(tokens + 0.5 * (types + 1))
+        usual = (table.sum(axis=0) + 0.5) / (table.sum() + 0.5 * classes)
         self.steps = np.log10((table + TRANSITION_PRIOR * usual) / (table.sum(axis=1, keepdims=True) + TRANSITION_PRIOR))
+        # An unseen word may be of any class, so it has what all classes leave for one.
+        known = np.concatenate([self.steps, np.log10(usual)[None]]) - spread
+        self.moves = np.concatenate([known, np.log10((10**known).sum(axis=1, keepdims=True))], axis=1)
 
 
 def train(docs: DataFrame, text: str = "text") -> ClassModel:
     """A model of all texts; null ones count as empty, repeated ones each time."""
     texts = docs.select(utf8(text).alias("content"))
     counts = stored(count_words(texts), "word-counts")
-    ranked = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()
-    frequent = [(bytes(r.word), r.n) for r in ranked]
-    return ClassModel(counts, frequent, count_unit_pairs(texts, frequent))
+    ranked = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)
+    ranked = stored(ranked.select("word", "id", "n"), "frequent-words")
+    seeds = [r.id for r in ranked.orderBy(F.desc("n"), "word").limit(SEED_WORDS).collect()]
+    frequent = ranked.select("id").unionAll(counts.where(F.col("word") == END).select("id")).distinct()
+    pairs = stored(count_pairs(texts, frequent), "word-pairs")
+    members, table = cluster(pairs, frequent, list(dict.fromkeys(seeds)), class_count(counts.count()))
+    counts = stored(counts.join(members, "id").select("word", "n", "class"), "classed-words")
+    often = counts.join(F.broadcast(ranked.select("word")), "word", "left_semi").toArrow()
+    return ClassModel(counts, often, table)
+
+
+class Words:
+    """Frequent words with their counts and classes."""
+
+    def __init__(self, frequent: pa.Table):
+        self.places = {word: at for at, word in enumerate(frequent.column("word").to_pylist())}
+        # The last place stands for all other words.
+        self.logs = np.append(np.log10(frequent.column("n").to_numpy() + 0.5), 0.0)
+        self.classes = np.append(frequent.column("class").to_numpy(), -1).astype(np.int32)
+
+    def locate(self, words: list[bytes]) -> np.ndarray:
+        """Place of each word, -1 for rare ones."""
+        return np.fromiter((self.places.get(word, -1) for word in words), np.int64, len(words))
 
 
 def score(docs: DataFrame, model: ClassModel, keep: tuple[str, ...] = ("doc_id",), text: str = "text") -> DataFrame:
@@ -191,7 +327,8 @@ def score(docs: DataFrame, model: ClassModel, keep: tuple[str, ...] = ("doc_id",
     frequencies alone, both with half a count added to each word and to one unseen
     word. Null texts count as empty. ``perplexity`` is per token.
     """
-    frequent, members, steps, spread = model.frequent, model.members, model.steps, model.spread
+    frequent, moves = model.frequent, model.moves
+    end_class, unseen = len(moves) - 2, len(moves) - 1
     ends = model.counts.where(F.col("word") == END).select("n").first()
     end_log, end_known = float(np.log10((ends.n if ends else 0) + 0.5)), int(ends is not None)
     schema = T.StructType([*T.StructType.fromDDL(MEASURED), *docs.select(*keep).schema])
@@ -204,34 +341,48 @@ def score(docs: DataFrame, model: ClassModel, keep: tuple[str, ...] = ("doc_id",
                 yield from measured(words, batch.slice(start, 500))
 
     def measured(words: Words, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        texts, rare, owners = [], Counter(), batch.column(0).to_pylist()
+        texts, rare, owners = [], [], batch.column(0).to_pylist()
         for row, text in zip(owners, batch.column(1), strict=True):
             found = text.as_py().lower().split()
-            places, units = words.locate(found)
-            classes = members[np.concatenate([[END_UNIT], units, [END_UNIT]])]
-            known = places[places >= 0]
-            by_class = float(steps[classes[:-1], classes[1:]].sum() - spread[classes[1:]].sum())
-            texts.append((len(found) + 1, len(known) + end_known, float(words.logs[known].sum()) + end_log, by_class))
-            rare.update((row, found[at]) for at in np.flatnonzero(places < 0).tolist())
+            places, others = words.locate(found), {}
+            for at in np.flatnonzero(places < 0).tolist():
+                others.setdefault(found[at], []).append(at)
+            rare += [(row, word, len(at), np.array(at, np.int32).tobytes()) for word, at in others.items()]
+            n_known = int((places >= 0).sum()) + end_known
+            texts.append((len(found) + 1, n_known, float(words.logs[places].sum()) + end_log, words.classes[places].tobytes()))
         # A text's own row joins no word, as words never hold a space.
-        columns = [owners, [b" %d" % row for row in owners], [0] * len(owners), *zip(*texts, strict=True)]
+        columns = [owners, [b" %d" % row for row in owners], [0] * len(owners), [None] * len(owners), *zip(*texts, strict=True)]
         yield pa.RecordBatch.from_arrays(
             [*(pa.array(c, t) for c, t in zip(columns, arrow.types, strict=False)), *batch.columns[2:]], schema=arrow
         )
-        columns = [[row for row, _ in rare], [word for _, word in rare], list(rare.values())]
+        columns = list(zip(*rare, strict=True)) or [[]] * 4
         yield pa.RecordBatch.from_arrays(
-            [*(pa.array(c, t) for c, t in zip(columns, arrow.types, strict=False)), *(pa.nulls(len(rare), t) for t in arrow.types[3:])],
+            [*(pa.array(c, t) for c, t in zip(columns, arrow.types, strict=False)), *(pa.nulls(len(rare), t) for t in arrow.types[4:])],
             schema=arrow,
         )
 
+    @F.arrow_udf("double")
+    def walked(paths: pa.Array, others: pa.Array) -> pa.Array:
+        """Log probability of a text's classes, with those of its rare words put in."""
+        found = []
+        for path, rare in zip(paths, others.to_pylist(), strict=True):
+            classes = np.frombuffer(path.as_py(), np.int32).copy()
+            for word in rare:
+                classes[np.frombuffer(word["places"], np.int32)] = word["class"]
+            classes = np.concatenate([[end_class], classes, [end_class]])
+            found.append(float(moves[classes[:-1], classes[1:]].sum()))
+        return pa.array(found, pa.float64())
+
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), utf8(text).alias("content"), *keep)
-    found = numbered.mapInArrow(measure, schema).join(model.counts.withColumnRenamed("n", "count"), "word", "left")
+    known = model.counts.select("word", F.col("n").alias("count"), F.col("class").alias("word_class"))
+    found = numbered.mapInArrow(measure, schema).join(known, "word", "left")
     logs = F.sum(F.coalesce("logs", F.lit(0.0)) + F.col("n") * F.log10(F.coalesce("count", F.lit(0)) + 0.5))
+    rare = F.struct("places", F.coalesce("word_class", F.lit(unseen)).alias("class"))
     totals = found.groupBy("row").agg(
         F.sum("n_tokens").alias("n_tokens"),
         F.sum(F.coalesce("n_known", F.when(F.col("count").isNotNull(), F.col("n")), F.lit(0))).alias("n_known"),
         logs.alias("logs"),
-        F.sum("classes").alias("classes"),
+        walked(F.first("path", ignorenulls=True), F.collect_list(F.when(F.col("places").isNotNull(), rare))).alias("classes"),
         *(F.first(column, ignorenulls=True).alias(column) for column in keep),
     )
     space = float(np.log10(model.tokens + 0.5 * (model.types + 1)))

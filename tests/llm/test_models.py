@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import random
-import zlib
 from collections import Counter
 
 import numpy as np
@@ -124,4 +123,20 @@ def test_classes_part_the_languages():
             np.add.at(pairs, (places[:-1], places[1:]), 1)
     members = class_model.exchange_clusters(pairs, classes=3)
     assert len(set(members[:6])) == len(set(members[6:12])) == 1 and members[0] != members[6] and members[12] == 2
-    assert zlib.crc32(b"abc") % class_model.ENDING_UNITS == -1 - class_model.Places()[b"xxabc"]
+
+
+def test_rare_words_join_the_class_of_their_neighbours(spark, monkeypatch):
+    """All rare words end alike, so only their neighbours tell them apart."""
+    monkeypatch.setattr(class_model, "FREQUENT_WORDS", 12)
+    monkeypatch.setattr(class_model, "SEED_WORDS", 12)
+    monkeypatch.setattr(class_model, "class_count", lambda types: 3)
+    texts = [f"{prose(lang, 6)} {lang}{i}-end {prose(lang, 6)}" for i in range(100) for lang in WORDS]
+    model = class_model.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    classes = {bytes(r.word).decode(): r["class"] for r in model.counts.collect()}
+    for lang, words in WORDS.items():
+        assert {classes[f"{lang}{i}-end"] for i in range(100)} == {classes[w] for w in words}
+    assert classes["the"] != classes["das"]
+
+
+def test_classes_grow_with_the_vocabulary():
+    assert class_model.class_count(10**6) > class_model.class_count(10**5) > class_model.class_count(100)
