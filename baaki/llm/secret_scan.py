@@ -28,7 +28,7 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX_RUN = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+(?:\.[A-Za-z0-9_-]+){1,3}")
 KEY_BLOCK = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----(.*?)-----END \1-----", re.DOTALL)
-ENCODED_RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{43,}={0,2}")
+ENCODED_RUN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{43,}={0,2}")
 HEX_ONLY = re.compile(r"(?:[0-9a-fA-F]{2})+")
 
 OPENSSH_MARK = b"openssh-key-v1\0"

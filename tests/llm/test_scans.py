@@ -92,6 +92,7 @@ def test_forms():
 def test_structures():
     encoded = base64.b64encode(KEY).decode()
     assert spans(f"key {encoded} end") == [("key", encoded)]
+    assert spans(f"PRIVATE_KEY={encoded}\nsigning_key={KEY.hex().upper()}") == [("key", encoded), ("key", KEY.hex().upper())]
     assert spans(f"key {KEY.hex().upper()} end") == [("key", KEY.hex().upper())]
     assert spans(f"x {base64.b64encode(KEY[:-3] + b'abcdef').decode()}") == []
     block = "-----BEGIN PRIVATE KEY-----\n" + "\n".join(re.findall(".{1,64}", encoded)) + "\n-----END PRIVATE KEY-----"
