@@ -29,10 +29,15 @@ HEX_RUN = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+(?:\.[A-Za-z0-9_-]+){1,3}")
 KEY_BLOCK = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----(.*?)-----END \1-----", re.DOTALL)
 ENCODED_RUN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{43,}={0,2}")
+# Base64 over one or more lines, whose breaks may be written out as in JSON.
+LINE_BREAK = re.compile(r"[ \t]*(?:\r|\\+r)?(?:\n|\\+n)[ \t]*")
+ENCODED_LINES = re.compile(rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{43,}}(?:{LINE_BREAK.pattern}[A-Za-z0-9+/_-]+)*={{0,2}}")
+# What three dashes become in base64; five always hold three that are encoded together.
+ENCODED_DASHES = "LS0t"
 HEX_ONLY = re.compile(r"(?:[0-9a-fA-F]{2})+")
 
 OPENSSH_MARK = b"openssh-key-v1\0"
-SEQUENCE, INTEGER = 0x30, 0x02
+SEQUENCE, INTEGER, OCTETS, OBJECT_ID = 0x30, 0x02, 0x04, 0x06
 MIN_ASSIGNED = 8
 MAX_DEPTH = 8
 
@@ -75,7 +80,11 @@ def nested(data: bytes, depth: int = 0) -> bool:
 
 
 def is_private_key(data: bytes) -> bool:
-    """Whether bytes are a private key: OpenSSH's form, or a DER sequence of a version and key parts."""
+    """Whether bytes are a private key: OpenSSH's form, or a DER sequence.
+
+    That holds a version and key parts or, for an encrypted key, the algorithm and the
+    encrypted octets. The algorithm has parameters of its own, unlike that of a digest.
+    """
     if data.startswith(OPENSSH_MARK):
         # Length-prefixed cipher, key derivation and its options follow the mark.
         at = len(OPENSSH_MARK)
@@ -85,6 +94,8 @@ def is_private_key(data: bytes) -> bool:
     if data[:1] != bytes((SEQUENCE,)) or not (outer := elements(data)) or len(outer) != 1:
         return False
     inner = elements(outer[0][1]) or []
+    if [tag for tag, _ in inner] == [SEQUENCE, OCTETS]:
+        return [tag for tag, _ in elements(inner[0][1]) or []] == [OBJECT_ID, SEQUENCE] and nested(inner[0][1])
     return len(inner) >= 3 and inner[0][0] == INTEGER and inner[0][1] in (b"\0", b"\1") and nested(outer[0][1])
 
 
@@ -118,12 +129,32 @@ def find_in_text(text: str) -> list[tuple[int, int, int]]:
         data = bytes.fromhex(m[0]) if HEX_ONLY.fullmatch(m[0]) else decoded(m[0])
         if is_private_key(data) and not any(start <= m.start() < end for start, end in blocks):
             found.append((m.start(), 4, m.end()))
+    if ENCODED_DASHES in text:
+        found += [(m.start(), 4, m.start() + size) for m in ENCODED_LINES.finditer(text) if (size := encoded_block(m[0]))]
     return sorted(found)
 
 
+def encoded_block(run: str) -> int:
+    """Length of encoded lines up to the end of the last key block in them; zero if they hold none."""
+    plain = LINE_BREAK.sub("", run)
+    # A word on the next line may have been taken for a part of the run.
+    data = (decoded(plain) or decoded(plain.rstrip("=")[:-1])).decode("latin-1")
+    left = max((-(-m.end() * 4 // 3) for m in KEY_BLOCK.finditer(data) if holds_key(m[2])), default=0)
+    if not left:
+        return 0
+    start = 0
+    for line in LINE_BREAK.finditer(run):
+        left -= line.start() - start
+        if left <= 0:
+            return line.start()
+        start = line.end()
+    return len(run)
+
+
 def holds_key(body: str) -> bool:
     """Whether the body of a key block decodes to a key; header lines of encrypted ones are passed over."""
-    *headers, encoded = body.replace("\r", "").split("\n\n")
+    body = LINE_BREAK.sub("\n", body)
+    *headers, encoded = body.strip("\n").split("\n\n")
     data = decoded(encoded if headers and ":" in headers[0] else body)
     return is_private_key(data) or bool(headers and "ENCRYPTED" in headers[0] and data)
 

@@ -102,6 +102,26 @@ def test_structures():
     assert spans("eyJhbGciOiJ.bm90IGpzb24.abc") == []
 
 
+def test_wrapped_and_encrypted_keys():
+    def block(key: bytes, kind: str = "PRIVATE KEY") -> str:
+        return f"-----BEGIN {kind}-----\n{base64.encodebytes(key).decode()}-----END {kind}-----\n"
+
+    written = json.dumps(block(KEY))[1:-3]
+    assert spans(f'{{"key": "{written}"}}') == [("key", written)]
+    derivation = part(0x30, part(6, b"\x2a\x86\x48"), part(0x30, part(4, b"saltsalt"), part(2, b"\x08\0")))
+    encrypted = part(0x30, derivation, part(4, bytes(range(160))))
+    digest = part(0x30, part(0x30, part(6, b"\x60\x86\x48"), part(5)), part(4, bytes(range(32))))
+    locked = block(encrypted, "ENCRYPTED PRIVATE KEY").strip()
+    assert spans(f"a {locked} b") == [("key", locked)]
+    assert spans(f"a {base64.b64encode(digest).decode()} b") == []
+    for text in (block(KEY), "comment\n" + block(KEY), locked):
+        once = base64.b64encode(text.encode()).decode()
+        assert spans(f"tls.key: {once} end") == [("key", once)]
+        lines = base64.encodebytes(text.strip().encode()).decode().strip()
+        assert spans(f"key: {lines}\nThanks a lot") == [("key", lines)]
+    assert spans(base64.b64encode(b"-----BEGIN PRIVATE KEY-----\nnone\n-----END PRIVATE KEY-----").decode()) == []
+
+
 def test_columns_and_redaction(spark):
     texts = [None, "", "plain", f"token={'q' * 9} and AKIA{'A' * 12}", "token=AKIA" + "A" * 12, "z" * 200_000]
     docs = spark.createDataFrame([(None, t, "x") for t in texts], "doc_id long, text string, secrets string")
