@@ -91,20 +91,18 @@ class WordScores(dict):
         return score
 
     def hits(self, text: bytes) -> tuple[int, list[int], list[float]]:
-        """Number of words of a text, and the places and scores of those with a score.
-
-        A word that comes again says little new, so only its first place counts.
-        """
+        """Number of words of a text, and the places and scores of all those with a score."""
         words = text.lower().split()
-        found = {}
-        for at, score in enumerate(map(self.__getitem__, words)):
-            if score and words[at] not in found:
-                found[words[at]] = (at, score)
-        return len(words), [at for at, _ in found.values()], [score for _, score in found.values()]
+        found = [(at, score) for at, score in enumerate(map(self.__getitem__, words)) if score]
+        return len(words), [at for at, _ in found], [score for _, score in found]
 
 
 class ToxicityModel:
-    """A lexicon with its calibration, made from the hits in labelled texts."""
+    """A lexicon with its calibration, made from the hits in labelled texts.
+
+    Words that come again count each time, in the labelled texts too, so that the
+    calibration knows how far repetition alone lifts clean texts.
+    """
 
     def __init__(self, lexicon: dict[bytes, float], examples: list[tuple[int, list[int], list[float], int]]):
         self.lexicon = lexicon

@@ -87,6 +87,10 @@ def test_toxicity(spark):
         assert (row.toxicity.score >= 0.5) == bool(row.toxic)
         for passage in row.toxicity.passages:
             assert {"grumbo", "flarnish", "flarned"} >= set(row.text.split()[passage.first : passage.last + 1])
+    passage = "grumbo flarnish flarned grumbo"
+    twice = f"{passage} {prose('aa', 3000)} {passage}"
+    found = toxicity.rate(spark.createDataFrame([(twice,)], "text string"), model).first().toxicity.passages
+    assert sorted((p.first, p.last) for p in found) == [(0, 3), (3004, 3007)]
     nothing = toxicity.rate(frame, toxicity.train(labelled.limit(0))).collect()
     assert {r.toxicity.score < 0.5 for r in nothing} == {True}
 
