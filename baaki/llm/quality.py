@@ -40,7 +40,8 @@ class GradeModel:
         self.weights = np.zeros((1 << BUCKET_BITS, 1))
         weights, seen = self.weights[:, 0], np.full(1 << BUCKET_BITS, 1e-8)
         places = np.array([self.grades.index(example.label) for example in examples])
-        above = np.array([(places >= n).mean() for n in range(1, len(self.grades))])
+        shares = np.array([example.weight for example in examples])
+        above = np.array([np.average(places >= n, weights=shares) for n in range(1, len(self.grades))])
         self.thresholds = np.log((1 - above) / above)
         cuts_seen = np.ones(len(self.thresholds))
         rng = np.random.default_rng(seed)
@@ -58,6 +59,7 @@ class GradeModel:
                 slopes[place - 1] = -lower * (1 - lower) / chance
             if place < len(self.thresholds):
                 slopes[place] = upper * (1 - upper) / chance
+            slopes *= example.weight
             change = -slopes.sum() * example.shares - SHRINK * weights[example.buckets]
             seen[example.buckets] += change**2
             weights[example.buckets] += RATE * change / np.sqrt(seen[example.buckets])

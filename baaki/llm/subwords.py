@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from baaki.llm.text import utf8
 
@@ -43,9 +44,13 @@ def average(text: bytes, weights: np.ndarray, sizes: tuple[int, ...] = SIZES) ->
 
 
 class Example:
-    """The distinct n-grams of a training text, with their shares and its label."""
+    """The distinct n-grams of a training text, with their shares, its label and its weight.
 
-    def __init__(self, packed: bytes, label):
+    Weights give back to each label its share of all rows.
+    """
+
+    def __init__(self, packed: bytes, label, weight: float = 1.0):
+        self.weight = weight
         both = np.frombuffer(packed, "<u4")
         self.buckets, self.label = both[: len(both) // 2].astype(np.int64), label
         self.shares = both[len(both) // 2 :].view("<f4").astype(np.float64)
@@ -57,22 +62,30 @@ def training_sample(
     """About ``limit`` labelled texts at most, drawn by a hash of their ids, as n-gram shares.
 
     ``prepare`` changes the bytes of a text before its n-grams are taken.
-    Rows without a label are left out. All rows are taken where there are fewer;
-    the draw doesn't depend on the order or the partitions of the rows.
+    Rows without a label are left out. All rows are taken where there are fewer.
+    Otherwise half the limit is kept for an equal share of each label, so that rare
+    ones have examples too, and the rest follows their number of rows. The draw
+    doesn't depend on the order or the partitions of the rows.
     """
     labelled = rows.select(F.col(row_id).alias("id"), utf8(text).alias("content"), label.alias("label"))
     labelled = labelled.where(F.col("label").isNotNull())
-    total = labelled.select("label").count()
+    sizes = {r.label: r["count"] for r in labelled.groupBy("label").count().collect()}
+    total, weights = sum(sizes.values()), {}
     if total > limit:
-        share = int(SAMPLE_STEPS * limit / total)
-        labelled = labelled.where(F.pmod(F.xxhash64("id"), F.lit(SAMPLE_STEPS)) < share)
+        shares = {k: min(1.0, limit / 2 / len(sizes) / size + limit / 2 / total) for k, size in sizes.items()}
+        drawn = sum(shares[k] * size for k, size in sizes.items())
+        weights = {k: drawn / total / share for k, share in shares.items()}
+        steps = [(k, int(SAMPLE_STEPS * share)) for k, share in shares.items()]
+        kept = rows.sparkSession.createDataFrame(steps, T.StructType([labelled.schema["label"], T.StructField("steps", T.LongType())]))
+        labelled = labelled.join(F.broadcast(kept), "label").where(F.pmod(F.xxhash64("id"), F.lit(SAMPLE_STEPS)) < F.col("steps"))
 
     @F.arrow_udf("binary")
     def packed(texts: pa.Array) -> pa.Array:
         return pa.array((_shares(prepare(value.as_py())) for value in texts), pa.binary())
 
     found = labelled.select("id", packed("content").alias("packed"), "label").collect()
-    return [Example(bytes(r.packed), r.label) for r in sorted(found, key=lambda r: (str(r.id), bytes(r.packed)[:64]))]
+    found.sort(key=lambda r: (str(r.id), bytes(r.packed)[:64]))
+    return [Example(bytes(r.packed), r.label, weights.get(r.label, 1.0)) for r in found]
 
 
 def _shares(text: bytes) -> bytes:

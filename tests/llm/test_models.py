@@ -7,8 +7,9 @@ import random
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from baaki.llm import class_model, language, quality, toxicity
+from baaki.llm import class_model, language, quality, subwords, toxicity
 
 RNG = random.Random(11)
 WORDS = {
@@ -34,6 +35,15 @@ def test_language(spark):
     assert {r.language.lang for r in language.identify(frame, None).collect()} == {"und"}
 
 
+def test_rare_labels_keep_their_examples(spark):
+    rows = [(i, "text", "rare" if i % 1000 == 7 else "usual") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    sample = subwords.training_sample(docs, "doc_id", "text", F.col("lang"), 200)
+    rare = [e.weight for e in sample if e.label == "rare"]
+    assert len(rare) == 4 and len(sample) < 260
+    assert math.isclose(sum(rare) / sum(e.weight for e in sample), 0.001, rel_tol=0.3)
+
+
 def test_quality_grades_are_ordered(spark):
     def text(grade: int) -> str:
         return " ".join(w + "#%" * (RNG.random() < (0.9, 0.4, 0.0)[grade]) for w in prose("aa", 40).split())
