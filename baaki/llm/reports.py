@@ -6,7 +6,7 @@ document or match, with digests in place of long values.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from baaki.llm import (
@@ -14,6 +14,7 @@ from baaki.llm import (
     class_model,
     decontamination,
     language,
+    mixing,
     quality,
     secret_scan,
     simhash,
@@ -21,7 +22,7 @@ from baaki.llm import (
     vector_search,
 )
 from baaki.llm import token_counts as counts
-from baaki.llm.text import fold, table, tokenizer_file
+from baaki.llm.text import fold, stored, table, tokenizer_file
 from baaki.session import new_work_dir
 
 TOKEN_LIMIT = 2048
@@ -162,3 +163,20 @@ def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
         "score",
         "perplexity",
     )
+
+
+def mixed_documents(spark: SparkSession, root: str, weights: tuple[float, ...] = (5, 2, 1)) -> DataFrame:
+    """Every document by its position in a training run, with the words that the run takes of it.
+
+    Sources in code-point order, null last, have the ``weights`` in turn all the time.
+    """
+    docs = table(spark, root, "documents").select("doc_id", "source", mixing.word_count("text").alias("size"))
+    docs = stored(docs, "document-sizes")
+    order = Window.orderBy(F.col("source").asc_nulls_last())
+    turn = F.pmod(F.row_number().over(order) - 1, F.lit(len(weights)))
+    weight = F.get(F.array(*map(F.lit, weights)), turn).cast("double")
+    schedules = docs.select("source").distinct().select(
+        "source", F.array(F.struct(F.lit(0.0).alias("at"), weight.alias("weight"))).alias("schedule")
+    )
+    mixed = mixing.mix(docs, schedules).orderBy("mix.position", "doc_id")
+    return mixed.select("doc_id", "size", "mix.source_size", "mix.target", "mix.taken", "mix.position", "source")
