@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import sys
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -30,7 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 SPACED_SPACE = regex.compile(r"\s \s")
 
 NEVER = 1 << 62
-MAX_TRANSITIONS = 250_000
+MAX_STATES = 250_000
 MAX_STRETCHES = 100_000
 MAX_CACHED = 64
 ROWS_AT_ONCE = 512
@@ -52,6 +53,21 @@ def read_ranks_file(spark: SparkSession, path: str) -> bytes:
         return file.read()
 
 
+class State(dict):
+    """The next state for each byte; those that no text needed yet are made on demand."""
+
+    __slots__ = ("live", "made_by", "token")
+
+    def __init__(self, made_by: Transducer, live: tuple, token: int):
+        # Positions from which a token may still grow: the token that ended there and the
+        # bytes since. The last one is where the prefix read ends, after ``token``.
+        self.made_by, self.live, self.token = made_by, live, token
+
+    def __missing__(self, byte: int) -> State:
+        state = self[byte] = self.made_by.step(self, byte)
+        return state
+
+
 class Transducer:
     """Encodes pieces of bytes into token ids, one byte at a time."""
 
@@ -65,58 +81,54 @@ class Transducer:
         self._forget()
 
     def _forget(self) -> None:
-        start = ((-1, b""),)
-        self._states = [start]
-        self._numbers = {start: 0}
-        self._steps: dict[int, tuple[int, int]] = {}
+        live = ((-1, b""),)
+        self._start = State(self, live, -1)
+        self._states = {live: self._start}
 
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of a piece; of a long one, only the uncertain end is held in steps."""
-        if len(self._steps) > MAX_TRANSITIONS:
+        if len(self._states) > MAX_STATES:
             self._forget()
-        state, steps, last, ready = 0, self._steps, [], []
-        for byte in piece:
-            key = state << 8 | byte
-            state, token = steps[key] if key in steps else self._step(state, byte)
-            last.append(token)
-            if len(last) == LOOKAHEAD:
-                certain = self._meeting(last, self._states[state])
+        state, last, ready = self._start, [], []
+        for start in range(0, len(piece), LOOKAHEAD):
+            last += [(state := state[byte]).token for byte in piece[start : start + LOOKAHEAD]]
+            if len(last) >= LOOKAHEAD:
+                certain = self._meeting(last, state.live)
                 ready += self._back(last, certain)
                 del last[:certain]
         return ready + self._back(last, len(last))
 
     def _back(self, last: list[int], end: int) -> list[int]:
         """The tokens up to a position, found from the last one back."""
-        found = []
+        found, lengths = [], self._lengths
         while end:
             token = last[end - 1]
             found.append(token)
-            end -= self._lengths[token]
-        return found[::-1]
+            end -= lengths[token]
+        found.reverse()
+        return found
 
-    def _meeting(self, last: list[int], state: tuple) -> int:
+    def _meeting(self, last: list[int], live: tuple) -> int:
         """The position where the ways back from all live positions meet."""
-        live = [len(last) - len(tail) for _, tail in state]
-        while len(set(live)) > 1:
-            furthest = max(live)
-            live = [at - self._lengths[last[at - 1]] if at == furthest else at for at in live]
-        return live[0]
-
-    def _step(self, state: int, byte: int) -> tuple[int, int]:
-        """The next state and the token that ends with this byte."""
+        places = [len(last) - len(tail) for _, tail in live]
+        while len(set(places)) > 1:
+            furthest = max(places)
+            places = [at - self._lengths[last[at - 1]] if at == furthest else at for at in places]
+        return places[0]
+
+    def step(self, state: State, byte: int) -> State:
+        """The state after one more byte."""
         live, last = [], -1
-        for token, tail in self._states[state]:
+        for token, tail in state.live:
             tail += _BYTES[byte]
             if tail in self._prefixes:
                 live.append((token, tail))
             if last < 0 and (found := self.ranks.get(tail)) is not None and self._may_follow(token, found):
                 last = found
         key = (*live, (last, b""))
-        number = self._numbers.setdefault(key, len(self._states))
-        if number == len(self._states):
-            self._states.append(key)
-        step = self._steps[state << 8 | byte] = (number, last)
-        return step
+        if key not in self._states:
+            self._states[key] = State(self, key, last)
+        return self._states[key]
 
     def _may_follow(self, left: int, right: int) -> bool:
         """Whether merging leaves these two tokens apart when they stand side by side."""
@@ -203,7 +215,7 @@ class TextEncoder(dict):
 def pack(ids: Iterable[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit integers."""
     packed = array("I", ids)
-    if array("I", [1]).tobytes()[0] != 1:
+    if sys.byteorder == "big":
         packed.byteswap()
     return packed.tobytes()
 

@@ -72,18 +72,26 @@ class GradeModel:
 
 
 def train(
-    rated: DataFrame, doc_id: str = "doc_id", text: str = "text", grade: str = "grade", limit: int = MAX_TRAINING_ROWS
+    docs: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    grade: str = "grade",
+    limit: int = MAX_TRAINING_ROWS,
+    ratings: DataFrame | None = None,
 ) -> GradeModel | None:
-    """A model from about ``limit`` rated texts; None if there are none. Grades are whole numbers."""
-    examples = training_sample(rated, doc_id, text, F.col(grade).cast("int"), limit, marked)
+    """A model from about ``limit`` rated texts; None if there are none. Grades are whole numbers.
+
+    They are a column of ``docs``, or of ``ratings`` with one row for each document id.
+    """
+    examples = training_sample(docs, doc_id, text, F.col(grade).cast("int"), limit, marked, ratings)
     return GradeModel(examples) if examples else None
 
 
 def grade(docs: DataFrame, model: GradeModel | None, least_grade: int, text: str = "text") -> DataFrame:
     """Add ``quality``: the expected grade, and the probability of ``least_grade`` or better.
 
-    Null texts are graded as empty ones. Without a model both are null. A column
-    named ``quality`` is replaced.
+    Null texts are graded as empty ones, repeated rows each. Without a model both are
+    null. A column named ``quality`` is replaced.
     """
 
     @F.arrow_udf("struct<expected:double,acceptable:double>")

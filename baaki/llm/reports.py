@@ -115,18 +115,22 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def rated_documents(spark: SparkSession, root: str, docs: DataFrame) -> DataFrame:
-    """Labelled documents with a grade: 0 for poor texts, 1 for good but toxic ones, 2 for good ones."""
+def document_grades(spark: SparkSession, root: str) -> DataFrame:
+    """A grade for each labelled document: 0 for poor texts, 1 for good but toxic ones, 2 for good ones."""
     labels = table(spark, root, "labels")
     grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("quality") == 1, 2)
-    rated = labels.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.min(grade).alias("grade"))
-    return docs.select("doc_id", "text").join(rated, "doc_id")
+    return labels.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.min(grade).alias("grade"))
+
+
+def rated_documents(spark: SparkSession, root: str, docs: DataFrame) -> DataFrame:
+    """Labelled documents with their grade."""
+    return docs.select("doc_id", "text").join(document_grades(spark, root), "doc_id")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Expected grade of every document, and whether it is good enough to keep."""
     docs = table(spark, root, "documents").select("doc_id", "text", (fold("doc_id") == 0).alias("held_out"))
-    model = quality.train(rated_documents(spark, root, docs.where(~F.col("held_out"))))
+    model = quality.train(docs.where(~F.col("held_out")), ratings=document_grades(spark, root))
     found = quality.grade(docs, model, least_grade=1)
     return found.select(
         "doc_id",

@@ -156,7 +156,16 @@ def drop_near_copies(
     prints = stored(prints.select(*(key.alias(name) for name, key in keys.items()), "fingerprint"), "prints")
     order = F.struct(F.col("id").isNull().alias("last"), "id", "content")
     kept = prints.groupBy("fingerprint").agg(F.min(order).alias("first")).join(fingerprint_components(prints), "fingerprint")
-    kept = kept.groupBy("root").agg(F.min("first").alias("first")).select("first.id", "first.content")
+    kept = kept.groupBy("root").agg(F.min("first").alias("first")).select("first.id", "first.content", F.lit(True).alias("kept"))
+    # Most rows stay, so the texts are matched to those that go, and to the few repeated ones.
+    counted = prints.groupBy("id", "content").agg(F.count("*").alias("n"))
+    same = counted["id"].eqNullSafe(kept["id"]) & (counted["content"] == kept["content"])
+    counted = counted.join(kept, same, "left").select(counted["id"], counted["content"], "n", "kept")
+    counted = stored(counted.where(F.col("kept").isNull() | (F.col("n") > 1)), "copies")
     mine = docs.select(F.struct("*").alias("row"), *(key.alias(name) for name, key in keys.items()))
-    same = mine["id"].eqNullSafe(kept["id"]) & (mine["content"] == kept["content"])
-    return mine.join(kept, same, "left_semi").dropDuplicates(["id", "content"]).select("row.*")
+
+    def matched(others: DataFrame, how: str) -> DataFrame:
+        return mine.join(others, mine["id"].eqNullSafe(others["id"]) & (mine["content"] == others["content"]), how)
+
+    repeated = matched(counted.where("kept"), "left_semi").dropDuplicates(["id", "content"])
+    return matched(counted, "left_anti").unionAll(repeated).select("row.*")

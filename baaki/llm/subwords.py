@@ -57,17 +57,29 @@ class Example:
 
 
 def training_sample(
-    rows: DataFrame, row_id: str, text: str, label: Column, limit: int, prepare: Callable[[bytes], bytes] = bytes
+    rows: DataFrame,
+    row_id: str,
+    text: str,
+    label: Column,
+    limit: int,
+    prepare: Callable[[bytes], bytes] = bytes,
+    labels: DataFrame | None = None,
 ) -> list[Example]:
     """About ``limit`` labelled texts at most, drawn by a hash of their ids, as n-gram shares.
 
-    ``prepare`` changes the bytes of a text before its n-grams are taken.
+    ``prepare`` changes the bytes of a text before its n-grams are taken. ``label`` is
+    a column of ``rows``, or of ``labels`` where they stand in a table of their own with
+    one row for each id; then only the texts of the sample are joined to them.
     Rows without a label are left out. All rows are taken where there are fewer.
     Otherwise half the limit is kept for an equal share of each label, so that rare
     ones have examples too, and the rest follows their number of rows. The draw
     doesn't depend on the order or the partitions of the rows.
     """
-    labelled = rows.select(F.col(row_id).alias("id"), utf8(text).alias("content"), label.alias("label"))
+    contents = rows.select(F.col(row_id).alias("id"), utf8(text).alias("content"))
+    if labels is None:
+        labelled = rows.select(F.col(row_id).alias("id"), utf8(text).alias("content"), label.alias("label"))
+    else:
+        labelled = contents.select("id").join(labels.select(F.col(row_id).alias("id"), label.alias("label")), "id")
     labelled = labelled.where(F.col("label").isNotNull())
     sizes = {r.label: r["count"] for r in labelled.groupBy("label").count().collect()}
     total, weights = sum(sizes.values()), {}
@@ -79,6 +91,10 @@ def training_sample(
         kept = rows.sparkSession.createDataFrame(steps, T.StructType([labelled.schema["label"], T.StructField("steps", T.LongType())]))
         labelled = labelled.join(F.broadcast(kept), "label").where(F.pmod(F.xxhash64("id"), F.lit(SAMPLE_STEPS)) < F.col("steps"))
 
+    if labels is not None:
+        # The draw leaves about ``limit`` ids at most.
+        labelled = contents.join(F.broadcast(labelled.dropDuplicates(["id"])), "id")
+
     @F.arrow_udf("binary")
     def packed(texts: pa.Array) -> pa.Array:
         return pa.array((_shares(prepare(value.as_py())) for value in texts), pa.binary())
