@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from baaki.llm import byte_bpe, decontamination, quality, secret_scan, simhash
-from baaki.llm.reports import rated_documents
+from baaki.llm.reports import document_grades
 from baaki.llm.text import stored, table, tokenizer_file
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -22,11 +22,16 @@ LEAST_GRADE = 1
 LEAST_CHANCE = 0.5
 
 
+def aside(docs: DataFrame) -> DataFrame:
+    """Ids and texts, with the whole row kept in one column: what a stage adds can't clash with it."""
+    return docs.select(F.struct("*").alias("row"), "doc_id", "text")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that more likely than not are of poor quality."""
-    model = quality.train(rated_documents(spark, sf_dir, docs))
-    graded = quality.grade(docs, model, LEAST_GRADE)
-    return graded.where(F.coalesce(F.col("quality.acceptable") >= LEAST_CHANCE, F.lit(True))).select(*docs.columns)
+    model = quality.train(docs, ratings=document_grades(spark, sf_dir))
+    graded = quality.grade(aside(docs), model, LEAST_GRADE)
+    return graded.where(F.coalesce(F.col("quality.acceptable") >= LEAST_CHANCE, F.lit(True))).select("row.*")
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,17 +41,18 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def keep_unseen(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that share a passage with a benchmark."""
-    found = decontamination.benchmark_hits(docs, table(spark, sf_dir, "benchmark"))
-    return found.where(F.size("hits.spans") == 0).select(*docs.columns)
+    found = decontamination.benchmark_hits(aside(docs), table(spark, sf_dir, "benchmark"))
+    return found.where(F.size("hits.spans") == 0).select("row.*")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets by a mark of their kind, and correct the length of those texts."""
-    found = secret_scan.redact_secrets(secret_scan.find_secrets(docs))
+    found = secret_scan.redact_secrets(secret_scan.find_secrets(aside(docs)))
+    changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        length = F.when(F.size("secrets") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
-        found = found.withColumn("n_chars", length)
-    return found.select(*docs.columns)
+        length = F.when(F.size("secrets") > 0, F.char_length("text").cast("long"))
+        changed["n_chars"] = length.otherwise(F.col("row").getField("n_chars"))
+    return found.select(*(changed.get(name, F.col("row").getField(name)).alias(name) for name in docs.columns))
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
