@@ -122,11 +122,6 @@ def document_grades(spark: SparkSession, root: str) -> DataFrame:
     return labels.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.min(grade).alias("grade"))
 
 
-def rated_documents(spark: SparkSession, root: str, docs: DataFrame) -> DataFrame:
-    """Labelled documents with their grade."""
-    return docs.select("doc_id", "text").join(document_grades(spark, root), "doc_id")
-
-
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Expected grade of every document, and whether it is good enough to keep."""
     docs = table(spark, root, "documents").select("doc_id", "text", (fold("doc_id") == 0).alias("held_out"))

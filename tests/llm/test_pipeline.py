@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -33,5 +35,10 @@ def test_each_stage_acts_and_keeps_clean_documents(spark, work_dir):
     assert set(texts) | {202} <= set(found) and not set(found) & (set(junk) | {200, 201})
     assert "[assign]" in found[202].text and found[202].n_chars == len(found[202].text)
     assert all(r.n_tokens > 0 for r in found.values() if r.text)
+    names = ("quality", "hits", "secrets", "row", "fingerprint")
+    clashing = docs.select("*", *(F.lit(7).alias(name) for name in names))
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs.limit(0), work_dir).columns == docs.columns
+        left = stage(spark, clashing.where("doc_id in (1, 2, 203)"), work_dir)
+        assert left.columns == clashing.columns
+        assert {(r.doc_id, *(r[name] for name in names)) for r in left.collect()} >= {(1, *[7] * 5), (2, *[7] * 5)}
