@@ -482,9 +482,7 @@ def model_call_cooldown(spark: SparkSession, root: str, seconds: int = 30) -> Da
 
 def model_call_cooldown_stream(spark: SparkSession, root: str, seconds: int = 30) -> DataFrame:
     """The cooldown decisions, computed by reading the requests as a stream."""
-    handler = cooldown.run_cooldown_stream(spark, root, new_work_dir(spark, "cooldown"), seconds)
-    handler.finish(spark)
-    return handler.decisions(spark)
+    return cooldown.run_cooldown_stream(spark, root, new_work_dir(spark, "cooldown"), seconds)
 
 
 def stream_transaction_feed(spark: SparkSession, root: str) -> DataFrame:

@@ -2,17 +2,18 @@
 the first or comes at least ``seconds`` after the last allowed one; denials
 do not reset the clock and report the whole seconds still to wait.
 
-Each decision depends on the last allowed request, so the fold is
-sequential per key. It is split where it need not be: a request that comes
-``seconds`` or more after the previous request of its key is always allowed,
-which starts an independent segment. Segments are found with a
-range-partitioned scan (a busy key spreads over many tasks), and only each
-burst of closely spaced requests is folded in one pandas call.
-
-The stream keeps one last-allowed time per key across micro-batches in a
-state table and holds back requests younger than the lateness bound, so
-requests that arrive slightly out of time order are still decided in
-(ts, request_id) order and the final result equals the batch result.
+Time is cut into slots of that length, so a slot holds one allowed request at
+most, and what a slot allows depends only on the slot before it.
+
+In a table, every request points to its successor: the first one at least
+``seconds`` later. The allowed ones are those that successors reach from the
+start of a burst, a request after a pause. Doubling the pointers finds them in as
+many joins as the longest burst has binary digits. All joins go by slot or request,
+so a key that never pauses spreads over many tasks.
+
+The stream keeps each key's slots in Spark's state store. A request that comes late
+changes its slot, and the slots after it are decided anew until one allows what it
+allowed before; the changed decisions are put out again and replace the earlier ones.
 """
 
 from __future__ import annotations
@@ -20,12 +21,13 @@ from __future__ import annotations
 import os
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
-from baaki.operators.ordering import group_scan
-from baaki.sources import sinks, storage
+from baaki.session import shared_dir
+from baaki.sources import sinks
 from baaki.streaming.sources import read_stream
 
 DECISION_SCHEMA = T.StructType(
@@ -35,159 +37,128 @@ DECISION_SCHEMA = T.StructType(
         T.StructField("kind", T.StringType()),
         T.StructField("allowed", T.BooleanType()),
         T.StructField("remaining", T.IntegerType()),
-        T.StructField("_us", T.LongType()),
-    ]
-)
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("entity", T.StringType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("last_allowed_us", T.LongType()),
     ]
 )
 MICROS = 1_000_000
-
-
-def _fold(window_us: int):
-    """Fold sorted rows of many segments in one pass; a segment may run
-    across Arrow batches, so the running state carries over."""
-
-    def fold(batches):
-        key, last = None, None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            allowed, remaining = [], []
-            rows = zip(pdf["entity"], pdf["kind"], pdf["_segment"], pdf["_prior_us"], pdf["_us"])
-            for entity, kind, segment, prior, t in rows:
-                if (entity, kind, segment) != key:
-                    key = (entity, kind, segment)
-                    last = None if pd.isna(prior) else int(prior)
-                t = int(t)
-                if last is None or t - last >= window_us:
-                    allowed.append(True)
-                    remaining.append(0)
-                    last = t
-                else:
-                    allowed.append(False)
-                    remaining.append((window_us - (t - last)) // MICROS)
-            yield pd.DataFrame(
-                {
-                    "request_id": pdf["request_id"].to_numpy(),
-                    "entity": pdf["entity"].to_numpy(),
-                    "kind": pdf["kind"].to_numpy(),
-                    "allowed": allowed,
-                    "remaining": pd.array(remaining, dtype="int32"),
-                    "_us": pdf["_us"].to_numpy(),
-                }
-            )
-
-    return fold
-
-
-def decide(requests: DataFrame, seconds: int = 30, prior: DataFrame | None = None) -> DataFrame:
-    """Decisions for ``requests`` (request_id, entity, kind, ts), starting
-    from ``prior`` last-allowed times (entity, kind, last_allowed_us)."""
-    window_us = seconds * MICROS
-    r = requests.select("request_id", "entity", "kind", F.unix_micros("ts").alias("_us"))
-    order = [F.asc("_us"), F.asc("request_id")]
-    lagged = group_scan(r, ["entity", "kind"], order, previous=["_us"], position="_p1")
-    starts = lagged.withColumn(
-        "_start",
-        F.when(F.col("prev__us").isNull() | (F.col("_us") - F.col("prev__us") >= window_us), F.col("_us")),
-    ).drop("prev__us", "_p1")
-    segmented = group_scan(starts, ["entity", "kind"], order, maxes=["_start"], position="_p2")
-    first_start = segmented.groupBy("entity", "kind").agg(F.min("_us").alias("_first"))
-    seg = segmented.join(first_start, ["entity", "kind"]).withColumn("_segment", F.col("max__start"))
-    if prior is not None:
-        seg = seg.join(prior.withColumnRenamed("last_allowed_us", "_state"), ["entity", "kind"], "left")
-    else:
-        seg = seg.withColumn("_state", F.lit(None).cast("long"))
-    # Only a key's first segment in this input can depend on earlier state.
-    seg = seg.withColumn("_prior_us", F.when(F.col("_segment") == F.col("_first"), F.col("_state")))
-    seg = seg.select("request_id", "entity", "kind", "_us", "_segment", "_prior_us")
-    keys = ["entity", "kind", "_segment"]
-    ordered = seg.repartition(*keys).sortWithinPartitions(*keys, "_us", "request_id")
-    return ordered.mapInPandas(_fold(window_us), DECISION_SCHEMA)
+KEY = ["entity", "kind"]
+STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _slot(at: Column, width: int) -> Column:
+    """When the slot of a moment starts, in microseconds."""
+    return at - F.pmod(at, F.lit(width))
+
+
+def _successors(requests: DataFrame, width: int) -> DataFrame:
+    """Requests with ``starts``, whether they follow a pause, and ``next``, the first request a slot's length later."""
+    in_slot = Window.partitionBy(*KEY, "slot")
+    ends = requests.groupBy(*KEY, "slot").agg(F.max("at").alias("last"), F.min(F.struct("at", "request_id")).alias("first"))
+    before = ends.select(*KEY, (F.col("slot") + width).alias("slot"), F.col("last").alias("last_before"))
+    found = requests.withColumn("previous", F.lag("at").over(in_slot.orderBy("at", "request_id")))
+    found = found.join(before, [*KEY, "slot"], "left")
+    previous = F.coalesce("previous", "last_before")
+    found = found.withColumn("starts", previous.isNull() | (F.col("at") - previous >= width))
+
+    # From the latest moment back, each request meets the one that it waits for: in the
+    # next slot, or else the first of the slot after. If that is empty, a pause follows.
+    waiting = found.select(*KEY, F.col("slot") + width, F.col("at") + width, F.lit(1), "request_id", F.lit(None), "starts")
+    there = found.select(*KEY, "slot", "at", F.lit(0), "request_id", F.struct("request_id", "starts"), "starts")
+    both = there.toDF(*KEY, "slot", "at", "waits", "request_id", "here", "starts").unionAll(waiting)
+    latest_first = in_slot.orderBy(F.desc("at"), "waits", F.desc("request_id"))
+    both = both.withColumn("next", F.last("here", ignorenulls=True).over(latest_first)).where("waits = 1")
+    starts = found.where("starts").select(F.col("request_id").alias("first_id"), F.lit(True).alias("first_starts"))
+    after = ends.select(*KEY, (F.col("slot") - width).alias("slot"), F.col("first.request_id").alias("first_id"))
+    after = after.join(starts, "first_id", "left")
+    both = both.join(after, [*KEY, "slot"], "left")
+    chosen = F.when(F.col("next").isNotNull(), F.when(~F.col("next.starts"), F.col("next.request_id")))
+    return both.select(
+        "request_id", "starts", chosen.otherwise(F.when(F.col("first_starts").isNull(), F.col("first_id"))).alias("next")
+    )
 
 
 def model_call_cooldown(requests: DataFrame, seconds: int = 30) -> DataFrame:
-    """Decisions for a table of requests (batch form of the throttle)."""
-    return decide(requests, seconds).drop("_us")
-
-
-def last_allowed(decisions: DataFrame, prior: DataFrame | None = None) -> DataFrame:
-    """Per key, the latest allowed time so far."""
-    latest = decisions.where("allowed").groupBy("entity", "kind").agg(F.max("_us").alias("last_allowed_us"))
-    if prior is None:
-        return latest
-    return latest.unionByName(prior).groupBy("entity", "kind").agg(F.max("last_allowed_us").alias("last_allowed_us"))
-
-
-REQUEST_SCHEMA = T.StructType(
-    [
-        T.StructField("request_id", T.LongType()),
-        T.StructField("entity", T.StringType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("ts", T.TimestampType()),
-    ]
-)
-
-
-class CooldownStream:
-    """``foreachBatch`` handler that throttles a request stream.
-
-    State lives under ``state_dir``: per micro-batch, the decisions, the
-    last-allowed times and the requests held back. Every write is keyed by
-    batch id, so a replayed batch replaces its own output.
-    """
-
-    def __init__(self, state_dir: str, seconds: int = 30, lateness_seconds: int = 300):
-        self.state_dir = state_dir
-        self.seconds = seconds
-        self.lateness_us = lateness_seconds * MICROS
-
-    def _path(self, name: str) -> str:
-        return os.path.join(self.state_dir, name)
-
-    def _latest(self, spark: SparkSession, name: str, schema: T.StructType, before: int) -> DataFrame:
-        """Rows of the newest batch before ``before`` of a per-batch table."""
-        return sinks.read_latest_batch(spark, self._path(name), schema, before=before)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.step(batch.sparkSession, batch, batch_id, final=False)
-
-    def step(self, spark: SparkSession, batch: DataFrame | None, batch_id: int, final: bool) -> None:
-        held = self._latest(spark, "held", REQUEST_SCHEMA, batch_id).where(F.col("request_id").isNotNull())
-        prior = self._latest(spark, "state", STATE_SCHEMA, batch_id)
-        frontier = self._latest(spark, "frontier", T.StructType([T.StructField("max_us", T.LongType())]), batch_id)
-        incoming = held if batch is None else batch.select(*REQUEST_SCHEMA.fieldNames()).unionByName(held)
-        incoming = incoming.checkpoint(eager=True)
-        seen = incoming.agg(F.max(F.unix_micros("ts")).alias("m")).unionByName(frontier.select(F.col("max_us").alias("m")))
-        max_us = seen.agg(F.max("m")).first()[0]
-        if final or max_us is None:
-            ready, wait = incoming, incoming.limit(0)
-        else:
-            cut = max_us - self.lateness_us
-            ready = incoming.where(F.unix_micros("ts") <= cut)
-            wait = incoming.where(F.unix_micros("ts") > cut)
-        decisions = decide(ready, self.seconds, prior).checkpoint(eager=True)
-        sinks.write_batch(decisions.drop("_us"), self._path("decisions"), batch_id)
-        sinks.write_batch(last_allowed(decisions, prior), self._path("state"), batch_id)
-        # A marker row makes every batch's held set exist, also when empty,
-        # so the next batch never falls back to an older one.
-        marker = spark.createDataFrame([(None, None, None, None)], REQUEST_SCHEMA)
-        sinks.write_batch(wait.unionByName(marker), self._path("held"), batch_id)
-        sinks.write_batch(spark.createDataFrame([(max_us,)], "max_us long"), self._path("frontier"), batch_id)
-
-    def finish(self, spark: SparkSession) -> None:
-        """Decide every request still held back (end of input)."""
-        last = sinks.latest_batch_id(spark, self._path("frontier"))
-        self.step(spark, None, (last or 0) + 1, final=True)
-
-    def decisions(self, spark: SparkSession) -> DataFrame:
-        schema = T.StructType([f for f in DECISION_SCHEMA.fields if f.name != "_us"])
-        return sinks.read_batches(spark, self._path("decisions"), schema).drop("batch_id")
+    """Decisions for a table of requests (request_id, entity, kind, ts) with unique ids."""
+    shared_dir(requests.sparkSession)
+    width = seconds * MICROS
+    at = F.unix_micros("ts")
+    r = requests.select("request_id", *KEY, at.alias("at"), _slot(at, width).alias("slot"))
+    linked = _successors(r, width).checkpoint(eager=True)
+    reached = linked.where("starts").select("request_id")
+    jumps = linked.where(F.col("next").isNotNull()).select("request_id", "next")
+    # Each turn doubles the length of the jumps; bursts that are through drop out.
+    while not jumps.isEmpty():
+        reached = reached.unionAll(reached.join(jumps, "request_id").select("next")).checkpoint(eager=True)
+        further = jumps.select(F.col("request_id").alias("next"), F.col("next").alias("further"))
+        jumps = jumps.join(further, "next").select("request_id", F.col("further").alias("next")).checkpoint(eager=True)
+
+    allowed = r.join(reached, "request_id").select(*KEY, "slot", F.struct("at", "request_id").alias("allowed"))
+    before = allowed.select(*KEY, (F.col("slot") + width).alias("slot"), F.col("allowed.at").alias("before"))
+    decided = r.join(allowed, [*KEY, "slot"], "left").join(before, [*KEY, "slot"], "left")
+    here = F.struct("at", "request_id")
+    last = F.when(F.col("allowed") <= here, F.col("allowed.at")).otherwise(F.col("before"))
+    is_allowed = F.coalesce(F.col("allowed") == here, F.lit(False))
+    wait = F.when(is_allowed, 0).otherwise(F.floor((width - (F.col("at") - last)) / MICROS))
+    return decided.select("request_id", *KEY, is_allowed.alias("allowed"), wait.cast("int").alias("remaining"))
+
+
+class SlotDecisions(StatefulProcessor):
+    """Decides the requests of a key slot by slot, and those of later slots again where an earlier one changes."""
+
+    def __init__(self, seconds: int):
+        self.width = seconds * MICROS
+
+    def init(self, handle) -> None:
+        self.slots = handle.getMapState("slots", "slot long", "at array<long>, ids array<long>, allowed long")
+
+    def handleInputRows(self, key, rows, timerValues):
+        arrived: dict[int, set] = {}
+        for batch in rows:
+            for request_id, at in zip(batch["request_id"].tolist(), batch["at"].tolist(), strict=True):
+                arrived.setdefault(at - at % self.width, set()).add((at, request_id))
+        seen, found = {}, []
+        for slot in sorted(arrived):
+            # A slot may have been reached from the one before it already.
+            while slot in arrived or (found and found[-1][:2] == (slot - self.width, True)):
+                known, allowed_then = self._read(seen, slot)
+                requests = sorted({*known, *arrived.pop(slot, ())})
+                if not requests:
+                    break
+                last = self._read(seen, slot - self.width)[1]
+                allowed = next((at for at, _ in requests if last is None or at - last >= self.width), None)
+                self.slots.updateValue((slot,), ([at for at, _ in requests], [i for _, i in requests], allowed))
+                seen[slot] = requests, allowed
+                found.append((slot, allowed != allowed_then, requests, last, allowed))
+                slot += self.width
+        decided = [row for _, _, requests, last, allowed in found for row in self._decisions(requests, last, allowed)]
+        columns = list(zip(*decided, strict=True)) or [(), (), ()]
+        yield pd.DataFrame(
+            {
+                "request_id": pd.Series(columns[0], dtype="int64"),
+                "entity": key[0],
+                "kind": key[1],
+                "allowed": pd.Series(columns[1], dtype="bool"),
+                "remaining": pd.Series(columns[2], dtype="int32"),
+            }
+        )
+
+    def _read(self, seen: dict, slot: int) -> tuple[list[tuple[int, int]], int | None]:
+        """Requests of a slot and the allowed moment, from the store if this call hasn't met them."""
+        if slot not in seen:
+            at, ids, allowed = self.slots.getValue((slot,)) if self.slots.containsKey((slot,)) else ([], [], None)
+            seen[slot] = list(zip(at, ids, strict=True)), allowed
+        return seen[slot]
+
+    def _decisions(self, requests: list[tuple[int, int]], last: int | None, allowed: int | None):
+        open_yet = allowed is not None
+        for at, request_id in requests:
+            if open_yet and at == allowed:
+                open_yet, last = False, at
+                yield request_id, True, 0
+            else:
+                yield request_id, False, (self.width - (at - last)) // MICROS
+
+    def close(self) -> None:
+        pass
 
 
 def run_cooldown_stream(
@@ -195,27 +166,45 @@ def run_cooldown_stream(
     root: str,
     work_dir: str,
     seconds: int = 30,
-    lateness_seconds: int = 300,
     max_files_per_trigger: int | None = None,
     source: DataFrame | None = None,
-) -> CooldownStream:
+) -> DataFrame:
     """Throttle the ``api_requests`` table of ``root`` read as a stream until
-    all available input is processed; returns the handler holding state."""
-    handler = CooldownStream(os.path.join(work_dir, "state"), seconds, lateness_seconds)
-    stream = source if source is not None else read_stream(spark, root, "api_requests", max_files_per_trigger)
-    query = (
-        stream.writeStream.foreachBatch(handler)
-        .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return handler
+    all available input is processed; returns the decisions so far.
 
-
-def state_exists(spark: SparkSession, work_dir: str) -> bool:
-    """Whether a throttling stream has state under ``work_dir``."""
-    return storage.exists(spark, os.path.join(work_dir, "state", "frontier"))
+    A later run with the same ``work_dir`` goes on where this one ended. Requests may
+    come in any order and as late as they will: all slots stay in the state store, on
+    the executors' disks and in the checkpoint.
+    """
+    stream = source if source is not None else read_stream(spark, root, "api_requests", max_files_per_trigger)
+    requests = stream.select("request_id", *KEY, F.unix_micros("ts").alias("at"))
+    # The state store that holds keyed maps; the session's own choice is put back after the start.
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    earlier = spark.conf.get(setting)
+    spark.conf.set(setting, STATE_PROVIDER)
+    path = os.path.join(work_dir, "decisions")
+    try:
+        decided = requests.groupBy(*KEY).transformWithStateInPandas(
+            SlotDecisions(seconds), DECISION_SCHEMA, "Update", "None"
+        )
+        query = (
+            decided.writeStream.foreachBatch(lambda rows, batch_id: sinks.write_batch(rows, path, batch_id))
+            .outputMode("update")
+            .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+    finally:
+        spark.conf.set(setting, earlier)
+    return stream_decisions(spark, work_dir)
+
+
+def stream_decisions(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The latest decision on each request."""
+    rows = sinks.read_batches(spark, os.path.join(work_dir, "decisions"), DECISION_SCHEMA)
+    latest = F.max_by(F.struct(*DECISION_SCHEMA.fieldNames()), "batch_id").alias("latest")
+    return rows.groupBy("request_id").agg(latest).select("latest.*")
 
 
 # The fold stated in SQL: per key, rows in (ts, request_id) order, each

@@ -6,8 +6,8 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import random
 
-import pandas as pd
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -70,28 +70,48 @@ def test_live_kpis_match_batch(spark, small_root, work_dir):
     assert bag(got) == bag(balances.dashboard_kpis(L.customers, L.bills, as_of).collect())
 
 
-def test_cooldown_stream_equals_batch_and_brute_force(spark, small_root, work_dir):
-    L = load_ledger(spark, small_root)
-    src = os.path.join(work_dir, "req")
-    # Arrival order is request id; some rows carry earlier timestamps.
-    split_by(spark, L.api_requests, "request_id", src, parts=4)
-    handler = cooldown.run_cooldown_stream(spark, small_root, os.path.join(work_dir, "c"), 30, source=stream_folder(spark, src, API_REQUESTS, 1))
-    handler.finish(spark)
-    stream = bag(handler.decisions(spark).select("request_id", "allowed", "remaining").collect())
-    batch = bag(cooldown.model_call_cooldown(L.api_requests, 30).select("request_id", "allowed", "remaining").collect())
-    pdf = L.api_requests.toPandas().sort_values(["ts", "request_id"])
-    expected = []
-    for _, g in pdf.groupby(["entity", "kind"], sort=False):
-        last = None
-        for rid, ts in zip(g["request_id"], g["ts"]):
-            gap = None if last is None else (ts - last) / pd.Timedelta(seconds=1)
-            if last is None or gap >= 30:
-                expected.append((rid, True, 0))
-                last = ts
-            else:
-                expected.append((rid, False, math.floor(30 - gap)))
-    assert batch == bag(expected)
-    assert stream == batch
+def plain_cooldown(requests: list[tuple], seconds: int = 30) -> list[tuple]:
+    """Decisions from walking through the requests of each key in order."""
+    last, decided = {}, []
+    for request_id, entity, kind, ts in sorted(requests, key=lambda r: (r[3], r[0])):
+        gap = None if (entity, kind) not in last else (ts - last[entity, kind]).total_seconds()
+        allowed = gap is None or gap >= seconds
+        if allowed:
+            last[entity, kind] = ts
+        decided.append((request_id, allowed, 0 if allowed else math.floor(seconds - gap)))
+    return decided
+
+
+def busy_requests(n: int) -> list[tuple]:
+    """Made-up requests of a key that never pauses for 30 seconds, and of some quiet ones."""
+    rng, start = random.Random(5), dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
+    moments, rows = 0.0, []
+    for i in range(n):
+        moments += rng.choice([0, 0.25, 3, 11, 29.999999])
+        rows.append((i, "busy", "bulk", start + dt.timedelta(seconds=moments)))
+    rows += [(n + i, f"c{i % 7}", "search", start + dt.timedelta(seconds=rng.randrange(4000) / 2)) for i in range(n // 4)]
+    rows += [(2 * n + i, "even", "search", start + dt.timedelta(seconds=10 * i)) for i in range(40)]
+    return rows
+
+
+def test_cooldown_of_a_key_without_pauses(spark):
+    rows = busy_requests(2500)
+    requests = spark.createDataFrame(rows, API_REQUESTS).repartition(3)
+    found = cooldown.model_call_cooldown(requests, 30).select("request_id", "allowed", "remaining")
+    assert bag(found.collect()) == bag(plain_cooldown(rows))
+    assert cooldown.model_call_cooldown(requests.limit(0)).count() == 0
+
+
+def test_cooldown_stream_decides_late_requests_and_goes_on_after_a_stop(spark, work_dir):
+    rows = busy_requests(300)
+    # Every fifth request comes in the last file, up to half an hour late.
+    late = [r for r in rows if r[0] % 5 == 0]
+    early = sorted((r for r in rows if r[0] % 5), key=lambda r: r[3])
+    src, wd = os.path.join(work_dir, "req"), os.path.join(work_dir, "c")
+    for part in (early[:150], early[150:], late):
+        spark.createDataFrame(part, API_REQUESTS).coalesce(1).write.mode("append").parquet(src)
+        found = cooldown.run_cooldown_stream(spark, "", wd, 30, source=stream_folder(spark, src, API_REQUESTS, 1))
+    assert bag(found.select("request_id", "allowed", "remaining").collect()) == bag(plain_cooldown(rows))
 
 
 def test_sweep_second_tick_same_day_is_quiet(spark, small_root, work_dir):
@@ -178,18 +198,3 @@ def test_live_kpis_resume_after_stop(spark, small_root, work_dir):
     final = kpis.current_kpis(spark, out).collect()
     expected = balances.dashboard_kpis(L.customers, L.bills, as_of).collect()
     assert bag(final) == bag(expected) and partial["total_unpaid"] < final[0]["total_unpaid"]
-
-
-def test_cooldown_stream_resume_after_stop(spark, small_root, work_dir):
-    L = load_ledger(spark, small_root)
-    staged, files, src = _stage(spark, L.api_requests, "request_id", work_dir, "req")
-    wd = os.path.join(work_dir, "c")
-    _release(staged, files[:2], src)
-    cooldown.run_cooldown_stream(spark, small_root, wd, 30, source=stream_folder(spark, src, API_REQUESTS, 1))
-    _release(staged, files[2:], src)
-    handler = cooldown.run_cooldown_stream(spark, small_root, wd, 30, source=stream_folder(spark, src, API_REQUESTS, 1))
-    handler.finish(spark)
-    got = handler.decisions(spark).select("request_id", "allowed", "remaining")
-    assert got.count() == got.select("request_id").distinct().count() == L.api_requests.count()
-    expected = cooldown.model_call_cooldown(L.api_requests, 30).select("request_id", "allowed", "remaining")
-    assert bag(got.collect()) == bag(expected.collect())
