@@ -124,11 +124,24 @@ def _email_conflicts(checked: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def reviewed_edits(spec: EditTarget, table: DataFrame, edits: DataFrame) -> DataFrame:
+    """The batch's ``set`` edits for a table with the ``reason`` of those that are refused."""
+    checked = checked_edits(spec, table, edits)
+    return _email_conflicts(checked, table) if spec is CUSTOMER_EDITS else checked
+
+
+def parsed_text(spec: EditTarget, field: Column, value: Column) -> Column:
+    """A valid new value as it is stored, written as text."""
+    text = value
+    for name, kind in spec.fields.items():
+        if kind != TEXT:
+            text = F.when(field == name, _parse(kind, value).cast("string")).otherwise(text)
+    return text
+
+
 def apply_edits(spec: EditTarget, table: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(next table, rejects) for one edit batch."""
-    checked = checked_edits(spec, table, edits)
-    if spec is CUSTOMER_EDITS:
-        checked = _email_conflicts(checked, table)
+    checked = reviewed_edits(spec, table, edits)
     rejects = checked.where(F.col("reason").isNotNull()).select(
         "seq", F.lit(spec.target).alias("target"), F.col("_id").alias("record_id"), "field", "new_value", "reason"
     )
@@ -185,6 +198,27 @@ def toggle_customer_status(customers: DataFrame, edits: DataFrame) -> DataFrame:
     return joined.select("customer_id", status.alias("status"), n.alias("toggle_count"))
 
 
+def after_toggles(status: Column, toggles: Column) -> Column:
+    """A status after a number of toggles: the first one makes ``Inactive`` of all but itself, then they alternate."""
+    first = F.when(status.eqNullSafe(F.lit("Inactive")), "Active").otherwise("Inactive")
+    other = F.when(status.eqNullSafe(F.lit("Inactive")), "Inactive").otherwise("Active")
+    return F.when(toggles == 0, status).when(toggles % 2 == 1, first).otherwise(other)
+
+
+def status_in_turn(customers: DataFrame, edits: DataFrame) -> DataFrame:
+    """Each customer's ``status`` after its status edits and toggles, taken together in ``seq`` order."""
+    checked = checked_edits(CUSTOMER_EDITS, customers, edits).where((F.col("field") == "status") & F.col("reason").isNull())
+    last = checked.groupBy(F.col("_id").alias("customer_id")).agg(
+        F.max("seq").alias("set_seq"), F.max_by("new_value", "seq").alias("set_status")
+    )
+    toggles = edits.where((F.col("target") == "customers") & (F.col("action") == "toggle")).select("customer_id", "seq")
+    toggles = toggles.join(last, "customer_id", "left").where(F.col("set_seq").isNull() | (F.col("seq") > F.col("set_seq")))
+    counts = toggles.groupBy("customer_id").agg(F.count("*").alias("toggles"))
+    found = customers.select("customer_id", "status").join(last, "customer_id", "left").join(counts, "customer_id", "left")
+    start = F.coalesce("set_status", "status")
+    return found.select("customer_id", after_toggles(start, F.coalesce("toggles", F.lit(0))).alias("status"))
+
+
 TOGGLE_CUSTOMER_STATUS_SQL = """
 WITH t AS (SELECT customer_id, COUNT(*) AS n FROM ledger_edits
            WHERE target = 'customers' AND action = 'toggle' AND customer_id IS NOT NULL GROUP BY 1)

@@ -24,6 +24,7 @@ from baaki.operators import (
     intake,
     lookup,
     messages,
+    parties,
     profiles,
     replies,
     reports,
@@ -34,8 +35,8 @@ from baaki.operators import sql as ledger_sql_ops
 from baaki.functions.dates import utc_date
 from baaki.session import new_work_dir
 from baaki.sources.ledger import Ledger, load_ledger
-from baaki.operators import risk_model
-from baaki.plans import daily_close, jobs
+from baaki.operators import risk_model, trail
+from baaki.plans import daily_close, jobs, month_end
 from baaki.sources import sinks
 from baaki.streaming import cooldown, feed, kpis, sweep
 
@@ -619,3 +620,26 @@ def collections_forecast(spark: SparkSession, root: str, as_of: dt.date | None =
     """Money owed on open bills by the week in which it is likely to come in."""
     L = load_ledger(spark, root)
     return accounts.collections_forecast(L.bills, days_to_pay(spark, root), _as_of(L, as_of))
+
+
+def month_end_close(spark: SparkSession, root: str, month: str | None = None, as_of: dt.date | None = None) -> DataFrame:
+    """Every bill after closing the month: edits, billing, settlement and reminders.
+
+    The books of ``root`` stay as they are; the run writes to a fresh warehouse.
+    """
+    day = _as_of(load_ledger(spark, root), as_of)
+    warehouse = new_work_dir(spark, "month-end")
+    closed = month_end.month_end_close(spark, warehouse, month or previous_month(day), day, base=root)
+    return closed.drop("subtotal", "tax_amount", "sent_date")
+
+
+def edit_audit_trail(spark: SparkSession, root: str) -> DataFrame:
+    """Every edit and toggle with the value before and after it, or why it was refused."""
+    L = load_ledger(spark, root)
+    return trail.edit_audit_trail(L.ledger_edits, L.customers, L.transactions, L.bills)
+
+
+def linked_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts that share contact details, and the joint debt of their party."""
+    L = load_ledger(spark, root)
+    return parties.linked_accounts(L.customers, L.bills)

@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from baaki.functions.dates import utc_date
-from baaki.sources import schemas
-from baaki.sources.sinks import latest_version
+from baaki.sources import commits, schemas, storage
 
 
 def conform(df: DataFrame, schema, defaults: dict[str, object] | None = None) -> DataFrame:
@@ -44,13 +43,10 @@ def table_path(root: str, stored_name: str, fmt: str = "parquet") -> str:
 
 
 def current_path(spark: SparkSession, root: str, stored_name: str) -> str:
-    """Where the current rows of a Parquet table are: its newest version, or the table itself.
-
-    A root that can't hold versions, such as a folder of plain files, has none.
-    """
-    versions = version_dir(root, stored_name)
-    latest = latest_version(spark, versions)
-    return table_path(root, stored_name) if latest is None else os.path.join(versions, f"v={latest}")
+    """Where the current rows of a Parquet table are: the version that the newest
+    commit names, or the table itself."""
+    version = commits.newest(spark, root).tables.get(stored_name)
+    return table_path(root, stored_name) if version is None else os.path.join(version_dir(root, stored_name), f"v={version}")
 
 
 def version_dir(root: str, stored_name: str) -> str:
@@ -58,10 +54,26 @@ def version_dir(root: str, stored_name: str) -> str:
     return os.path.join(root, "_versions", stored_name)
 
 
-def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read logical table ``name`` from folder ``root`` in format ``fmt``."""
+def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet", base: str | None = None) -> DataFrame:
+    """Read logical table ``name`` from folder ``root`` in format ``fmt``.
+
+    Rows that finished runs have added to it come with it. A table that ``root``
+    doesn't hold is read from the folder ``base``, if there is one.
+    """
+    stored, schema, _ = schemas.TABLES[name]
+    if fmt == "parquet":
+        added = commits.newest(spark, root).parts.get(f"{stored}_added")
+        if added:
+            held = _read(spark, root, name, fmt, base)
+            return held.unionByName(commits.read_parts(spark, root, f"{stored}_added", schema))
+    return _read(spark, root, name, fmt, base)
+
+
+def _read(spark: SparkSession, root: str, name: str, fmt: str, base: str | None) -> DataFrame:
     stored, schema, defaults = schemas.TABLES[name]
     path = current_path(spark, root, stored) if fmt == "parquet" else table_path(root, stored, fmt)
+    if base is not None and path == table_path(root, stored, fmt) and not storage.exists(spark, path):
+        return _read(spark, base, name, fmt, None)
     try:
         if fmt == "parquet":
             raw = spark.read.parquet(path)
@@ -86,11 +98,12 @@ class Ledger:
     spark: SparkSession
     root: str
     fmt: str = "parquet"
+    base: str | None = None
     _cache: dict = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.root, name, self.fmt)
+            self._cache[name] = read_table(self.spark, self.root, name, self.fmt, self.base)
         return self._cache[name]
 
     @property
@@ -155,6 +168,6 @@ class Ledger:
         return row["d"] or self.close_date
 
 
-def load_ledger(spark: SparkSession, root: str, fmt: str = "parquet") -> Ledger:
-    """The ledger tables of ``root``, read lazily with their declared schemas."""
-    return Ledger(spark, root, fmt)
+def load_ledger(spark: SparkSession, root: str, fmt: str = "parquet", base: str | None = None) -> Ledger:
+    """The ledger tables of ``root``, read lazily with their declared schemas; those it lacks come from ``base``."""
+    return Ledger(spark, root, fmt, base)
