@@ -22,8 +22,8 @@ from baaki.llm import (
     vector_search,
 )
 from baaki.llm import token_counts as counts
-from baaki.llm.text import fold, stored, table, tokenizer_file
-from baaki.session import new_work_dir
+from baaki.llm.text import fold, table, tokenizer_file
+from baaki.session import new_work_dir, stored
 
 TOKEN_LIMIT = 2048
 

@@ -7,8 +7,6 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from baaki.session import new_work_dir
-
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One Parquet table of a folder, through Spark's own reader."""
@@ -28,13 +26,3 @@ def utf8(column: str) -> Column:
 def fold(column: str, folds: int = 5) -> Column:
     """Stable fold number of a row, from the CRC-32 of its id written as text."""
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")) % folds
-
-
-def stored(rows: DataFrame, label: str) -> DataFrame:
-    """The same rows, written to the cluster's shared folder and read from there.
-
-    Later steps start from the files, also after executors are lost.
-    """
-    path = new_work_dir(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

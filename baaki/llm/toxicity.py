@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from baaki.llm.decontamination import FOLD, WordHasher, grams
 from baaki.llm.subwords import SAMPLE_STEPS
-from baaki.llm.text import stored, utf8
+from baaki.llm.text import utf8
+from baaki.session import stored
 
 MAX_TRAINING_ROWS = 20_000
-MAX_TERMS = 5_000
 RUN_WORDS = 5
 PRIOR = 100.0
 LEAST_Z = 3.3
@@ -214,7 +214,8 @@ def train(
     )
     weighed = _term_counts(learnt).where(F.col("toxic") > 0).select("term", odds.alias("odds"), (1 / among_toxic + 1 / among_clean).alias("spread"))
     strong = weighed.where((F.col("odds") >= LEAST_ODDS) & (F.col("odds") >= LEAST_Z * F.sqrt("spread")))
-    best = strong.orderBy(F.desc(F.col("odds") / F.sqrt("spread")), "term").limit(MAX_TERMS).collect()
+    # Terms of the bounded sample that tell toxic texts by more than chance.
+    best = strong.select("term", "odds").orderBy("term").collect()
     # Much weaker terms than the best would add up to chance hits in long texts.
     least = max((r.odds for r in best), default=0.0) / 2
     lexicon = {bytes(r.term): r.odds for r in best if r.odds >= least}
