@@ -8,6 +8,7 @@ the token ids.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,19 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 LEAST_GRADE = 1
 LEAST_CHANCE = 0.5
+# Texts may be long; with few of them at a time, Python workers stay small.
+ROWS_AT_ONCE = 500
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """The stage, with texts handed to Python ``ROWS_AT_ONCE`` at a time; the session keeps this setting."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
 
 
 def aside(docs: DataFrame) -> DataFrame:
@@ -28,6 +42,7 @@ def aside(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), "doc_id", "text")
 
 
+@in_small_batches
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that more likely than not are of poor quality."""
     model = quality.train(docs, ratings=document_grades(spark, sf_dir))
@@ -35,17 +50,20 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return graded.where(F.coalesce(F.col("quality.acceptable") >= LEAST_CHANCE, F.lit(True))).select("row.*")
 
 
+@in_small_batches
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
     return simhash.drop_near_copies(docs)
 
 
+@in_small_batches
 def keep_unseen(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that share a passage with a benchmark."""
     found = decontamination.benchmark_hits(aside(docs), table(spark, sf_dir, "benchmark"))
     return found.where(F.size("hits.spans") == 0).select("row.*")
 
 
+@in_small_batches
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets by a mark of their kind, and correct the length of those texts."""
     found = secret_scan.redact_secrets(secret_scan.find_secrets(aside(docs)))
@@ -56,6 +74,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return found.select(*(changed.get(name, F.col("row").getField(name)).alias(name) for name in docs.columns))
 
 
+@in_small_batches
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the token ids and their number."""
     return byte_bpe.encode(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
