@@ -9,16 +9,15 @@ it may not call functions that reach into the Java machine.
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
 LEDGER_VIEWS = ("customers", "transactions", "monthly_bills")
 JVM_FUNCTIONS = ("reflect", "try_reflect", "java_method")
-_RELATION = re.compile(r"UnresolvedRelation \[([^\]]*)\]")
-_WITH = re.compile(r"(?:CTE|UnresolvedWith) \[([^\]]*)\]")
-_TABLE_FUNCTION = re.compile(r"UnresolvedTableValuedFunction|UnresolvedTVFAliases")
-_JVM_CALL = re.compile(rf"\b({'|'.join(JVM_FUNCTIONS)})`?\s*\(", re.IGNORECASE)
+# Names that are only known once an expression is evaluated can't be checked.
+COMPUTED_NAMES = ("ExpressionWithUnresolvedIdentifier", "PlanWithUnresolvedIdentifier")
+TABLE_FUNCTIONS = ("UnresolvedTableValuedFunction", "UnresolvedTVFAliases")
 
 
 class RefusedQuery(ValueError):
@@ -31,15 +30,38 @@ def check_read_only(spark: SparkSession, sql: str) -> None:
         plan = spark._jsparkSession.sessionState().sqlParser().parseQuery(sql)
     except Exception as exc:
         raise RefusedQuery(f"not a single read-only query: {exc}") from None
-    shown = plan.treeString()
-    own = {name.strip().strip("`").lower() for found in _WITH.findall(shown) for name in found.split(",")}
-    for found in _RELATION.findall(shown):
-        # Options follow the name after a comma; a name of several parts is no ledger table.
-        name = found.split(", [")[0].strip().lower()
-        if name not in own and name not in LEDGER_VIEWS:
-            raise RefusedQuery(f"not a ledger table: {found}")
-    if _TABLE_FUNCTION.search(shown) or _JVM_CALL.search(sql) or _JVM_CALL.search(shown):
-        raise RefusedQuery("table functions and calls into the Java machine are not allowed")
+    nodes = [(node.getClass().getSimpleName(), node) for node in _nodes(spark, plan)]
+    own = {with_table._1().lower() for kind, node in nodes if kind == "UnresolvedWith" for with_table in _items(node.cteRelations())}
+    for kind, node in nodes:
+        if kind == "UnresolvedRelation":
+            # A name of several parts is no ledger table.
+            name = ".".join(_items(node.multipartIdentifier())).lower()
+            if name not in own and name not in LEDGER_VIEWS:
+                raise RefusedQuery(f"not a ledger table: {name}")
+        if kind in TABLE_FUNCTIONS or kind in COMPUTED_NAMES:
+            raise RefusedQuery("table functions and computed names are not allowed")
+        if kind == "UnresolvedFunction" and list(_items(node.nameParts()))[-1].lower() in JVM_FUNCTIONS:
+            raise RefusedQuery("calls into the Java machine are not allowed")
+
+
+def _items(sequence) -> Iterator:
+    return (sequence.apply(at) for at in range(sequence.size()))
+
+
+def _nodes(spark: SparkSession, plan) -> Iterator:
+    """Every operator and expression of a parsed query, with those of its subqueries and ``WITH`` tables."""
+    holds_plan = spark._jvm.java.lang.Class.forName("org.apache.spark.sql.catalyst.expressions.PlanExpression")
+    left = [(plan, True)]
+    while left:
+        node, is_plan = left.pop()
+        yield node
+        left += [(child, is_plan) for child in _items(node.children())]
+        if is_plan:
+            left += [(expression, False) for expression in _items(node.expressions())]
+            if node.getClass().getSimpleName() == "UnresolvedWith":
+                left += [(with_table._2(), True) for with_table in _items(node.cteRelations())]
+        elif holds_plan.isInstance(node):
+            left.append((node.plan(), True))
 
 
 def register_ledger_views(customers: DataFrame, transactions: DataFrame, bills: DataFrame) -> None:

@@ -453,6 +453,24 @@ def test_sql_reaches_only_the_ledger(spark, sql):
         check_read_only(spark, sql)
 
 
+@pytest.mark.parametrize(
+    "call",
+    [
+        "reflect/**/('java.lang.System', 'currentTimeMillis')",
+        "`Java_Method` ('java.lang.System', 'currentTimeMillis')",
+        "(SELECT max(try_reflect('java.lang.System', 'nanoTime')) FROM customers)",
+        "CASE WHEN name IN (SELECT path FROM parquet.`/tmp/x`) THEN 1 END",
+    ],
+)
+def test_sql_guard_sees_the_end_of_long_queries(spark, call):
+    """Spark shortens long plans when it prints them."""
+    columns = ", ".join(f"name AS c{i}" for i in range(60))
+    check_read_only(spark, f"SELECT {columns} FROM customers WHERE customer_id IN (SELECT customer_id FROM transactions)")
+    for query in (f"SELECT {columns}, {call} FROM customers", f"WITH t AS (SELECT {columns}, {call} FROM customers) SELECT c1 FROM t"):
+        with pytest.raises(RefusedQuery):
+            check_read_only(spark, query)
+
+
 def test_sql_may_use_its_own_tables(spark):
     check_read_only(spark, "WITH t AS (SELECT * FROM Customers), u AS (SELECT * FROM t) SELECT * FROM u, transactions")
 
