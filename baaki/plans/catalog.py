@@ -35,7 +35,7 @@ from baaki.operators import sql as ledger_sql_ops
 from baaki.functions.dates import utc_date
 from baaki.session import new_work_dir
 from baaki.sources.ledger import Ledger, load_ledger
-from baaki.operators import risk_model, trail
+from baaki.operators import risk_model, sweep_totals, trail
 from baaki.plans import daily_close, jobs, month_end
 from baaki.sources import sinks
 from baaki.streaming import cooldown, feed, kpis, sweep
@@ -643,3 +643,10 @@ def linked_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Accounts that share contact details, and the joint debt of their party."""
     L = load_ledger(spark, root)
     return parties.linked_accounts(L.customers, L.bills)
+
+
+def notification_sweep_totals(spark: SparkSession, root: str, ticks: list[dt.date] | None = None) -> DataFrame:
+    """Notices and amounts per date of a sweep, by default that of ``notification_sweep``."""
+    L = load_ledger(spark, root)
+    days = ticks if ticks is not None else [r["as_of"] for r in sweep_ticks(L).collect()]
+    return sweep_totals.notification_sweep_totals(days, L.customers, L.bills, L.email_log)
