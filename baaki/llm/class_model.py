@@ -3,11 +3,11 @@
 A word's probability is that of its class after the class before it, times its
 share of the class. Classes come from exchange clustering. The most frequent words
 are clustered first, each moving to the class that raises the likelihood of the
-class bigrams most. From these classes, sweeps over all words follow: every word
+class bigrams most. From these classes, sweeps over all other words follow: each
 joins the class whose neighbours are most like its own. The number of classes grows
 with the vocabulary. Counts of words and of neighbouring words cover the whole
-corpus and stay distributed: what concerns frequent words is sent to the tasks, and
-rare words are joined to the rest.
+corpus and stay distributed: texts are encoded once, what concerns frequent words is
+sent to the tasks that read them, and only rare words are joined.
 """
 
 from __future__ import annotations
@@ -39,6 +39,7 @@ END_ID = 0
 FLUSH_WORDS = 300_000
 FLUSH_PAIRS = 2_000_000
 WORDS_AT_ONCE = 256
+TEXTS_AT_ONCE = 500
 
 # Sums pack a count above the number of a neighbour's class, ids leave room for it.
 SLOT_BITS = 12
@@ -130,54 +131,129 @@ def _counted(counts: Counter, hasher: WordHasher) -> pa.RecordBatch:
     return pa.record_batch({"word": pa.array(words, pa.binary()), "id": ids, "n": pa.array(counts.values(), pa.int64())})
 
 
-def count_pairs(texts: DataFrame, frequent: DataFrame) -> DataFrame:
-    """How often each word follows each other one, and which of both are frequent; a text begins after an end."""
+def encode(texts: DataFrame, ids: np.ndarray) -> DataFrame:
+    """Each text as places of frequent words in ``ids``, with the ids of its other words.
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, end = WordHasher(), np.array([END_ID])
+    The last of ``ids`` is that of the end. Later passes read this short form.
+    """
+    order = np.argsort(ids)
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, ranked = WordHasher(), ids[order]
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                parts = [end]
-                for text in batch.column(0).slice(start, 500):
-                    parts += [word_ids(hasher, text.as_py().lower()), end]
-                ids = np.concatenate(parts)
-                yield pa.record_batch({"id": ids[:-1], "next": ids[1:]})
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                rows = []
+                for text in batch.column(0).slice(start, TEXTS_AT_ONCE):
+                    found = np.append(word_ids(hasher, text.as_py().lower()), END_ID)
+                    at = np.minimum(np.searchsorted(ranked, found), len(ids) - 1)
+                    places = np.where(ranked[at] == found, order[at], len(ids)).astype(np.int32)
+                    rows.append((places.tobytes(), found[places == len(ids)].tobytes()))
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary()) for c in zip(*rows, strict=True)], ["places", "others"])
+
+    return texts.select("content").mapInArrow(encoded, "places binary, others binary")
+
+
+def _read(batches: Iterator[pa.RecordBatch], ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places and ids of the words of some encoded texts at a time; an end comes first."""
+    known = np.append(ids, 0)
+    for batch in batches:
+        for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            places, others = (b"".join(column.to_pylist()) for column in batch.slice(start, TEXTS_AT_ONCE).columns)
+            places = np.append(len(ids) - 1, np.frombuffer(places, np.int32))
+            words = known[places]
+            words[places == len(ids)] = np.frombuffer(others, np.int64)
+            yield places, words
+
+
+def count_steps(encoded: DataFrame, ids: np.ndarray, classes: np.ndarray, size: int) -> np.ndarray:
+    """How often each class follows each other one, where both words are frequent and have a class."""
+    classes = np.append(classes, -1)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(size * size, np.int64)
+        for places, _ in _read(batches, ids):
+            found = classes[places]
+            both = (found[:-1] >= 0) & (found[1:] >= 0)
+            table += np.bincount(found[:-1][both] * size + found[1:][both], minlength=len(table))
+        cells = np.flatnonzero(table)
+        yield pa.record_batch({"cell": cells, "n": table[cells]})
+
+    return _table(encoded.mapInArrow(count, "cell long, n long"), size)
+
+
+def _table(cells: DataFrame, size: int) -> np.ndarray:
+    found = cells.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(size * size)
+    table[found.column("cell").to_numpy()] = found.column("n").to_numpy()
+    return table.reshape(size, size)
+
+
+def rare_pairs(encoded: DataFrame, ids: np.ndarray) -> DataFrame:
+    """Neighbouring words of which one or both are rare, each time they occur, with their places."""
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for places, words in _read(batches, ids):
+            rare = places == len(ids)
+            kept = rare[:-1] | rare[1:]
+            columns = {"id": words[:-1], "next": words[1:], "id_at": places[:-1], "next_at": places[1:]}
+            yield pa.record_batch({name: column[kept] for name, column in columns.items()})
+
+    return encoded.mapInArrow(pairs, "id long, next long, id_at long, next_at long")
+
 
-    found = texts.select("content").mapInArrow(pairs, "id long, next long").groupBy("id", "next").agg(F.count("*").alias("n"))
-    for column in ("id", "next"):
-        known = frequent.select(F.col("id").alias(column), F.lit(True).alias(f"{column}_frequent"))
-        found = found.join(F.broadcast(known), column, "left")
-    return found
+def with_classes(pairs: DataFrame, members: DataFrame, often: DataFrame, rare: int) -> DataFrame:
+    """The pairs with both classes: those of frequent words are sent to the tasks, others joined."""
+    for side in ("id", "next"):
+        names = [F.col("id").alias(side), F.col("class").alias(f"{side}_class")]
+        frequent = pairs.where(F.col(f"{side}_at") != rare).join(F.broadcast(often.select(*names)), side)
+        pairs = frequent.unionByName(pairs.where(F.col(f"{side}_at") == rare).join(members.select(*names), side))
+    return pairs
 
 
-def neighbour_sums(pairs: DataFrame, members: DataFrame, frequent: DataFrame, classes: int) -> DataFrame:
-    """For each word, how often words of each class follow it and come before it.
+def neighbour_sums(encoded: DataFrame, ids: np.ndarray, classes: np.ndarray, seeds: int, size: int) -> DataFrame:
+    """For each word but the seeds, how often words of each class follow it and come before it.
 
-    Neighbours without a class yet count zero. The classes of frequent neighbours are
-    sent to the tasks, those of rare ones are joined.
+    A word has a row for each part of the corpus that holds it. Neighbours that are
+    rare or have no class yet count zero.
     """
-    known = members.select(F.col("id").alias("near"), "class")
-    often = F.broadcast(known.join(F.broadcast(frequent.select(F.col("id").alias("near"))), "near", "left_semi"))
+    classes = np.append(classes, -1)
+
+    def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+        for places, words in _read(batches, ids):
+            found = classes[places]
+            slots, known = np.maximum(found, 0), (found >= 0).astype(np.int64)
+            moves = (places >= seeds) & (places != len(ids) - 1)
+            before, after = moves[1:], moves[:-1]
+            yield [words[:-1][after], slots[1:][after], known[1:][after]]
+            yield [words[1:][before], slots[:-1][before] + size, known[:-1][before]]
+
+    return encoded.mapInArrow(lambda batches: _gather(sides(batches)), "id long, sums binary")
+
+
+def rare_sums(pairs: DataFrame, seeds: int, end: int, size: int) -> DataFrame:
+    """The same rows for neighbours that are rare, from pairs with their classes."""
     parts = []
-    for word, near, first in (("id", "next", 0), ("next", "id", classes)):
-        side = pairs.select(F.col(word).alias("word"), F.col(near).alias("near"), "n", F.col(f"{near}_frequent").alias("often"))
-        for rows, theirs in ((side.where("often"), often), (side.where("often is null"), known)):
-            n = F.when(F.col("class").isNull(), 0).otherwise(F.col("n"))
-            parts.append(rows.join(theirs, "near", "left").select("word", (F.coalesce("class", F.lit(0)) + first).alias("slot"), n.alias("n")))
-    found = parts[0].unionAll(parts[1]).unionAll(parts[2]).unionAll(parts[3])
+    for word, near, first in (("id", "next", 0), ("next", "id", size)):
+        moves = (F.col(f"{word}_at") >= seeds) & (F.col(f"{word}_at") != end) & (F.col(f"{near}_at") == end + 1)
+        slot = (F.col(f"{near}_class") + first).cast("long")
+        parts.append(pairs.where(moves).select(F.col(word).alias("id"), slot.alias("slot"), F.lit(1).cast("long").alias("n")))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            held.append([column.to_numpy() for column in batch.columns])
-            size += batch.num_rows
-            if size > FLUSH_PAIRS:
-                yield _gathered(held)
-                held, size = [], 0
-        if size:
-            yield _gathered(held)
+        return _gather([column.to_numpy() for column in batch.columns] for batch in batches)
+
+    return parts[0].unionAll(parts[1]).mapInArrow(gather, "id long, sums binary")
 
-    return found.mapInArrow(gather, "id long, sums binary").groupBy("id").agg(F.collect_list("sums").alias("sums"))
+
+def _gather(sides: Iterator[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for side in sides:
+        held.append(side)
+        size += len(side[0])
+        if size > FLUSH_PAIRS:
+            yield _gathered(held)
+            held, size = [], 0
+    if size:
+        yield _gathered(held)
 
 
 def _gathered(held: list[list[np.ndarray]]) -> pa.RecordBatch:
@@ -195,83 +271,80 @@ def _gathered(held: list[list[np.ndarray]]) -> pa.RecordBatch:
     return pa.record_batch({"id": words[firsts], "sums": packed})
 
 
-def neighbour_logs(profiles: np.ndarray) -> np.ndarray:
+def neighbour_logs(steps: np.ndarray) -> np.ndarray:
     """Log probability of each neighbouring class, after and before, for the words of each class."""
     halves = []
-    for half in np.split(profiles, 2, axis=1):
+    for half in (steps, steps.T):
         usual = (half.sum(axis=0) + 0.5) / (half.sum() + 0.5 * half.shape[1])
         halves.append(np.log((half + TRANSITION_PRIOR * usual) / (half.sum(axis=1, keepdims=True) + TRANSITION_PRIOR)))
     return np.concatenate(halves, axis=1)
 
 
-def sweep(sums: DataFrame, profiles: np.ndarray) -> DataFrame:
-    """The class of each word, and what the classes' neighbours then are.
+def choose_classes(sums: DataFrame, steps: np.ndarray) -> DataFrame:
+    """For each word, the class under which its neighbours are most likely.
 
-    A word with a ``class`` keeps it; others join the one under which their
-    neighbours are most likely. Rows without an id hold the neighbours: the
-    ``cell`` of the table of classes and the count ``n``.
+    A word's rows follow each other in one partition and are added up as they come.
+    The last class is the end's alone.
     """
-    classes = len(profiles)
-    logs = np.ascontiguousarray(neighbour_logs(profiles)[:-1].T, np.float32)
+    width = 2 * len(steps)
+    logs = np.ascontiguousarray(neighbour_logs(steps)[:-1].T, np.float32)
+
+    def picked(ids: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        best = (counts.astype(np.float32) @ logs).argmax(axis=1)
+        return pa.record_batch({"id": ids, "class": best.astype(np.int32)})
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros((classes, 2 * classes))
-        for whole in batches:
-            for start in range(0, whole.num_rows, WORDS_AT_ONCE):
-                batch = whole.slice(start, WORDS_AT_ONCE)
-                ids, lists = batch.column(0).to_numpy(), batch.column(1)
-                packed = [b"".join(parts) for parts in lists.to_pylist()]
+        # The last word may go on in the next rows.
+        last, counts = np.empty(0, np.int64), np.zeros((0, width))
+        for batch in batches:
+            for start in range(0, batch.num_rows, WORDS_AT_ONCE):
+                part = batch.slice(start, WORDS_AT_ONCE)
+                ids, packed = np.append(last, part.column(0).to_numpy()), part.column(1).to_pylist()
+                firsts = np.diff(ids, prepend=-1) != 0
+                rows = (np.cumsum(firsts) - 1)[len(last) :]
                 values = np.frombuffer(b"".join(packed), np.int64)
-                rows = np.repeat(np.arange(len(ids)), [len(part) // 8 for part in packed])
-                cells = rows * 2 * classes + (values & (1 << SLOT_BITS) - 1)
-                counts = np.bincount(cells, values >> SLOT_BITS, len(ids) * 2 * classes).reshape(len(ids), -1)
-                if batch.num_columns > 2:
-                    best = batch.column(2).to_numpy().astype(np.int64)
-                else:
-                    best = np.where(ids == END_ID, classes - 1, (counts.astype(np.float32) @ logs).argmax(axis=1))
-                np.add.at(table, best, counts)
-                yield _swept(ids=ids, members=best)
-        cells = np.flatnonzero(table)
-        yield _swept(cells=cells, counts=table.ravel()[cells])
-
-    return sums.mapInArrow(choose, "id long, class int, cell long, n long")
+                cells = np.repeat(rows, [len(one) // 8 for one in packed]) * width + (values & (1 << SLOT_BITS) - 1)
+                found = np.bincount(cells, values >> SLOT_BITS, firsts.sum() * width).reshape(-1, width)
+                found[: len(last)] += counts
+                ids = ids[firsts]
+                yield picked(ids[:-1], found[:-1])
+                last, counts = ids[-1:], found[-1:]
+        yield picked(last, counts)
 
-
-def _swept(ids=None, members=None, cells=None, counts=None) -> pa.RecordBatch:
-    size = len(ids if cells is None else cells)
-    columns = zip((ids, members, cells, counts), (pa.int64(), pa.int32(), pa.int64(), pa.int64()), strict=True)
-    arrays = [pa.nulls(size, kind) if column is None else pa.array(column).cast(kind) for column, kind in columns]
-    return pa.RecordBatch.from_arrays(arrays, ["id", "class", "cell", "n"])
-
-
-def _profiles(swept: DataFrame, classes: int) -> np.ndarray:
-    found = swept.where("id is null").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    table = np.zeros(classes * 2 * classes)
-    table[found.column("cell").to_numpy()] = found.column("n").to_numpy()
-    return table.reshape(classes, -1)
+    return sums.repartition("id").sortWithinPartitions("id").mapInArrow(choose, "id long, class int")
 
 
-def cluster(pairs: DataFrame, frequent: DataFrame, seeds: list[int], classes: int) -> tuple[DataFrame, np.ndarray]:
+def cluster(encoded: DataFrame, ids: np.ndarray, size: int) -> tuple[DataFrame, np.ndarray]:
     """The class of every word, and how often each class follows each other one.
 
-    ``seeds`` are the ids of the most frequent words, which are clustered first.
+    The most frequent words are clustered first and keep their classes, so no word
+    whose neighbours are gathered makes up much of the corpus.
     """
-    spark = pairs.sparkSession
-    units = spark.createDataFrame([(word, at) for at, word in enumerate([*seeds, END_ID])], "id long, unit int")
-    after = F.broadcast(units.select(F.col("id").alias("next"), F.col("unit").alias("next_unit")))
-    found = pairs.join(F.broadcast(units), "id").join(after, "next").select("unit", "next_unit", "n").toArrow()
-    table = np.zeros((len(seeds) + 1, len(seeds) + 1))
-    table[found.column("unit").to_numpy(), found.column("next_unit").to_numpy()] = found.column("n").to_numpy()
-    first = exchange_clusters(table, classes)
-    one_hot = np.eye(classes)[first]
+    spark, end = encoded.sparkSession, len(ids) - 1
+    seeds = min(SEED_WORDS, end)
+    units = np.full(len(ids), -1)
+    units[:seeds], units[end] = np.arange(seeds), seeds
+    table = count_steps(encoded, ids, units, seeds + 1)
+    first = exchange_clusters(table, size)
+    one_hot = np.eye(size)[first]
     steps = one_hot.T @ table @ one_hot
-    profiles = np.concatenate([steps, steps.T], axis=1)
-    members = spark.createDataFrame(list(zip([*seeds, END_ID], first.tolist(), strict=True)), "id long, class int")
+    classes = np.full(len(ids), -1)
+    classes[:seeds], classes[end] = first[:-1], first[-1]
+    fixed = spark.createDataFrame(list(zip([*ids[:seeds].tolist(), END_ID], first.tolist(), strict=True)), "id long, class int")
+    frequent = spark.createDataFrame(pa.table({"id": ids, "at": np.arange(len(ids))}))
+    pairs, classed = stored(rare_pairs(encoded, ids), "rare-pairs"), None
     for _ in range(WORD_SWEEPS):
-        swept = stored(sweep(neighbour_sums(pairs, members, frequent, classes), profiles), "word-classes")
-        members, profiles = swept.where("id is not null").select("id", "class"), _profiles(swept, classes)
-    final = sweep(neighbour_sums(pairs, members, frequent, classes).join(members, "id"), profiles)
-    return members, _profiles(final, classes)[:, :classes]
+        sums = neighbour_sums(encoded, ids, classes, seeds, size)
+        if classed is not None:
+            sums = sums.unionAll(rare_sums(classed, seeds, end, size))
+        members = stored(choose_classes(sums, steps).unionAll(fixed), "word-classes")
+        often = members.join(F.broadcast(frequent), "id")
+        found = often.select("at", "class").toArrow()
+        classes[found.column("at").to_numpy()] = found.column("class").to_numpy()
+        classed = stored(with_classes(pairs, members, often.drop("at"), end + 1), "rare-pair-classes")
+        cells = classed.groupBy((F.col("id_class").cast("long") * size + F.col("next_class")).alias("cell")).agg(F.count("*").alias("n"))
+        steps = count_steps(encoded, ids, classes, size) + _table(cells, size)
+    return members, steps
 
 
 class ClassModel:
@@ -297,10 +370,10 @@ def train(docs: DataFrame, text: str = "text") -> ClassModel:
     counts = stored(count_words(texts), "word-counts")
     ranked = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)
     ranked = stored(ranked.select("word", "id", "n"), "frequent-words")
-    seeds = [r.id for r in ranked.orderBy(F.desc("n"), "word").limit(SEED_WORDS).collect()]
-    frequent = ranked.select("id").unionAll(counts.where(F.col("word") == END).select("id")).distinct()
-    pairs = stored(count_pairs(texts, frequent), "word-pairs")
-    members, table = cluster(pairs, frequent, list(dict.fromkeys(seeds)), class_count(counts.count()))
+    places = ranked.orderBy(F.desc("n"), "word").select("id").toArrow().column("id").to_pylist()
+    ids = np.array([*dict.fromkeys(places), END_ID], np.int64)
+    encoded = stored(encode(texts, ids), "encoded-texts")
+    members, table = cluster(encoded, ids, class_count(counts.count()))
     counts = stored(counts.join(members, "id").select("word", "n", "class"), "classed-words")
     often = counts.join(F.broadcast(ranked.select("word")), "word", "left_semi").toArrow()
     return ClassModel(counts, often, table)
