@@ -139,6 +139,11 @@ def parsed_text(spec: EditTarget, field: Column, value: Column) -> Column:
     return text
 
 
+def parsed_value(spec: EditTarget, field: str, value: Column) -> Column:
+    """A valid new value in the type of its field."""
+    return _parse(spec.fields[field], value).cast(spec.schema[field].dataType)
+
+
 def apply_edits(spec: EditTarget, table: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(next table, rejects) for one edit batch."""
     checked = reviewed_edits(spec, table, edits)
@@ -158,7 +163,7 @@ def apply_edits(spec: EditTarget, table: DataFrame, edits: DataFrame) -> tuple[D
     cols = []
     for f in spec.schema.fields:
         if f.name in spec.fields:
-            new = _parse(spec.fields[f.name], F.col(f"_new_{f.name}")).cast(f.dataType)
+            new = parsed_value(spec, f.name, F.col(f"_new_{f.name}"))
             col = F.when(F.col(f"_new_{f.name}").isNotNull(), new).otherwise(F.col(f.name))
         else:
             col = F.col(f.name)

@@ -35,6 +35,7 @@ from baaki.operators import sql as ledger_sql_ops
 from baaki.functions.dates import utc_date
 from baaki.session import new_work_dir
 from baaki.sources.ledger import Ledger, load_ledger
+from baaki.operators import edit_impact as impact
 from baaki.operators import risk_model, sweep_totals, trail
 from baaki.plans import daily_close, jobs, month_end
 from baaki.sources import sinks
@@ -639,6 +640,12 @@ def edit_audit_trail(spark: SparkSession, root: str) -> DataFrame:
     return trail.edit_audit_trail(L.ledger_edits, L.customers, L.transactions, L.bills)
 
 
+def edit_impact(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """The headline figures after each day's manual changes, and how far unpaid money moved."""
+    L = load_ledger(spark, root)
+    return impact.edit_impact(L.ledger_edits, L.customers, L.bills, _as_of(L, as_of))
+
+
 def linked_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Accounts that share contact details, and the joint debt of their party."""
     L = load_ledger(spark, root)
