@@ -634,6 +634,15 @@ def month_end_close(spark: SparkSession, root: str, month: str | None = None, as
     return closed.drop("subtotal", "tax_amount", "sent_date")
 
 
+def apply_incoming_payments(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Every bill that the payments of the feed change, with what was paid before and after.
+
+    The books of ``root`` stay as they are; payments and bills go to a fresh warehouse.
+    """
+    day = as_of or load_ledger(spark, root).intake_date
+    return jobs.run_incoming_payments(spark, new_work_dir(spark, "cash-application"), day, base=root)
+
+
 def edit_audit_trail(spark: SparkSession, root: str) -> DataFrame:
     """Every edit and toggle with the value before and after it, or why it was refused."""
     L = load_ledger(spark, root)

@@ -3,6 +3,9 @@
 A job that changes several tables writes each as a new version first and then adds
 one small record under ``_commits/``. It names the current version of every table,
 and the folders of rows that runs have added: edits taken, edits rejected, messages.
+A run that touches few rows of a large table writes only these: new ones as a part
+``<table>_added``, new values of stored ones as ``<table>_changed``. The next whole
+version of the table contains them, so its record leaves them out.
 Readers follow the newest finished record, so a run counts as a whole or not at all.
 A run that was broken off leaves versions that no record names.
 """
@@ -63,6 +66,8 @@ def commit(spark: SparkSession, root: str, tables: dict[str, DataFrame], parts:
         "tables": current.tables | {name: versions[name] for name in tables},
         "parts": current.parts | {name: [*current.parts.get(name, []), versions[name]] for name in parts},
     }
+    contained = {f"{name}_{kind}" for name in tables for kind in ("added", "changed")} - set(parts)
+    record["parts"] = {name: numbers for name, numbers in record["parts"].items() if name not in contained}
     # A record that was broken off keeps its number.
     number = max([current.number, *(n for n in _numbers(spark, root) if not _finished(spark, root, n))]) + 1
     storage.write_new_text(spark, _record_path(root, number), json.dumps(record))

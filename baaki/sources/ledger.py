@@ -57,18 +57,31 @@ def version_dir(root: str, stored_name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet", base: str | None = None) -> DataFrame:
     """Read logical table ``name`` from folder ``root`` in format ``fmt``.
 
-    Rows that finished runs have added to it come with it. A table that ``root``
+    Rows that finished runs have added to it or changed in it are read as these left them. A table that ``root``
     doesn't hold is read from the folder ``base``, if there is one.
     """
     stored, schema, _ = schemas.TABLES[name]
     if fmt == "parquet":
-        added = commits.newest(spark, root).parts.get(f"{stored}_added")
-        if added:
-            held = _read(spark, root, name, fmt, base)
-            return held.unionByName(commits.read_parts(spark, root, f"{stored}_added", schema))
+        parts = commits.newest(spark, root).parts
+        rows = _read(spark, root, name, fmt, base)
+        if parts.get(f"{stored}_added"):
+            rows = rows.unionByName(commits.read_parts(spark, root, f"{stored}_added", schema))
+        if parts.get(f"{stored}_changed"):
+            rows = _with_changes(rows, commits.read_parts(spark, root, f"{stored}_changed", schema))
+        return rows
     return _read(spark, root, name, fmt, base)
 
 
+def _with_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rows with their newest values from ``changes``; the first column is the key."""
+    key, *values = rows.columns
+    run = F.regexp_extract("_metadata.file_path", r"/v=(\d+)/", 1).cast("long")
+    newest = changes.groupBy(key).agg(F.max_by(F.struct(*values), run).alias("_new"))
+    return rows.join(newest, key, "left").select(
+        key, *(F.when(F.col("_new").isNull(), F.col(c)).otherwise(F.col(f"_new.{c}")).alias(c) for c in values)
+    )
+
+
 def _read(spark: SparkSession, root: str, name: str, fmt: str, base: str | None) -> DataFrame:
     stored, schema, defaults = schemas.TABLES[name]
     path = current_path(spark, root, stored) if fmt == "parquet" else table_path(root, stored, fmt)
