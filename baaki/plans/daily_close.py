@@ -1,5 +1,5 @@
-"""The daily close: post the day's feed, bill the closed month, run the
-notification sweep and refresh the dashboard, in that order.
+"""The daily close: post the day's feed, bill the closed month, send the
+notices due and refresh the dashboard, in that order.
 
 Each step is one of the rerunnable jobs, so running the close twice for a
 day changes nothing the second time. Returns one row per step with the
@@ -9,16 +9,12 @@ number of rows it produced.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from baaki.config import DEFAULT, Config
-from baaki.plans import jobs
-from baaki.sources import sinks
-from baaki.sources.ledger import load_ledger
-from baaki.streaming.sweep import NotificationSweep
+from baaki.plans import jobs, month_end
 
 
 def previous_month(as_of: dt.date) -> str:
@@ -40,23 +36,12 @@ def daily_close_run(spark: SparkSession, warehouse: str, as_of: dt.date, cfg: Co
     new_bills = jobs.run_monthly_billing(spark, warehouse, month, as_of, cfg)
     counts.append((f"bills_for_{month}", new_bills.count()))
 
-    L = load_ledger(spark, warehouse)
-    sweep = NotificationSweep(L.bills, L.customers, L.email_log, os.path.join(warehouse, "sweep"), cfg)
-    step = int(as_of.strftime("%Y%m%d")) * 1000
-    sweep.tick(spark, as_of, step)
-    notices = sinks.read_batches(spark, sweep.path("notices"), sweep_notice_schema()).where(F.col("batch_id") == step)
-    by_kind = {r["notice_kind"]: r["n"] for r in notices.groupBy("notice_kind").agg(F.count(F.lit(1)).alias("n")).collect()}
-    counts += [("overdue_notices", by_kind.get("overdue", 0)), ("credit_alerts", by_kind.get("credit", 0))]
+    sent = month_end.send_notices(spark, warehouse, as_of, cfg).groupBy("kind").agg(F.count(F.lit(1)).alias("n"))
+    by_kind = {r["kind"]: r["n"] for r in sent.collect()}
+    counts += [("overdue_notices", by_kind.get("overdue_notice", 0)), ("credit_alerts", by_kind.get("credit_alert", 0))]
 
     jobs.refresh_dashboard(spark, warehouse, as_of)
     counts.append(("dashboard_rows", 1))
     return spark.createDataFrame(
         [(as_of, step_name, int(n)) for step_name, n in counts], "as_of date, step string, rows long"
     )
-
-
-def sweep_notice_schema():
-    """The schema of the sweep's notice rows."""
-    from baaki.streaming.sweep import NOTICE_SCHEMA
-
-    return NOTICE_SCHEMA

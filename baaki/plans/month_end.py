@@ -31,6 +31,41 @@ def deliver_messages(spark: SparkSession, warehouse: str) -> None:
     sinks.write_outbox(last, os.path.join(warehouse, "outbox"), counts=False)
 
 
+def due_notices(
+    bills: DataFrame, customers: DataFrame, log: DataFrame, as_of: dt.date, cfg: Config = DEFAULT
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The bills to remind of on a day, and the log rows and messages of all notices due on it."""
+    reminders = dunning.overdue_reminders(bills, customers, as_of, cfg).dropDuplicates(["bill_id"]).checkpoint(eager=True)
+    alerts = dunning.credit_alerts(customers, bills, log, as_of, cfg).dropDuplicates(["customer_id"])
+    alerts = alerts.join(customers.select("customer_id", "name"), "customer_id").checkpoint(eager=True)
+    last_id = log.agg(F.coalesce(F.max("log_id"), F.lit(0)).alias("base"))
+    log_rows = dunning.notification_log_rows(reminders, alerts, as_of, last_id, cfg.currency_symbol)
+    notices = messages.overdue_notice_messages(reminders, as_of, cfg)
+    notices = notices.unionByName(messages.credit_notice_messages(alerts, as_of, cfg))
+    return reminders, log_rows, notices
+
+
+def send_notices(spark: SparkSession, warehouse: str, as_of: dt.date, cfg: Config = DEFAULT) -> DataFrame:
+    """Send the notices due on a day and record them in the ledger; returns all messages of the day.
+
+    Only the reminded bills and the new log rows are written. A second run on the day
+    finds them recorded and sends only what has become due since.
+    """
+    deliver_messages(spark, warehouse)
+    L = load_ledger(spark, warehouse)
+    reminders, log_rows, notices = due_notices(L.bills, L.customers, L.email_log, as_of, cfg)
+    if not notices.isEmpty():
+        reminded = L.bills.join(reminders.select("bill_id"), "bill_id", "left_semi")
+        parts = {
+            "monthly_bills_changed": dunning.mark_reminded(reminded, reminders, as_of).select(*BILLS.fieldNames()),
+            "email_log_added": log_rows,
+            "messages": notices.select(*MESSAGES.fieldNames()),
+        }
+        commits.commit(spark, warehouse, {}, parts)
+        deliver_messages(spark, warehouse)
+    return commits.read_parts(spark, warehouse, "messages", MESSAGES).where(F.col("message_date") == F.lit(as_of))
+
+
 def month_end_close(
     spark: SparkSession, warehouse: str, month: str, as_of: dt.date, cfg: Config = DEFAULT, base: str | None = None
 ) -> DataFrame:
@@ -59,17 +94,11 @@ def month_end_close(
     settled = settlement.settle_payments(bills, transactions)
     bills = settlement.with_settlement(bills, settled).checkpoint(eager=True)
 
-    reminders = dunning.overdue_reminders(bills, customers, as_of, cfg).dropDuplicates(["bill_id"]).checkpoint(eager=True)
-    alerts = dunning.credit_alerts(customers, bills, L.email_log, as_of, cfg).dropDuplicates(["customer_id"])
-    alerts = alerts.join(customers.select("customer_id", "name"), "customer_id").checkpoint(eager=True)
-    last_id = L.email_log.agg(F.coalesce(F.max("log_id"), F.lit(0)).alias("base"))
-    log_rows = dunning.notification_log_rows(reminders, alerts, as_of, last_id, cfg.currency_symbol)
+    reminders, log_rows, notices = due_notices(bills, customers, L.email_log, as_of, cfg)
     invoices = messages.invoice_messages(new_bills, customers, month, cfg).select(
         F.lit("invoice").alias("kind"), F.col("bill_id").alias("entity_id"), F.lit(as_of).alias("message_date"),
         "recipient", "subject", "body",
     )
-    notices = messages.overdue_notice_messages(reminders, as_of, cfg)
-    notices = notices.unionByName(messages.credit_notice_messages(alerts, as_of, cfg))
 
     rejects = customer_rejects.unionByName(transaction_rejects).unionByName(bill_rejects)
     paths = commits.commit(
