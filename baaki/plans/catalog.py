@@ -36,7 +36,7 @@ from baaki.functions.dates import utc_date
 from baaki.session import new_work_dir
 from baaki.sources.ledger import Ledger, load_ledger
 from baaki.operators import edit_impact as impact
-from baaki.operators import risk_model, sweep_totals, trail
+from baaki.operators import migration, risk_model, sweep_totals, trail
 from baaki.plans import daily_close, jobs, month_end
 from baaki.sources import sinks
 from baaki.streaming import cooldown, feed, kpis, sweep
@@ -643,6 +643,12 @@ def apply_incoming_payments(spark: SparkSession, root: str, as_of: dt.date | Non
     return jobs.run_incoming_payments(spark, new_work_dir(spark, "cash-application"), day, base=root)
 
 
+def overdue_migration(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """How many open bills were paid or slid into a later bucket, from each month end to the next."""
+    L = load_ledger(spark, root)
+    return migration.overdue_migration(L.bills, L.transactions, _as_of(L, as_of))
+
+
 def edit_audit_trail(spark: SparkSession, root: str) -> DataFrame:
     """Every edit and toggle with the value before and after it, or why it was refused."""
     L = load_ledger(spark, root)
