@@ -161,6 +161,18 @@ def test_ledger_export_round_trip(spark, work_dir):
     assert [r["Description"] for r in back][1] == 'Bolts, "hex"\nsecond line' and len(back) == 3
 
 
+def test_ledger_export_writes_one_file_per_customer_and_no_others(spark, work_dir):
+    c = table(spark, "customers", [customer(i) for i in range(1, 41)])
+    t = table(spark, "transactions", [txn(i, 1 + i % 40) for i in range(1, 121)])
+    folder = os.path.join(work_dir, "export")
+    for customers in (c, c.where("customer_id > 1")):
+        manifest = sinks.export_customer_ledgers(t, customers, folder, dt.datetime(2025, 6, 1)).collect()
+        # Checksum files beside the ledgers would double the work of a large export.
+        assert {m["path"]: len(os.listdir(m["path"])) for m in manifest} == {m["path"]: 1 for m in manifest}
+        # A repeated export replaces the earlier one.
+        assert len([f for f in os.listdir(folder) if f.startswith("customer_id=")]) == len(manifest) == customers.count()
+
+
 def test_approx_monthly_active_within_bound(spark, medium_root):
     got = {r["month"]: r["active_customers"] for r in catalog.approx_monthly_active_customers(spark, medium_root).collect()}
     exact = dict(duck(medium_root).execute(reports.APPROX_MONTHLY_ACTIVE_CUSTOMERS_SQL).fetchall())
