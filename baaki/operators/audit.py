@@ -3,9 +3,10 @@ reference rule, one row per offending row.
 
 Parquet cannot enforce the ledger's declared constraints, so they are
 checked after the fact. Each table is scanned once for its null checks;
-duplicates are found by a grouped count (partial, map-side) and the
-offending rows by a semi join against the repeated values, so no list of
-offending rows gathers in one task.
+duplicates are found by a grouped count and the offending rows by a semi join
+against the repeated values, so no list of offending rows gathers in one task.
+Values are dealt into partitions of bounded size first. References are looked
+up in a hash table of a part of the customers, so the rows aren't sorted.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from baaki.session import dealt
+
 NOT_NULL = {
     "customers": ("name", "email", "phone", "registration_date"),
     "transactions": ("transaction_type", "amount", "total_amount", "transaction_date"),
@@ -31,6 +34,14 @@ UNIQUE = {"customers": "email", "monthly_bills": "bill_number"}
 WITH_CUSTOMER = ("transactions", "monthly_bills", "email_log")
 
 
+def _repeated(df: DataFrame, column: str, key: str, count: int) -> DataFrame:
+    """``row_key`` of the rows whose value in ``column`` is on more than one row."""
+    values = df.where(F.col(column).isNotNull()).select(F.col(column).alias("value"), F.col(key).alias("row_key"))
+    values = dealt(values, "value", count)
+    repeated = values.groupBy("value").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("value")
+    return values.join(repeated.hint("shuffle_hash"), "value", "left_semi").select("row_key")
+
+
 def _violations(name: str, df: DataFrame, customer_ids: DataFrame) -> DataFrame:
     key = KEYS[name]
     checks = [F.when(F.col(key).isNull(), F.lit("pk_null"))]
@@ -38,23 +49,15 @@ def _violations(name: str, df: DataFrame, customer_ids: DataFrame) -> DataFrame:
     nulls = df.select(
         F.col(key).alias("row_key"), F.explode(F.filter(F.array(*checks), lambda r: r.isNotNull())).alias("rule")
     )
-    repeated_keys = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    dup_keys = df.join(repeated_keys.select(key), key, "left_semi").select(
-        F.col(key).alias("row_key"), F.lit("pk_duplicate").alias("rule")
-    )
-    parts = [nulls, dup_keys]
+    count = df.count()
+    parts = [nulls, _repeated(df, key, key, count).withColumn("rule", F.lit("pk_duplicate"))]
     if name in UNIQUE:
         col = UNIQUE[name]
-        repeated = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-        parts.append(
-            df.join(repeated.select(col), col, "left_semi").select(
-                F.col(key).alias("row_key"), F.lit(f"unique:{col}").alias("rule")
-            )
-        )
+        parts.append(_repeated(df, col, key, count).withColumn("rule", F.lit(f"unique:{col}")))
     if name in WITH_CUSTOMER:
         parts.append(
             df.where(F.col("customer_id").isNotNull())
-            .join(customer_ids, "customer_id", "left_anti")
+            .join(customer_ids.hint("shuffle_hash"), "customer_id", "left_anti")
             .select(F.col(key).alias("row_key"), F.lit("fk:customer_id").alias("rule"))
         )
     out = parts[0]
@@ -74,7 +77,7 @@ def audit_ledger(
         "email_log": email_log,
         "products": products,
     }
-    ids = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    ids = customers.select("customer_id").where(F.col("customer_id").isNotNull())
     out = None
     for name, df in tables.items():
         v = _violations(name, df, ids)

@@ -9,6 +9,7 @@ import datetime as dt
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from baaki import session
 from baaki.operators import billing, lookup, settlement
 from baaki.operators.ordering import global_position, group_scan
 from baaki.plans import catalog
@@ -108,6 +109,16 @@ def test_batch_reports_run_no_python(spark, small_root):
         assert "Python" not in plan and "ArrowEval" not in plan, fn.__name__
 
 
+def test_audit_deals_values_into_partitions_of_bounded_size(spark, odd_root, monkeypatch):
+    expected = bag(catalog.audit_ledger(spark, odd_root).collect())
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    found = catalog.audit_ledger(spark, odd_root)
+    partitions = 1 + load_ledger(spark, odd_root).transactions.count() // 100
+    plan = _plan(found)
+    assert partitions > 2 and f"{partitions}), REPARTITION_BY_NUM" in plan and "SortMergeJoin" not in plan
+    assert bag(found.collect()) == expected
+
+
 def test_latest_k_uses_partial_group_limit(spark, small_root):
     plan = _plan(catalog.history_digest(spark, small_root))
     assert "WindowGroupLimit" in plan
