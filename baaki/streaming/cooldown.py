@@ -11,14 +11,17 @@ start of a burst, a request after a pause. Doubling the pointers finds them in a
 many joins as the longest burst has binary digits. All joins go by slot or request,
 so a key that never pauses spreads over many tasks.
 
-The stream keeps each key's slots in Spark's state store. A request that comes late
-changes its slot, and the slots after it are decided anew until one allows what it
-allowed before; the changed decisions are put out again and replace the earlier ones.
+The stream keeps each key's requests in Spark's state store. Handing a group of rows to
+Python costs far more than deciding it, and so does each access to the store. So many keys
+share a group, and a key's requests are stored in stretches of time that span many slots.
+A request that comes late has those after it decided anew, up to the end of a stretch whose
+last allowed moment stays the same; these decisions replace the earlier ones.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -40,6 +43,9 @@ DECISION_SCHEMA = T.StructType(
     ]
 )
 MICROS = 1_000_000
+SLOTS_PER_STRETCH = 120
+# Fixed for good, as a stream finds its stored requests by the group.
+KEY_GROUPS = 2048
 KEY = ["entity", "kind"]
 STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -101,61 +107,59 @@ def model_call_cooldown(requests: DataFrame, seconds: int = 30) -> DataFrame:
     return decided.select("request_id", *KEY, is_allowed.alias("allowed"), wait.cast("int").alias("remaining"))
 
 
-class SlotDecisions(StatefulProcessor):
-    """Decides the requests of a key slot by slot, and those of later slots again where an earlier one changes."""
+class StretchDecisions(StatefulProcessor):
+    """Decides the requests of each key in order, stretch by stretch, and later ones again where an earlier one changes."""
 
     def __init__(self, seconds: int):
         self.width = seconds * MICROS
+        # No shorter than a slot, so only the stretch just before can hold one back.
+        self.length = SLOTS_PER_STRETCH * self.width
 
     def init(self, handle) -> None:
-        self.slots = handle.getMapState("slots", "slot long", "at array<long>, ids array<long>, allowed long")
+        self.stretches = handle.getMapState(
+            "stretches", "entity string, kind string, start long", "at array<long>, ids array<long>, last long"
+        )
 
     def handleInputRows(self, key, rows, timerValues):
-        arrived: dict[int, set] = {}
+        arrived: dict[tuple, dict[int, set]] = {}
         for batch in rows:
-            for request_id, at in zip(batch["request_id"].tolist(), batch["at"].tolist(), strict=True):
-                arrived.setdefault(at - at % self.width, set()).add((at, request_id))
-        seen, found = {}, []
-        for slot in sorted(arrived):
-            # A slot may have been reached from the one before it already.
-            while slot in arrived or (found and found[-1][:2] == (slot - self.width, True)):
-                known, allowed_then = self._read(seen, slot)
-                requests = sorted({*known, *arrived.pop(slot, ())})
+            for request_id, entity, kind, at in zip(*(batch[c].tolist() for c in ["request_id", *KEY, "at"]), strict=True):
+                arrived.setdefault((entity, kind), {}).setdefault(at - at % self.length, set()).add((at, request_id))
+        self.any_stored = self.stretches.exists()
+        decided = [(*row[:1], *own, *row[1:]) for own, new in arrived.items() for row in self._decide(own, new)]
+        yield pd.DataFrame(decided, columns=DECISION_SCHEMA.fieldNames())
+
+    def _decide(self, key: tuple, arrived: dict[int, set]) -> Iterator[tuple[int, bool, int]]:
+        seen, changed = {}, None
+        for start in sorted(arrived):
+            # A stretch may have been reached from the one before it already.
+            while start in arrived or changed == start:
+                known, last_then = self._read(seen, key, start)
+                new = arrived.pop(start, set())
+                requests = sorted(new.union(known))
                 if not requests:
                     break
-                last = self._read(seen, slot - self.width)[1]
-                allowed = next((at for at, _ in requests if last is None or at - last >= self.width), None)
-                self.slots.updateValue((slot,), ([at for at, _ in requests], [i for _, i in requests], allowed))
-                seen[slot] = requests, allowed
-                found.append((slot, allowed != allowed_then, requests, last, allowed))
-                slot += self.width
-        decided = [row for _, _, requests, last, allowed in found for row in self._decisions(requests, last, allowed)]
-        columns = list(zip(*decided, strict=True)) or [(), (), ()]
-        yield pd.DataFrame(
-            {
-                "request_id": pd.Series(columns[0], dtype="int64"),
-                "entity": key[0],
-                "kind": key[1],
-                "allowed": pd.Series(columns[1], dtype="bool"),
-                "remaining": pd.Series(columns[2], dtype="int32"),
-            }
-        )
-
-    def _read(self, seen: dict, slot: int) -> tuple[list[tuple[int, int]], int | None]:
-        """Requests of a slot and the allowed moment, from the store if this call hasn't met them."""
-        if slot not in seen:
-            at, ids, allowed = self.slots.getValue((slot,)) if self.slots.containsKey((slot,)) else ([], [], None)
-            seen[slot] = list(zip(at, ids, strict=True)), allowed
-        return seen[slot]
-
-    def _decisions(self, requests: list[tuple[int, int]], last: int | None, allowed: int | None):
-        open_yet = allowed is not None
-        for at, request_id in requests:
-            if open_yet and at == allowed:
-                open_yet, last = False, at
-                yield request_id, True, 0
-            else:
-                yield request_id, False, (self.width - (at - last)) // MICROS
+                # What comes before the first new request stays as it is, unless the stretch before has changed.
+                first = requests[0] if changed == start else min(new)
+                last = self._read(seen, key, start - self.length)[1]
+                for at, request_id in requests:
+                    allowed = last is None or at - last >= self.width
+                    if (at, request_id) >= first:
+                        yield request_id, allowed, 0 if allowed else (self.width - (at - last)) // MICROS
+                    if allowed:
+                        last = at
+                self.stretches.updateValue((*key, start), ([at for at, _ in requests], [i for _, i in requests], last))
+                seen[start] = requests, last
+                start += self.length
+                changed = start if last != last_then else None
+
+    def _read(self, seen: dict, key: tuple, start: int) -> tuple[list[tuple[int, int]], int | None]:
+        """Requests of a stretch and the last allowed moment, from the store if this call hasn't met them."""
+        if start not in seen:
+            stored = self.any_stored and self.stretches.containsKey((*key, start))
+            at, ids, last = self.stretches.getValue((*key, start)) if stored else ([], [], None)
+            seen[start] = list(zip(at, ids, strict=True)), last
+        return seen[start]
 
     def close(self) -> None:
         pass
@@ -173,19 +177,20 @@ def run_cooldown_stream(
     all available input is processed; returns the decisions so far.
 
     A later run with the same ``work_dir`` goes on where this one ended. Requests may
-    come in any order and as late as they will: all slots stay in the state store, on
+    come in any order and as late as they will: all of them stay in the state store, on
     the executors' disks and in the checkpoint.
     """
     stream = source if source is not None else read_stream(spark, root, "api_requests", max_files_per_trigger)
-    requests = stream.select("request_id", *KEY, F.unix_micros("ts").alias("at"))
+    group = F.pmod(F.xxhash64(*KEY), F.lit(KEY_GROUPS)).alias("key_group")
+    requests = stream.select("request_id", *KEY, F.unix_micros("ts").alias("at"), group)
     # The state store that holds keyed maps; the session's own choice is put back after the start.
     setting = "spark.sql.streaming.stateStore.providerClass"
     earlier = spark.conf.get(setting)
     spark.conf.set(setting, STATE_PROVIDER)
     path = os.path.join(work_dir, "decisions")
     try:
-        decided = requests.groupBy(*KEY).transformWithStateInPandas(
-            SlotDecisions(seconds), DECISION_SCHEMA, "Update", "None"
+        decided = requests.groupBy("key_group").transformWithStateInPandas(
+            StretchDecisions(seconds), DECISION_SCHEMA, "Update", "None"
         )
         query = (
             decided.writeStream.foreachBatch(lambda rows, batch_id: sinks.write_batch(rows, path, batch_id))

@@ -7,7 +7,9 @@ import datetime as dt
 import math
 import os
 import random
+from types import SimpleNamespace
 
+import pandas as pd
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -198,3 +200,36 @@ def test_live_kpis_resume_after_stop(spark, small_root, work_dir):
     final = kpis.current_kpis(spark, out).collect()
     expected = balances.dashboard_kpis(L.customers, L.bills, as_of).collect()
     assert bag(final) == bag(expected) and partial["total_unpaid"] < final[0]["total_unpaid"]
+
+
+class CountedMap(dict):
+    """Stands in for the state store's map and counts how often it is asked."""
+
+    asked = 0
+
+    def _count(self, found):
+        self.asked += 1
+        return found
+
+    def exists(self):
+        return self._count(bool(self))
+
+    def containsKey(self, key):
+        return self._count(key in self)
+
+    def getValue(self, key):
+        return self._count(self[key])
+
+    def updateValue(self, key, value):
+        self[key] = self._count(value)
+
+
+def test_cooldown_stream_asks_the_store_by_stretches_of_time():
+    stored = CountedMap()
+    decisions = cooldown.StretchDecisions(30)
+    decisions.init(SimpleNamespace(getMapState=lambda *_: stored))
+    rows = [(100 * c + i, f"c{c}", "search", (3600 + 31 * i) * 1_000_000) for c in range(20) for i in range(100)]
+    arrived = pd.DataFrame(rows, columns=["request_id", "entity", "kind", "at"])
+    decided = pd.concat(decisions.handleInputRows((0,), iter([arrived]), None))
+    assert len(decided) == 2000 and decided["allowed"].all()
+    assert stored.asked <= 21
