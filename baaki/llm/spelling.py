@@ -30,9 +30,9 @@ LEAD = 10
 
 BITS_PER_WORD = 16
 FILTER_WORDS = 1 << 26
-FLUSH_WORDS = 300_000
+FLUSH_WORDS = 100_000
 WORDS_PER_TASK = 20_000
-EDITS_AT_ONCE = 1 << 20
+EDITS_AT_ONCE = 1 << 18
 
 # Runs of A-Z, a-z and U+00C0 to U+00FF are words; in Latin-1 each of their letters is one byte.
 LETTERS = bytes([*range(65, 91), *range(97, 123), *range(0xC0, 0x100)])

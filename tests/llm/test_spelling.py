@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+
+from baaki.llm import spelling
 from baaki.llm.spelling import variant_groups
 
 
@@ -44,3 +48,15 @@ def test_equals_comparing_all_pairs(spark):
     roots = {row[0]: row[2] for row in expected}
     assert roots["acomodate"] == roots["acommodatte"] == "accommodate"
     assert variant_groups(docs.limit(0)).count() == 0
+
+
+def test_edits_are_made_in_small_parts():
+    # Made-up words of ten letters.
+    words = [f"{n:010d}".translate(str.maketrans("0123456789", "abcdefghij")) for n in range(3000)]
+    letters = bytes([*range(97, 123), *range(0xC0, 0x100)])
+    neighbours = spelling.Neighbourhood({n: np.zeros(100, np.uint64) for n in (9, 10)}, letters)
+    tracemalloc.start()
+    assert not list(neighbours.edits(words))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 20e6
