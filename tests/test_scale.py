@@ -10,10 +10,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from baaki import session
-from baaki.operators import billing, lookup, settlement
+from baaki.operators import audit, billing, lookup, settlement
 from baaki.operators.ordering import global_position, group_scan
 from baaki.plans import catalog
 from baaki.sources.ledger import load_ledger
+from baaki.sources.schemas import EMAIL_LOG, PRODUCTS
+from tests.builders import bill, customer, table, txn
 from tests.helpers import bag
 
 
@@ -109,14 +111,17 @@ def test_batch_reports_run_no_python(spark, small_root):
         assert "Python" not in plan and "ArrowEval" not in plan, fn.__name__
 
 
-def test_audit_deals_values_into_partitions_of_bounded_size(spark, odd_root, monkeypatch):
-    expected = bag(catalog.audit_ledger(spark, odd_root).collect())
-    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
-    found = catalog.audit_ledger(spark, odd_root)
-    partitions = 1 + load_ledger(spark, odd_root).transactions.count() // 100
+def test_audit_deals_values_into_partitions_of_bounded_size(spark, monkeypatch):
+    customers = table(spark, "customers", [customer(i) for i in range(1, 6)])
+    rows = [txn(i, 1 + i % 5) for i in range(30)] + [txn(7, 1), txn(31, 9)]
+    transactions, bills = table(spark, "transactions", rows), table(spark, "bills", [bill(1, 1), bill(2, 2)])
+    others = [spark.createDataFrame([], schema) for schema in (EMAIL_LOG, PRODUCTS)]
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    found = audit.audit_ledger(customers, transactions, bills, *others)
     plan = _plan(found)
-    assert partitions > 2 and f"{partitions}), REPARTITION_BY_NUM" in plan and "SortMergeJoin" not in plan
-    assert bag(found.collect()) == expected
+    assert "4), REPARTITION_BY_NUM" in plan and "SortMergeJoin" not in plan
+    rules = [(r["rule"], r["row_key"]) for r in found.where("table_name = 'transactions'").collect()]
+    assert sorted(rules) == [("fk:customer_id", 31), ("pk_duplicate", 7), ("pk_duplicate", 7)]
 
 
 def test_latest_k_uses_partial_group_limit(spark, small_root):
