@@ -47,7 +47,7 @@ def count_words(docs: DataFrame, text: str = "text", least_letters: int = LEAST_
         counts: Counter = Counter()
         for batch in batches:
             for value in batch.column(0):
-                words = value.as_py().encode("latin-1", "replace").translate(FOLDED).split()
+                words = (value.as_py() or "").encode("latin-1", "replace").translate(FOLDED).split()
                 counts.update(word for word in words if len(word) >= least_letters)
                 if len(counts) > FLUSH_WORDS:
                     yield counted(counts)
@@ -58,7 +58,8 @@ def count_words(docs: DataFrame, text: str = "text", least_letters: int = LEAST_
         words = pa.array([word.decode("latin-1") for word in counts], pa.string())
         return pa.record_batch({"word": words, "n": pa.array(counts.values(), pa.int64())})
 
-    texts = docs.select(F.col(text).cast("string").alias("text")).where(F.col("text").isNotNull())
+    # Null texts are passed over here: a filter would compute a derived text column once more.
+    texts = docs.select(F.col(text).cast("string").alias("text"))
     return texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 

@@ -8,6 +8,8 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
 
 from baaki.llm import spelling
 from baaki.llm.spelling import variant_groups
@@ -50,6 +52,17 @@ def test_equals_comparing_all_pairs(spark):
     assert variant_groups(docs.limit(0)).count() == 0
 
 
+def test_derived_texts_are_computed_once(spark):
+    @F.arrow_udf("string")
+    def doubled(texts: pa.Array) -> pa.Array:
+        return pa.array((t.as_py() and f"{t} {t}" for t in texts), pa.string())
+
+    docs = spark.createDataFrame([("Letters words",), (None,)], "text string").select(doubled("text").alias("text"))
+    counts = spelling.count_words(docs)
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert [tuple(row) for row in counts.collect()] == [("letters", 2)]
+
+
 def test_edits_are_made_in_small_parts():
     # Made-up words of ten letters.
     words = [f"{n:010d}".translate(str.maketrans("0123456789", "abcdefghij")) for n in range(3000)]
