@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from baaki.llm.decontamination import WordHasher
 from baaki.llm.text import utf8
-from baaki.session import stored
+from baaki.session import Scratch, stored
 
 FREQUENT_WORDS = 200_000
 SEED_WORDS = 1500
@@ -38,14 +39,16 @@ END = b""
 END_ID = 0
 FLUSH_WORDS = 300_000
 FLUSH_PAIRS = 2_000_000
-WORDS_AT_ONCE = 256
+WORDS_AT_ONCE = 1024
 TEXTS_AT_ONCE = 500
 
 # Sums pack a count above the number of a neighbour's class, ids leave room for it.
+# The last number stands for neighbours without a class.
 SLOT_BITS = 12
+NO_SLOT = (1 << SLOT_BITS) - 1
 SPACES = bytes(32 if byte in b"\t\n\r\x0b\x0c" else byte for byte in range(256))
 
-MEASURED = "row long, word binary, n long, places binary, n_tokens long, n_known long, logs double, path binary"
+MEASURED = "row long, word binary, n long, places binary, n_tokens long, n_known long, logs double, steps double, path binary"
 
 
 def word_ids(hasher: WordHasher, lowered: bytes) -> np.ndarray:
@@ -55,7 +58,7 @@ def word_ids(hasher: WordHasher, lowered: bytes) -> np.ndarray:
 
 def class_count(types: int) -> int:
     """Number of classes for a vocabulary, with that of the end of a text."""
-    return min(max(CLASSES, int(2 * types ** (1 / 3))), 1 << (SLOT_BITS - 1))
+    return min(max(CLASSES, int(2 * types ** (1 / 3))), NO_SLOT // 2)
 
 
 def _entropy_terms(counts: np.ndarray) -> np.ndarray:
@@ -153,16 +156,19 @@ def encode(texts: DataFrame, ids: np.ndarray) -> DataFrame:
     return texts.select("content").mapInArrow(encoded, "places binary, others binary")
 
 
-def _read(batches: Iterator[pa.RecordBatch], ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Places and ids of the words of some encoded texts at a time; an end comes first."""
-    known = np.append(ids, 0)
+def _read(batches: Iterator[pa.RecordBatch], end: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of the words of some encoded texts at a time, and the ids of rare ones; an end comes first."""
     for batch in batches:
         for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
             places, others = (b"".join(column.to_pylist()) for column in batch.slice(start, TEXTS_AT_ONCE).columns)
-            places = np.append(len(ids) - 1, np.frombuffer(places, np.int32))
-            words = known[places]
-            words[places == len(ids)] = np.frombuffer(others, np.int64)
-            yield places, words
+            yield np.append(np.int32(end), np.frombuffer(places, np.int32)), np.frombuffer(others, np.int64)
+
+
+def _ids(places: np.ndarray, others: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Ids of words from their places, those of rare ones from ``others``; ``known`` has one more for these."""
+    words = known[places]
+    words[places == len(known) - 1] = others
+    return words
 
 
 def count_steps(encoded: DataFrame, ids: np.ndarray, classes: np.ndarray, size: int) -> np.ndarray:
@@ -171,7 +177,7 @@ def count_steps(encoded: DataFrame, ids: np.ndarray, classes: np.ndarray, size:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(size * size, np.int64)
-        for places, _ in _read(batches, ids):
+        for places, _ in _read(batches, len(ids) - 1):
             found = classes[places]
             both = (found[:-1] >= 0) & (found[1:] >= 0)
             table += np.bincount(found[:-1][both] * size + found[1:][both], minlength=len(table))
@@ -190,13 +196,15 @@ def _table(cells: DataFrame, size: int) -> np.ndarray:
 
 def rare_pairs(encoded: DataFrame, ids: np.ndarray) -> DataFrame:
     """Neighbouring words of which one or both are rare, each time they occur, with their places."""
+    known = np.append(ids, 0)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for places, words in _read(batches, ids):
+        for places, others in _read(batches, len(ids) - 1):
+            words = _ids(places, others, known)
             rare = places == len(ids)
             kept = rare[:-1] | rare[1:]
             columns = {"id": words[:-1], "next": words[1:], "id_at": places[:-1], "next_at": places[1:]}
-            yield pa.record_batch({name: column[kept] for name, column in columns.items()})
+            yield pa.record_batch({name: column[kept].astype(np.int64) for name, column in columns.items()})
 
     return encoded.mapInArrow(pairs, "id long, next long, id_at long, next_at long")
 
@@ -216,16 +224,16 @@ def neighbour_sums(encoded: DataFrame, ids: np.ndarray, classes: np.ndarray, see
     A word has a row for each part of the corpus that holds it. Neighbours that are
     rare or have no class yet count zero.
     """
-    classes = np.append(classes, -1)
+    classes, known, end = np.append(classes, -1), np.append(ids, 0), len(ids) - 1
+    after, before = (np.where(classes >= 0, classes + first, NO_SLOT) for first in (0, size))
 
-    def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-        for places, words in _read(batches, ids):
-            found = classes[places]
-            slots, known = np.maximum(found, 0), (found >= 0).astype(np.int64)
-            moves = (places >= seeds) & (places != len(ids) - 1)
-            before, after = moves[1:], moves[:-1]
-            yield [words[:-1][after], slots[1:][after], known[1:][after]]
-            yield [words[1:][before], slots[:-1][before] + size, known[:-1][before]]
+    def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for places, others in _read(batches, end):
+            # An end comes before and after each of them.
+            at = np.flatnonzero((places >= seeds) & (places != end))
+            words = _ids(places[at], others, known) << SLOT_BITS
+            yield words | after[places[at + 1]]
+            yield words | before[places[at - 1]]
 
     return encoded.mapInArrow(lambda batches: _gather(sides(batches)), "id long, sums binary")
 
@@ -236,19 +244,19 @@ def rare_sums(pairs: DataFrame, seeds: int, end: int, size: int) -> DataFrame:
     for word, near, first in (("id", "next", 0), ("next", "id", size)):
         moves = (F.col(f"{word}_at") >= seeds) & (F.col(f"{word}_at") != end) & (F.col(f"{near}_at") == end + 1)
         slot = (F.col(f"{near}_class") + first).cast("long")
-        parts.append(pairs.where(moves).select(F.col(word).alias("id"), slot.alias("slot"), F.lit(1).cast("long").alias("n")))
+        parts.append(pairs.where(moves).select(F.col(word).alias("id"), slot.alias("slot")))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _gather([column.to_numpy() for column in batch.columns] for batch in batches)
+        return _gather(batch.column(0).to_numpy() << SLOT_BITS | batch.column(1).to_numpy() for batch in batches)
 
     return parts[0].unionAll(parts[1]).mapInArrow(gather, "id long, sums binary")
 
 
-def _gather(sides: Iterator[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+def _gather(sides: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
     for side in sides:
         held.append(side)
-        size += len(side[0])
+        size += len(side)
         if size > FLUSH_PAIRS:
             yield _gathered(held)
             held, size = [], 0
@@ -256,14 +264,13 @@ def _gather(sides: Iterator[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
         yield _gathered(held)
 
 
-def _gathered(held: list[list[np.ndarray]]) -> pa.RecordBatch:
+def _gathered(held: list[np.ndarray]) -> pa.RecordBatch:
     """One row for each word, with its sums by class."""
-    words, slots, counts = (np.concatenate(column) for column in zip(*held, strict=True))
-    keys = words << SLOT_BITS | slots
-    order = np.argsort(keys)
-    keys = keys[order]
+    keys = np.concatenate(held)
+    keys.sort()
     starts = np.flatnonzero(np.diff(keys, prepend=-1))
-    sums = np.add.reduceat(counts[order], starts) << SLOT_BITS | keys[starts] & (1 << SLOT_BITS) - 1
+    slots = keys[starts] & NO_SLOT
+    sums = np.where(slots == NO_SLOT, 0, np.diff(starts, append=len(keys)) << SLOT_BITS | slots)
     words = keys[starts] >> SLOT_BITS
     firsts = np.flatnonzero(np.diff(words, prepend=-1))
     offsets = (np.append(firsts, len(words)) * 8).astype(np.int32)
@@ -314,7 +321,7 @@ def choose_classes(sums: DataFrame, steps: np.ndarray) -> DataFrame:
     return sums.repartition("id").sortWithinPartitions("id").mapInArrow(choose, "id long, class int")
 
 
-def cluster(encoded: DataFrame, ids: np.ndarray, size: int) -> tuple[DataFrame, np.ndarray]:
+def cluster(encoded: DataFrame, ids: np.ndarray, size: int, scratch: Scratch) -> tuple[DataFrame, np.ndarray]:
     """The class of every word, and how often each class follows each other one.
 
     The most frequent words are clustered first and keep their classes, so no word
@@ -332,16 +339,16 @@ def cluster(encoded: DataFrame, ids: np.ndarray, size: int) -> tuple[DataFrame,
     classes[:seeds], classes[end] = first[:-1], first[-1]
     fixed = spark.createDataFrame(list(zip([*ids[:seeds].tolist(), END_ID], first.tolist(), strict=True)), "id long, class int")
     frequent = spark.createDataFrame(pa.table({"id": ids, "at": np.arange(len(ids))}))
-    pairs, classed = stored(rare_pairs(encoded, ids), "rare-pairs"), None
+    pairs, classed = scratch.stored(rare_pairs(encoded, ids), "rare-pairs"), None
     for _ in range(WORD_SWEEPS):
         sums = neighbour_sums(encoded, ids, classes, seeds, size)
         if classed is not None:
             sums = sums.unionAll(rare_sums(classed, seeds, end, size))
-        members = stored(choose_classes(sums, steps).unionAll(fixed), "word-classes")
+        members = scratch.stored(choose_classes(sums, steps).unionAll(fixed), "word-classes")
         often = members.join(F.broadcast(frequent), "id")
         found = often.select("at", "class").toArrow()
         classes[found.column("at").to_numpy()] = found.column("class").to_numpy()
-        classed = stored(with_classes(pairs, members, often.drop("at"), end + 1), "rare-pair-classes")
+        classed = scratch.stored(with_classes(pairs, members, often.drop("at"), end + 1), "rare-pair-classes")
         cells = classed.groupBy((F.col("id_class").cast("long") * size + F.col("next_class")).alias("cell")).agg(F.count("*").alias("n"))
         steps = count_steps(encoded, ids, classes, size) + _table(cells, size)
     return members, steps
@@ -367,15 +374,16 @@ class ClassModel:
 def train(docs: DataFrame, text: str = "text") -> ClassModel:
     """A model of all texts; null ones count as empty, repeated ones each time."""
     texts = docs.select(utf8(text).alias("content"))
-    counts = stored(count_words(texts), "word-counts")
-    ranked = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)
-    ranked = stored(ranked.select("word", "id", "n"), "frequent-words")
-    places = ranked.orderBy(F.desc("n"), "word").select("id").toArrow().column("id").to_pylist()
-    ids = np.array([*dict.fromkeys(places), END_ID], np.int64)
-    encoded = stored(encode(texts, ids), "encoded-texts")
-    members, table = cluster(encoded, ids, class_count(counts.count()))
-    counts = stored(counts.join(members, "id").select("word", "n", "class"), "classed-words")
-    often = counts.join(F.broadcast(ranked.select("word")), "word", "left_semi").toArrow()
+    with Scratch(docs.sparkSession) as scratch:
+        counts = scratch.stored(count_words(texts), "word-counts")
+        ranked = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)
+        ranked = scratch.stored(ranked.select("word", "id", "n"), "frequent-words")
+        places = ranked.orderBy(F.desc("n"), "word").select("id").toArrow().column("id").to_pylist()
+        ids = np.array([*dict.fromkeys(places), END_ID], np.int64)
+        encoded = scratch.stored(encode(texts, ids), "encoded-texts")
+        members, table = cluster(encoded, ids, class_count(counts.count()), scratch)
+        counts = stored(counts.join(members, "id").select("word", "n", "class"), "classed-words")
+        often = counts.join(F.broadcast(ranked.select("word")), "word", "left_semi").toArrow()
     return ClassModel(counts, often, table)
 
 
@@ -390,7 +398,7 @@ class Words:
 
     def locate(self, words: list[bytes]) -> np.ndarray:
         """Place of each word, -1 for rare ones."""
-        return np.fromiter((self.places.get(word, -1) for word in words), np.int64, len(words))
+        return np.fromiter(map(self.places.get, words, repeat(-1)), np.int64, len(words))
 
 
 def score(docs: DataFrame, model: ClassModel, keep: tuple[str, ...] = ("doc_id",), text: str = "text") -> DataFrame:
@@ -419,11 +427,20 @@ def score(docs: DataFrame, model: ClassModel, keep: tuple[str, ...] = ("doc_id",
         for row, text in zip(owners, batch.column(1), strict=True):
             found = text.as_py().lower().split()
             places, others = words.locate(found), {}
+            path = np.concatenate([[end_class], words.classes[places], [end_class]])
+            # Steps between frequent words are summed here; only rare words and those beside them go on.
+            rare_at = path < 0
+            step = ~(rare_at[:-1] | rare_at[1:])
+            steps = float(moves[path[:-1][step], path[1:][step]].sum())
+            beside = rare_at.copy()
+            beside[1:] |= rare_at[:-1]
+            beside[:-1] |= rare_at[1:]
+            shorter = np.cumsum(beside, dtype=np.int32)
             for at in np.flatnonzero(places < 0).tolist():
                 others.setdefault(found[at], []).append(at)
-            rare += [(row, word, len(at), np.array(at, np.int32).tobytes()) for word, at in others.items()]
+            rare += [(row, word, len(at), shorter[at].tobytes()) for word, at in others.items()]
             n_known = int((places >= 0).sum()) + end_known
-            texts.append((len(found) + 1, n_known, float(words.logs[places].sum()) + end_log, words.classes[places].tobytes()))
+            texts.append((len(found) + 1, n_known, float(words.logs[places].sum()) + end_log, steps, path[beside].astype(np.int16).tobytes()))
         # A text's own row joins no word, as words never hold a space.
         columns = [owners, [b" %d" % row for row in owners], [0] * len(owners), [None] * len(owners), *zip(*texts, strict=True)]
         yield pa.RecordBatch.from_arrays(
@@ -437,14 +454,15 @@ def score(docs: DataFrame, model: ClassModel, keep: tuple[str, ...] = ("doc_id",
 
     @F.arrow_udf("double")
     def walked(paths: pa.Array, others: pa.Array) -> pa.Array:
-        """Log probability of a text's classes, with those of its rare words put in."""
+        """Log probability of the steps to and from a text's rare words, with their classes put in."""
         found = []
         for path, rare in zip(paths, others.to_pylist(), strict=True):
-            classes = np.frombuffer(path.as_py(), np.int32).copy()
+            classes = np.frombuffer(path.as_py(), np.int16).copy()
+            open_at = classes < 0
+            step = open_at[:-1] | open_at[1:]
             for word in rare:
                 classes[np.frombuffer(word["places"], np.int32)] = word["class"]
-            classes = np.concatenate([[end_class], classes, [end_class]])
-            found.append(float(moves[classes[:-1], classes[1:]].sum()))
+            found.append(float(moves[classes[:-1][step], classes[1:][step]].sum()))
         return pa.array(found, pa.float64())
 
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), utf8(text).alias("content"), *keep)
@@ -456,11 +474,12 @@ def score(docs: DataFrame, model: ClassModel, keep: tuple[str, ...] = ("doc_id",
         F.sum("n_tokens").alias("n_tokens"),
         F.sum(F.coalesce("n_known", F.when(F.col("count").isNotNull(), F.col("n")), F.lit(0))).alias("n_known"),
         logs.alias("logs"),
+        F.sum("steps").alias("steps"),
         walked(F.first("path", ignorenulls=True), F.collect_list(F.when(F.col("places").isNotNull(), rare))).alias("classes"),
         *(F.first(column, ignorenulls=True).alias(column) for column in keep),
     )
     space = float(np.log10(model.tokens + 0.5 * (model.types + 1)))
-    total = F.col("logs") + F.col("classes")
+    total = F.col("logs") + F.col("steps") + F.col("classes")
     return totals.select(
         *keep,
         "n_tokens",

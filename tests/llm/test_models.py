@@ -10,6 +10,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from baaki.llm import class_model, language, quality, subwords, toxicity
+from baaki.session import SHUFFLE_CLEANUP, shared_dir
+from baaki.sources import storage
 
 RNG = random.Random(11)
 WORDS = {
@@ -128,6 +130,36 @@ def test_class_model(spark, monkeypatch):
     assert class_model.score(docs.limit(0), class_model.train(docs.limit(0))).count() == 0
 
 
+def test_class_model_keeps_only_its_own_table(spark):
+    folder = shared_dir(spark)
+    before = set(storage.child_names(spark, folder))
+    docs = spark.createDataFrame([("one two three two",), ("two one rare",), (None,)], "text string")
+    model = class_model.train(docs)
+    left = [name for name in storage.child_names(spark, folder) if name not in before]
+    assert [name.rsplit("-", 1)[0] for name in left] == ["classed-words"]
+    assert model.counts.count() == 5
+    assert spark.conf.get(SHUFFLE_CLEANUP) == "false"
+
+
+def test_scores_follow_the_classes_of_all_words(spark, monkeypatch):
+    """Rare words, also several in a row and at both ends, take part with their own classes."""
+    monkeypatch.setattr(class_model, "FREQUENT_WORDS", 5)
+    rng = np.random.default_rng(4)
+    # Made-up words, of which the later ones are rare.
+    texts = [" ".join(f"w{int(n)}" for n in 40 * rng.random(30) ** 3) for _ in range(40)]
+    texts += ["", "w39", "w38 w39 w37", "new w0 new", "w0 w0 w1"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = class_model.train(docs.where("doc_id < 40"))
+    words = {bytes(r.word).decode(): (r.n, r["class"]) for r in model.counts.collect()}
+    end, unseen = len(model.moves) - 2, len(model.moves) - 1
+    for row in class_model.score(docs, model).collect():
+        found = [words.get(word, (0, unseen)) for word in texts[row.doc_id].split()]
+        path = [end, *(c for _, c in found), end]
+        expected = sum(math.log10(n + 0.5) for n, _ in [*found, words[""]])
+        expected += sum(model.moves[a, b] for a, b in zip(path, path[1:], strict=False))
+        assert math.isclose(row.score, expected, rel_tol=1e-9)
+
+
 def test_classes_part_the_languages():
     names = WORDS["aa"] + WORDS["bb"]
     pairs = np.zeros((len(names) + 1, len(names) + 1))
