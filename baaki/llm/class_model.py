@@ -6,22 +6,21 @@ are clustered first, each moving to the class that raises the likelihood of the
 class bigrams most. From these classes, sweeps over all other words follow: each
 joins the class whose neighbours are most like its own. The number of classes grows
 with the vocabulary. Counts of words and of neighbouring words cover the whole
-corpus and stay distributed: texts are encoded once, what concerns frequent words is
-sent to the tasks that read them, and only rare words are joined.
+corpus and stay distributed: the neighbours of each word are gathered once and every
+sweep reads these lists. What concerns frequent words is sent to the tasks, classes
+of rare words go to the lists of their neighbours, and only rare words beside each
+other are joined.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from baaki.llm.decontamination import WordHasher
 from baaki.llm.text import utf8
@@ -36,29 +35,87 @@ TRANSITION_PRIOR = 20.0
 
 # A text ends with a token that no word can equal.
 END = b""
-END_ID = 0
-FLUSH_WORDS = 300_000
-FLUSH_PAIRS = 2_000_000
-WORDS_AT_ONCE = 1024
+FLUSH_WORDS = 2_000_000
+LETTERS_AT_ONCE = 8 << 20
+ROWS_AT_ONCE = 4096
 TEXTS_AT_ONCE = 500
+# Words with at most so many neighbours are rated one neighbour at a time.
+FEW = 8
 
 # Sums pack a count above the number of a neighbour's class, ids leave room for it.
-# The last number stands for neighbours without a class.
 SLOT_BITS = 12
-NO_SLOT = (1 << SLOT_BITS) - 1
-SPACES = bytes(32 if byte in b"\t\n\r\x0b\x0c" else byte for byte in range(256))
+SLOTS = (1 << SLOT_BITS) - 1
+SPACES = b" \t\n\r\x0b\x0c"
+IN_WORD = np.array([byte not in SPACES for byte in range(256)])
 
-MEASURED = "row long, word binary, n long, places binary, n_tokens long, n_known long, logs double, steps double, path binary"
 
+def parts(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Bounds of runs of texts with about ``LETTERS_AT_ONCE`` bytes, or one longer text."""
+    before = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // LETTERS_AT_ONCE
+    bounds = [*np.flatnonzero(np.diff(before, prepend=-1)).tolist(), len(texts)]
+    return zip(bounds, bounds[1:], strict=False)
 
-def word_ids(hasher: WordHasher, lowered: bytes) -> np.ndarray:
-    """A number above zero for each word of a text, from its hash."""
-    return (hasher.words(lowered.translate(SPACES)) >> np.uint64(SLOT_BITS + 1)).astype(np.int64) + 1
+
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, A-Z in lower case, and how many each text has."""
+    each = texts.to_pylist()
+    joined = b" ".join(each).lower()
+    inside = np.zeros(len(joined) + 2, bool)
+    inside[1:-1] = IN_WORD[np.frombuffer(joined, np.uint8)]
+    borders = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, ends = borders[::2], borders[1::2]
+    offsets = np.append(0, np.cumsum(ends - starts)).astype(np.int64)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(joined.translate(None, SPACES))]
+    until = np.searchsorted(starts, np.cumsum([len(text) + 1 for text in each]))
+    return pa.Array.from_buffers(pa.large_binary(), len(starts), buffers), np.diff(until, prepend=0)
+
+
+def word_ids(hasher: WordHasher, words: pa.Array) -> np.ndarray:
+    """An odd number for each word, from its hash."""
+    # Letters of value zero would not count at a word's end; no text holds the byte 255.
+    hashes = hasher.words(b" ".join(words.to_numpy(zero_copy_only=False)).replace(b"\0", b"\xff"))
+    return (hashes >> np.uint64(SLOT_BITS + 1)).astype(np.int64) | 1
+
+
+class Frequent:
+    """Places of the most frequent words; that of the end follows, then one for all rare words.
+
+    Frequent words also have keys, which are even and spread evenly among the ids of rare ones.
+    """
+
+    def __init__(self, words: pa.ChunkedArray):
+        self.words = words.cast(pa.large_binary()).combine_chunks()
+        self.end, self.rare = len(words), len(words) + 1
+        self.stride = (1 << 50) // (len(words) + 1) * 2
+
+    def locate(self, words: pa.Array) -> np.ndarray:
+        """The place of each word."""
+        return pc.index_in(words, value_set=self.words).fill_null(self.rare).to_numpy()
+
+
+def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the values between each bound and the next one."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def unpacked(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a packed column, and where those of each row begin; the end of the last follows."""
+    column = column.cast(pa.large_binary()).fill_null(b"")
+    _, offsets, data = column.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1] if len(column) else np.zeros(1, np.int64)
+    values = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]].view(kind)
+    return values, (bounds - bounds[0]) // values.itemsize
+
+
+def owners(bounds: np.ndarray) -> np.ndarray:
+    """The row of each value of a packed column."""
+    return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
 def class_count(types: int) -> int:
     """Number of classes for a vocabulary, with that of the end of a text."""
-    return min(max(CLASSES, int(2 * types ** (1 / 3))), NO_SLOT // 2)
+    return min(max(CLASSES, int(2 * types ** (1 / 3))), SLOTS // 2)
 
 
 def _entropy_terms(counts: np.ndarray) -> np.ndarray:
@@ -112,46 +169,46 @@ def exchange_clusters(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = S
 def count_words(texts: DataFrame) -> DataFrame:
     """How often each word, and the end of a text, occurs in the column ``content``."""
 
+    def counted(held: list[pa.Array], ends: int, hasher: WordHasher) -> pa.RecordBatch:
+        found = pa.chunked_array(held, pa.large_binary()).value_counts()
+        words, n = found.field("values"), found.field("counts").to_numpy()
+        every = pa.concat_arrays([words.cast(pa.binary()), pa.array([END], pa.binary())])
+        return pa.record_batch({"word": every, "id": np.append(word_ids(hasher, words), 0), "n": np.append(n, ends)})
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, hasher = Counter(), WordHasher()
+        held, size, ends, hasher = [], 0, 0, WordHasher()
         for batch in batches:
-            for text in batch.column(0):
-                counts.update(text.as_py().lower().split())
-                counts[END] += 1
-                if len(counts) > FLUSH_WORDS:
-                    yield _counted(counts, hasher)
-                    counts.clear()
-        yield _counted(counts, hasher)
+            for start, stop in parts(batch.column(0)):
+                words, _ = split_words(batch.column(0)[start:stop])
+                held.append(words)
+                size, ends = size + len(words), ends + stop - start
+                if size > FLUSH_WORDS:
+                    yield counted(held, ends, hasher)
+                    held, size, ends = [], 0, 0
+        if ends:
+            yield counted(held, ends, hasher)
 
     found = texts.select("content").mapInArrow(count, "word binary, id long, n long")
     return found.groupBy("word", "id").agg(F.sum("n").alias("n"))
 
 
-def _counted(counts: Counter, hasher: WordHasher) -> pa.RecordBatch:
-    words = list(counts)
-    ids = np.full(len(words), END_ID, np.int64)
-    ids[np.array([word != END for word in words], bool)] = word_ids(hasher, b" ".join(words))
-    return pa.record_batch({"word": pa.array(words, pa.binary()), "id": ids, "n": pa.array(counts.values(), pa.int64())})
-
-
-def encode(texts: DataFrame, ids: np.ndarray) -> DataFrame:
-    """Each text as places of frequent words in ``ids``, with the ids of its other words.
+def encode(texts: DataFrame, frequent: Frequent) -> DataFrame:
+    """Each text as places of frequent words and the end, with the ids of its other words.
 
-    The last of ``ids`` is that of the end. Later passes read this short form.
+    Later passes read this short form.
     """
-    order = np.argsort(ids)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, ranked = WordHasher(), ids[order]
+        hasher = WordHasher()
         for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                rows = []
-                for text in batch.column(0).slice(start, TEXTS_AT_ONCE):
-                    found = np.append(word_ids(hasher, text.as_py().lower()), END_ID)
-                    at = np.minimum(np.searchsorted(ranked, found), len(ids) - 1)
-                    places = np.where(ranked[at] == found, order[at], len(ids)).astype(np.int32)
-                    rows.append((places.tobytes(), found[places == len(ids)].tobytes()))
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary()) for c in zip(*rows, strict=True)], ["places", "others"])
+            for start, stop in parts(batch.column(0)):
+                words, sizes = split_words(batch.column(0)[start:stop])
+                places, until = frequent.locate(words), np.append(0, np.cumsum(sizes))
+                rare = np.flatnonzero(places == frequent.rare)
+                others = word_ids(hasher, words.take(pa.array(rare)))
+                with_ends = np.insert(places, until[1:], frequent.end)
+                columns = [packed(with_ends, until + np.arange(len(until))), packed(others, np.searchsorted(rare, until))]
+                yield pa.RecordBatch.from_arrays(columns, ["places", "others"])
 
     return texts.select("content").mapInArrow(encoded, "places binary, others binary")
 
@@ -160,27 +217,19 @@ def _read(batches: Iterator[pa.RecordBatch], end: int) -> Iterator[tuple[np.ndar
     """Places of the words of some encoded texts at a time, and the ids of rare ones; an end comes first."""
     for batch in batches:
         for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-            places, others = (b"".join(column.to_pylist()) for column in batch.slice(start, TEXTS_AT_ONCE).columns)
-            yield np.append(np.int32(end), np.frombuffer(places, np.int32)), np.frombuffer(others, np.int64)
+            part = batch.slice(start, TEXTS_AT_ONCE)
+            yield np.append(np.int32(end), unpacked(part.column(0), np.int32)[0]), unpacked(part.column(1), np.int64)[0]
 
 
-def _ids(places: np.ndarray, others: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Ids of words from their places, those of rare ones from ``others``; ``known`` has one more for these."""
-    words = known[places]
-    words[places == len(known) - 1] = others
-    return words
-
-
-def count_steps(encoded: DataFrame, ids: np.ndarray, classes: np.ndarray, size: int) -> np.ndarray:
+def count_steps(encoded: DataFrame, frequent: Frequent, classes: np.ndarray, size: int) -> np.ndarray:
     """How often each class follows each other one, where both words are frequent and have a class."""
-    classes = np.append(classes, -1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(size * size, np.int64)
-        for places, _ in _read(batches, len(ids) - 1):
+        for places, _ in _read(batches, frequent.end):
             found = classes[places]
             both = (found[:-1] >= 0) & (found[1:] >= 0)
-            table += np.bincount(found[:-1][both] * size + found[1:][both], minlength=len(table))
+            table += np.bincount((found[:-1] * size + found[1:])[both], minlength=len(table))
         cells = np.flatnonzero(table)
         yield pa.record_batch({"cell": cells, "n": table[cells]})
 
@@ -194,70 +243,96 @@ def _table(cells: DataFrame, size: int) -> np.ndarray:
     return table.reshape(size, size)
 
 
-def rare_pairs(encoded: DataFrame, ids: np.ndarray) -> DataFrame:
-    """Neighbouring words of which one or both are rare, each time they occur, with their places."""
-    known = np.append(ids, 0)
+def whole_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by their first column, so parted that no key goes on in the next part."""
+    rest = None
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            part = batch.slice(start, ROWS_AT_ONCE)
+            part = part if rest is None else pa.concat_batches([rest, part])
+            keys = part.column(0).to_numpy()
+            last = int(np.searchsorted(keys, keys[-1]))
+            if last:
+                yield part.slice(0, last)
+            rest = part.slice(last)
+    if rest is not None:
+        yield rest
+
+
+def neighbours(encoded: DataFrame, frequent: Frequent, seeds: int) -> DataFrame:
+    """For each word but the seeds, the places of all its neighbours.
+
+    A place is doubled for a word that follows, with one added for a word before.
+    """
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for places, others in _read(batches, len(ids) - 1):
-            words = _ids(places, others, known)
-            rare = places == len(ids)
-            kept = rare[:-1] | rare[1:]
-            columns = {"id": words[:-1], "next": words[1:], "id_at": places[:-1], "next_at": places[1:]}
-            yield pa.record_batch({name: column[kept].astype(np.int64) for name, column in columns.items()})
-
-    return encoded.mapInArrow(pairs, "id long, next long, id_at long, next_at long")
-
-
-def with_classes(pairs: DataFrame, members: DataFrame, often: DataFrame, rare: int) -> DataFrame:
-    """The pairs with both classes: those of frequent words are sent to the tasks, others joined."""
-    for side in ("id", "next"):
-        names = [F.col("id").alias(side), F.col("class").alias(f"{side}_class")]
-        frequent = pairs.where(F.col(f"{side}_at") != rare).join(F.broadcast(often.select(*names)), side)
-        pairs = frequent.unionByName(pairs.where(F.col(f"{side}_at") == rare).join(members.select(*names), side))
-    return pairs
+    def listed(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        keys, near = (np.concatenate(column) for column in zip(*held, strict=True))
+        order = np.argsort(keys)
+        keys = keys[order]
+        firsts = np.flatnonzero(np.diff(keys, prepend=-1))
+        return pa.record_batch({"key": keys[firsts], "near": packed(near[order].ravel(), np.append(firsts, len(keys)) * 2)})
 
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for places, others in _read(batches, frequent.end):
+            # An end comes before and after each of them.
+            at = np.flatnonzero((places >= seeds) & (places != frequent.end))
+            keys = places[at] * np.int64(frequent.stride)
+            keys[places[at] == frequent.rare] = others
+            held.append((keys, np.stack([places[at + 1] * 2, places[at - 1] * 2 + 1], axis=1)))
+            size += len(at)
+            if size > FLUSH_WORDS:
+                yield listed(held)
+                held, size = [], 0
+        if size:
+            yield listed(held)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in whole_words(batches):
+            keys, (near, bounds) = part.column(0).to_numpy(), unpacked(part.column(1), np.int32)
+            firsts = np.flatnonzero(np.diff(keys, prepend=-1))
+            yield pa.record_batch({"key": keys[firsts], "near": packed(near, bounds[np.append(firsts, len(keys))])})
+
+    schema = "key long, near binary"
+    return encoded.mapInArrow(gather, schema).repartition("key").sortWithinPartitions("key").mapInArrow(merge, schema)
+
+
+def rare_pairs(encoded: DataFrame, frequent: Frequent) -> DataFrame:
+    """Neighbouring words that are both rare, each time they occur."""
 
-def neighbour_sums(encoded: DataFrame, ids: np.ndarray, classes: np.ndarray, seeds: int, size: int) -> DataFrame:
-    """For each word but the seeds, how often words of each class follow it and come before it.
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for places, others in _read(batches, frequent.end):
+            beside = np.flatnonzero(np.diff(np.flatnonzero(places == frequent.rare)) == 1)
+            yield pa.record_batch({"key": others[beside], "next": others[beside + 1]})
 
-    A word has a row for each part of the corpus that holds it. Neighbours that are
-    rare or have no class yet count zero.
-    """
-    classes, known, end = np.append(classes, -1), np.append(ids, 0), len(ids) - 1
-    after, before = (np.where(classes >= 0, classes + first, NO_SLOT) for first in (0, size))
+    return encoded.mapInArrow(pairs, "key long, next long")
 
-    def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for places, others in _read(batches, end):
-            # An end comes before and after each of them.
-            at = np.flatnonzero((places >= seeds) & (places != end))
-            words = _ids(places[at], others, known) << SLOT_BITS
-            yield words | after[places[at + 1]]
-            yield words | before[places[at - 1]]
 
-    return encoded.mapInArrow(lambda batches: _gather(sides(batches)), "id long, sums binary")
+def with_classes(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """The pairs with the classes of both words."""
+    for side in ("key", "next"):
+        pairs = pairs.join(members.select(F.col("key").alias(side), F.col("class").alias(f"{side}_class")), side)
+    return pairs
 
 
-def rare_sums(pairs: DataFrame, seeds: int, end: int, size: int) -> DataFrame:
-    """The same rows for neighbours that are rare, from pairs with their classes."""
-    parts = []
-    for word, near, first in (("id", "next", 0), ("next", "id", size)):
-        moves = (F.col(f"{word}_at") >= seeds) & (F.col(f"{word}_at") != end) & (F.col(f"{near}_at") == end + 1)
-        slot = (F.col(f"{near}_class") + first).cast("long")
-        parts.append(pairs.where(moves).select(F.col(word).alias("id"), slot.alias("slot")))
+def rare_sums(pairs: DataFrame, size: int) -> DataFrame:
+    """For words of the pairs, how often rare words of each class follow them and come before them."""
+    after = pairs.select("key", F.col("next_class").cast("long").alias("slot"))
+    before = pairs.select(F.col("next").alias("key"), (F.col("key_class") + size).cast("long").alias("slot"))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _gather(batch.column(0).to_numpy() << SLOT_BITS | batch.column(1).to_numpy() for batch in batches)
 
-    return parts[0].unionAll(parts[1]).mapInArrow(gather, "id long, sums binary")
+    return after.unionAll(before).mapInArrow(gather, "key long, sums binary")
 
 
 def _gather(sides: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """One row for each key, with its sums by class, from keys with the number of a class below."""
     held, size = [], 0
     for side in sides:
         held.append(side)
         size += len(side)
-        if size > FLUSH_PAIRS:
+        if size > FLUSH_WORDS:
             yield _gathered(held)
             held, size = [], 0
     if size:
@@ -265,17 +340,13 @@ def _gather(sides: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
 
 
 def _gathered(held: list[np.ndarray]) -> pa.RecordBatch:
-    """One row for each word, with its sums by class."""
-    keys = np.concatenate(held)
-    keys.sort()
-    starts = np.flatnonzero(np.diff(keys, prepend=-1))
-    slots = keys[starts] & NO_SLOT
-    sums = np.where(slots == NO_SLOT, 0, np.diff(starts, append=len(keys)) << SLOT_BITS | slots)
-    words = keys[starts] >> SLOT_BITS
-    firsts = np.flatnonzero(np.diff(words, prepend=-1))
-    offsets = (np.append(firsts, len(words)) * 8).astype(np.int32)
-    packed = pa.Array.from_buffers(pa.binary(), len(firsts), [None, pa.py_buffer(offsets), pa.py_buffer(sums)])
-    return pa.record_batch({"id": words[firsts], "sums": packed})
+    found = np.concatenate(held)
+    found.sort()
+    starts = np.flatnonzero(np.diff(found, prepend=-1))
+    sums = np.diff(starts, append=len(found)) << SLOT_BITS | found[starts] & SLOTS
+    keys = found[starts] >> SLOT_BITS
+    firsts = np.flatnonzero(np.diff(keys, prepend=-1))
+    return pa.record_batch({"key": keys[firsts], "sums": packed(sums, np.append(firsts, len(keys)))})
 
 
 def neighbour_logs(steps: np.ndarray) -> np.ndarray:
@@ -287,71 +358,130 @@ def neighbour_logs(steps: np.ndarray) -> np.ndarray:
     return np.concatenate(halves, axis=1)
 
 
-def choose_classes(sums: DataFrame, steps: np.ndarray) -> DataFrame:
+def likeliest(words: np.ndarray, slots: np.ndarray, counts: np.ndarray, logs: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` words, the class under which its neighbours' classes are most likely.
+
+    Each neighbour has the number of its word, that of its class and how often it occurs.
+    """
+    found = np.zeros(size, np.int32)
+    degrees = np.bincount(words, counts, size).astype(np.int64)
+    many = np.flatnonzero(degrees > FEW)
+    if len(many):
+        place = np.full(size, -1)
+        place[many] = np.arange(len(many))
+        kept = place[words] >= 0
+        table = np.bincount(place[words[kept]] * len(logs) + slots[kept], counts[kept], len(many) * len(logs))
+        found[many] = (table.reshape(len(many), -1).astype(np.float32) @ logs).argmax(axis=1)
+    kept = degrees[words] <= FEW
+    times = counts[kept]
+    # In order of classes, equal neighbours give equal sums.
+    slots = np.sort(np.repeat(words[kept] << SLOT_BITS | slots[kept], times)) & SLOTS
+    starts = np.cumsum(np.where(degrees <= FEW, degrees, 0)) - degrees
+    for degree in range(1, FEW + 1):
+        few = np.flatnonzero(degrees == degree)
+        total = logs[slots[starts[few]]]
+        for more in range(1, degree):
+            total += logs[slots[starts[few] + more]]
+        found[few] = total.argmax(axis=1)
+    return found
+
+
+def choose_classes(lists: DataFrame, frequent: Frequent, classes: np.ndarray, steps: np.ndarray) -> DataFrame:
     """For each word, the class under which its neighbours are most likely.
 
-    A word's rows follow each other in one partition and are added up as they come.
+    Neighbours are frequent words in ``near``, by their ``classes``, and sums of rare ones.
+    Those without a class yet do not count. Rows without a class follow: the sums
+    that rare words, with their new classes, add to their frequent neighbours.
     The last class is the end's alone.
     """
-    width = 2 * len(steps)
+    size = len(steps)
     logs = np.ascontiguousarray(neighbour_logs(steps)[:-1].T, np.float32)
-
-    def picked(ids: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        best = (counts.astype(np.float32) @ logs).argmax(axis=1)
-        return pa.record_batch({"id": ids, "class": best.astype(np.int32)})
+    slot_of = np.stack([classes, np.where(classes >= 0, classes + size, -1)], axis=1).ravel()
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The last word may go on in the next rows.
-        last, counts = np.empty(0, np.int64), np.zeros((0, width))
+        held, waiting = [], 0
+        for part in whole_words(batches):
+            keys = part.column(0).to_numpy()
+            firsts = np.diff(keys, prepend=-1) != 0
+            (near, bounds), (sums, sum_bounds) = unpacked(part.column(1), np.int32), unpacked(part.column(2), np.int64)
+            number, keys = np.cumsum(firsts) - 1, keys[firsts]
+            slots, words = slot_of[near], number[owners(bounds)]
+            known = slots >= 0
+            found = likeliest(
+                np.append(words[known], number[owners(sum_bounds)]),
+                np.append(slots[known], sums & SLOTS),
+                np.append(np.ones(known.sum(), np.int64), sums >> SLOT_BITS),
+                logs,
+                len(keys),
+            )
+            yield pa.record_batch({"key": keys, "class": found, "sums": pa.nulls(len(keys), pa.binary())})
+            told = (keys[words] & 1 == 1) & (near >> 1 != frequent.rare)
+            # A word that follows has this one before it.
+            near, own = near[told].astype(np.int64), found[words[told]]
+            held.append(near >> 1 << SLOT_BITS | np.where(near & 1, own, own + size))
+            waiting += len(near)
+            if waiting > FLUSH_WORDS:
+                yield passed_on(held)
+                held, waiting = [], 0
+        if waiting:
+            yield passed_on(held)
+
+    def passed_on(held: list[np.ndarray]) -> pa.RecordBatch:
+        found = _gathered(held)
+        keys = found.column(0).to_numpy() * frequent.stride
+        return pa.record_batch({"key": keys, "class": pa.nulls(len(keys), pa.int32()), "sums": found.column(1)})
+
+    return lists.repartition("key").sortWithinPartitions("key").mapInArrow(choose, "key long, class int, sums binary")
+
+
+def count_rare_steps(sums: DataFrame, frequent: Frequent, classes: np.ndarray, size: int) -> np.ndarray:
+    """How often each class follows each other one where one word is rare, from the sums of the frequent ones."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(size * size)
         for batch in batches:
-            for start in range(0, batch.num_rows, WORDS_AT_ONCE):
-                part = batch.slice(start, WORDS_AT_ONCE)
-                ids, packed = np.append(last, part.column(0).to_numpy()), part.column(1).to_pylist()
-                firsts = np.diff(ids, prepend=-1) != 0
-                rows = (np.cumsum(firsts) - 1)[len(last) :]
-                values = np.frombuffer(b"".join(packed), np.int64)
-                cells = np.repeat(rows, [len(one) // 8 for one in packed]) * width + (values & (1 << SLOT_BITS) - 1)
-                found = np.bincount(cells, values >> SLOT_BITS, firsts.sum() * width).reshape(-1, width)
-                found[: len(last)] += counts
-                ids = ids[firsts]
-                yield picked(ids[:-1], found[:-1])
-                last, counts = ids[-1:], found[-1:]
-        yield picked(last, counts)
-
-    return sums.repartition("id").sortWithinPartitions("id").mapInArrow(choose, "id long, class int")
-
-
-def cluster(encoded: DataFrame, ids: np.ndarray, size: int, scratch: Scratch) -> tuple[DataFrame, np.ndarray]:
-    """The class of every word, and how often each class follows each other one.
+            found, bounds = unpacked(batch.column(1), np.int64)
+            own, slots = classes[batch.column(0).to_numpy() // frequent.stride][owners(bounds)], found & SLOTS
+            cells = np.where(slots < size, own * size + slots, (slots - size) * size + own)
+            table += np.bincount(cells, found >> SLOT_BITS, len(table))
+        cells = np.flatnonzero(table)
+        yield pa.record_batch({"cell": cells, "n": table[cells].astype(np.int64)})
+
+    return _table(sums.select("key", "sums").mapInArrow(count, "cell long, n long"), size)
+
+
+def cluster(encoded: DataFrame, frequent: Frequent, size: int, scratch: Scratch) -> tuple[np.ndarray, DataFrame, np.ndarray]:
+    """The classes of frequent words and of rare ones, and how often each class follows each other one.
 
     The most frequent words are clustered first and keep their classes, so no word
     whose neighbours are gathered makes up much of the corpus.
     """
-    spark, end = encoded.sparkSession, len(ids) - 1
+    end, stride = frequent.end, frequent.stride
     seeds = min(SEED_WORDS, end)
-    units = np.full(len(ids), -1)
+    units = np.full(end + 2, -1)
     units[:seeds], units[end] = np.arange(seeds), seeds
-    table = count_steps(encoded, ids, units, seeds + 1)
+    table = count_steps(encoded, frequent, units, seeds + 1)
     first = exchange_clusters(table, size)
     one_hot = np.eye(size)[first]
     steps = one_hot.T @ table @ one_hot
-    classes = np.full(len(ids), -1)
+    classes = np.full(end + 2, -1)
     classes[:seeds], classes[end] = first[:-1], first[-1]
-    fixed = spark.createDataFrame(list(zip([*ids[:seeds].tolist(), END_ID], first.tolist(), strict=True)), "id long, class int")
-    frequent = spark.createDataFrame(pa.table({"id": ids, "at": np.arange(len(ids))}))
-    pairs, classed = scratch.stored(rare_pairs(encoded, ids), "rare-pairs"), None
+    near = scratch.stored(neighbours(encoded, frequent, seeds), "neighbours")
+    pairs = scratch.stored(rare_pairs(encoded, frequent), "rare-pairs")
+    lists = near.withColumn("sums", F.lit(None).cast("binary"))
     for _ in range(WORD_SWEEPS):
-        sums = neighbour_sums(encoded, ids, classes, seeds, size)
-        if classed is not None:
-            sums = sums.unionAll(rare_sums(classed, seeds, end, size))
-        members = scratch.stored(choose_classes(sums, steps).unionAll(fixed), "word-classes")
-        often = members.join(F.broadcast(frequent), "id")
-        found = often.select("at", "class").toArrow()
-        classes[found.column("at").to_numpy()] = found.column("class").to_numpy()
-        classed = scratch.stored(with_classes(pairs, members, often.drop("at"), end + 1), "rare-pair-classes")
-        cells = classed.groupBy((F.col("id_class").cast("long") * size + F.col("next_class")).alias("cell")).agg(F.count("*").alias("n"))
-        steps = count_steps(encoded, ids, classes, size) + _table(cells, size)
-    return members, steps
+        found = scratch.stored(choose_classes(lists, frequent, classes, steps), "word-classes")
+        members, sums = found.where("class IS NOT NULL").select("key", "class"), found.where("class IS NULL").select("key", "sums")
+        often = members.where("key % 2 = 0").toArrow()
+        classes = classes.copy()
+        classes[often.column("key").to_numpy() // stride] = often.column("class").to_numpy()
+        rare = members.where("key % 2 = 1")
+        classed = scratch.stored(with_classes(pairs, rare), "rare-pair-classes")
+        cells = classed.groupBy((F.col("key_class").cast("long") * size + F.col("next_class")).alias("cell")).agg(F.count("*").alias("n"))
+        steps = count_steps(encoded, frequent, classes, size) + count_rare_steps(sums, frequent, classes, size) + _table(cells, size)
+        moving = sums.where((F.col("key") >= seeds * stride) & (F.col("key") != end * stride))
+        lists = near.unionByName(moving.unionAll(rare_sums(classed, size)), allowMissingColumns=True)
+    return classes, rare, steps
 
 
 class ClassModel:
@@ -373,32 +503,20 @@ class ClassModel:
 
 def train(docs: DataFrame, text: str = "text") -> ClassModel:
     """A model of all texts; null ones count as empty, repeated ones each time."""
-    texts = docs.select(utf8(text).alias("content"))
-    with Scratch(docs.sparkSession) as scratch:
+    spark, texts = docs.sparkSession, docs.select(utf8(text).alias("content"))
+    with Scratch(spark) as scratch:
         counts = scratch.stored(count_words(texts), "word-counts")
         ranked = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)
-        ranked = scratch.stored(ranked.select("word", "id", "n"), "frequent-words")
-        places = ranked.orderBy(F.desc("n"), "word").select("id").toArrow().column("id").to_pylist()
-        ids = np.array([*dict.fromkeys(places), END_ID], np.int64)
-        encoded = scratch.stored(encode(texts, ids), "encoded-texts")
-        members, table = cluster(encoded, ids, class_count(counts.count()), scratch)
-        counts = stored(counts.join(members, "id").select("word", "n", "class"), "classed-words")
-        often = counts.join(F.broadcast(ranked.select("word")), "word", "left_semi").toArrow()
-    return ClassModel(counts, often, table)
-
-
-class Words:
-    """Frequent words with their counts and classes."""
-
-    def __init__(self, frequent: pa.Table):
-        self.places = {word: at for at, word in enumerate(frequent.column("word").to_pylist())}
-        # The last place stands for all other words.
-        self.logs = np.append(np.log10(frequent.column("n").to_numpy() + 0.5), 0.0)
-        self.classes = np.append(frequent.column("class").to_numpy(), -1).astype(np.int32)
-
-    def locate(self, words: list[bytes]) -> np.ndarray:
-        """Place of each word, -1 for rare ones."""
-        return np.fromiter(map(self.places.get, words, repeat(-1)), np.int64, len(words))
+        ranked = scratch.stored(ranked.select("word", "n"), "frequent-words").orderBy(F.desc("n"), "word").toArrow()
+        frequent = Frequent(ranked.column("word"))
+        encoded = scratch.stored(encode(texts, frequent), "encoded-texts")
+        classes, members, table = cluster(encoded, frequent, class_count(counts.count()), scratch)
+        often = pa.table({"word": pa.array([*frequent.words.to_pylist(), END], pa.binary()), "class": classes[:-1].astype(np.int32)})
+        known = F.broadcast(spark.createDataFrame(often))
+        rare = counts.join(known, "word", "left_anti").join(members.withColumnRenamed("key", "id"), "id")
+        columns = ["word", "n", "class"]
+        counts = stored(counts.join(known, "word").select(*columns).unionAll(rare.select(*columns)), "classed-words")
+    return ClassModel(counts, often.slice(0, len(ranked)).append_column("n", ranked.column("n")), table)
 
 
 def score(docs: DataFrame, model: ClassModel, keep: tuple[str, ...] = ("doc_id",), text: str = "text") -> DataFrame:
@@ -409,77 +527,98 @@ def score(docs: DataFrame, model: ClassModel, keep: tuple[str, ...] = ("doc_id",
     frequencies alone, both with half a count added to each word and to one unseen
     word. Null texts count as empty. ``perplexity`` is per token.
     """
-    frequent, moves = model.frequent, model.moves
+    moves = model.moves
     end_class, unseen = len(moves) - 2, len(moves) - 1
     ends = model.counts.where(F.col("word") == END).select("n").first()
     end_log, end_known = float(np.log10((ends.n if ends else 0) + 0.5)), int(ends is not None)
-    schema = T.StructType([*T.StructType.fromDDL(MEASURED), *docs.select(*keep).schema])
-    arrow = to_arrow_schema(schema)
+    frequent = Frequent(model.frequent.column("word"))
+    # The end and rare words are added apart.
+    logs = np.append(np.log10(model.frequent.column("n").to_numpy() + 0.5), [0.0, 0.0])
+    classes = np.append(model.frequent.column("class").to_numpy(), [end_class, -1]).astype(np.int16)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = Words(frequent)
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                yield from measured(words, batch.slice(start, 500))
-
-    def measured(words: Words, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        texts, rare, owners = [], [], batch.column(0).to_pylist()
-        for row, text in zip(owners, batch.column(1), strict=True):
-            found = text.as_py().lower().split()
-            places, others = words.locate(found), {}
-            path = np.concatenate([[end_class], words.classes[places], [end_class]])
-            # Steps between frequent words are summed here; only rare words and those beside them go on.
-            rare_at = path < 0
-            step = ~(rare_at[:-1] | rare_at[1:])
-            steps = float(moves[path[:-1][step], path[1:][step]].sum())
-            beside = rare_at.copy()
-            beside[1:] |= rare_at[:-1]
-            beside[:-1] |= rare_at[1:]
-            shorter = np.cumsum(beside, dtype=np.int32)
-            for at in np.flatnonzero(places < 0).tolist():
-                others.setdefault(found[at], []).append(at)
-            rare += [(row, word, len(at), shorter[at].tobytes()) for word, at in others.items()]
-            n_known = int((places >= 0).sum()) + end_known
-            texts.append((len(found) + 1, n_known, float(words.logs[places].sum()) + end_log, steps, path[beside].astype(np.int16).tobytes()))
+            for start, stop in parts(batch.column(1)):
+                yield from measured(batch.slice(start, stop - start))
+
+    def measured(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        rows, (words, sizes) = batch.column(0).to_numpy(), split_words(batch.column(1))
+        places, text_of = frequent.locate(words), np.repeat(np.arange(len(sizes)), sizes)
+        # Each text has an end before and after its words.
+        firsts = np.append(0, np.cumsum(sizes + 2))
+        at = np.arange(len(places)) + 2 * text_of + 1
+        path = np.full(firsts[-1], end_class, np.int16)
+        path[at] = classes[places]
+        # Steps between frequent words are summed here; only rare words and those beside them go on.
+        rare = path < 0
+        step = ~(rare[:-1] | rare[1:])
+        step[firsts[1:-1] - 1] = False
+        steps = np.zeros(len(path))
+        steps[:-1][step] = moves[path[:-1][step], path[1:][step]]
+        beside = rare.copy()
+        beside[1:] |= rare[:-1]
+        beside[:-1] |= rare[1:]
+        shorter = np.append(0, np.cumsum(beside))
+        others = np.flatnonzero(places == frequent.rare)
+        told = {
+            "n_tokens": sizes + 1,
+            "n_known": sizes - np.bincount(text_of[others], minlength=len(sizes)) + end_known,
+            "logs": np.bincount(text_of, logs[places], len(sizes)) + end_log,
+            "steps": np.add.reduceat(steps, firsts[:-1]),
+            "path": packed(path[beside], shorter[firsts]),
+            "kept": batch.column(2),
+        }
+        told = pa.StructArray.from_arrays([pa.array(column) for column in told.values()], list(told))
         # A text's own row joins no word, as words never hold a space.
-        columns = [owners, [b" %d" % row for row in owners], [0] * len(owners), [None] * len(owners), *zip(*texts, strict=True)]
-        yield pa.RecordBatch.from_arrays(
-            [*(pa.array(c, t) for c, t in zip(columns, arrow.types, strict=False)), *batch.columns[2:]], schema=arrow
-        )
-        columns = list(zip(*rare, strict=True)) or [[]] * 4
-        yield pa.RecordBatch.from_arrays(
-            [*(pa.array(c, t) for c, t in zip(columns, arrow.types, strict=False)), *(pa.nulls(len(rare), t) for t in arrow.types[4:])],
-            schema=arrow,
+        own = pa.array([b" %d" % row for row in rows.tolist()], pa.binary())
+        yield pa.record_batch({"row": rows, "word": own, "at": pa.nulls(len(rows), pa.int64()), "told": told})
+        yield pa.record_batch(
+            {
+                "row": rows[text_of[others]],
+                "word": words.take(pa.array(others)).cast(pa.binary()),
+                "at": shorter[at[others]] - shorter[firsts[text_of[others]]],
+                "told": pa.nulls(len(others), told.type),
+            }
         )
 
     @F.arrow_udf("double")
     def walked(paths: pa.Array, others: pa.Array) -> pa.Array:
         """Log probability of the steps to and from a text's rare words, with their classes put in."""
-        found = []
-        for path, rare in zip(paths, others.to_pylist(), strict=True):
-            classes = np.frombuffer(path.as_py(), np.int16).copy()
-            open_at = classes < 0
-            step = open_at[:-1] | open_at[1:]
-            for word in rare:
-                classes[np.frombuffer(word["places"], np.int32)] = word["class"]
-            found.append(float(moves[classes[:-1][step], classes[1:][step]].sum()))
-        return pa.array(found, pa.float64())
-
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), utf8(text).alias("content"), *keep)
+        found, firsts = unpacked(paths, np.int16)
+        found = found.copy()
+        open_at = found < 0
+        step = np.flatnonzero(open_at[:-1] | open_at[1:])
+        rare = others.flatten().to_numpy()
+        found[np.repeat(firsts[:-1], pc.list_value_length(others).to_numpy()) + (rare >> SLOT_BITS)] = rare & SLOTS
+        return pa.array(np.bincount(owners(firsts)[step], moves[found[step], found[step + 1]], len(paths)))
+
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), utf8(text).alias("content"), F.struct(*keep).alias("kept"))
+    told = f"n_tokens: bigint, n_known: bigint, logs: double, steps: double, path: binary, kept: {numbered.schema['kept'].dataType.simpleString()}"
+    found = numbered.mapInArrow(measure, f"row long, word binary, at long, told struct<{told}>")
     known = model.counts.select("word", F.col("n").alias("count"), F.col("class").alias("word_class"))
-    found = numbered.mapInArrow(measure, schema).join(known, "word", "left")
-    logs = F.sum(F.coalesce("logs", F.lit(0.0)) + F.col("n") * F.log10(F.coalesce("count", F.lit(0)) + 0.5))
-    rare = F.struct("places", F.coalesce("word_class", F.lit(unseen)).alias("class"))
-    totals = found.groupBy("row").agg(
-        F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.coalesce("n_known", F.when(F.col("count").isNotNull(), F.col("n")), F.lit(0))).alias("n_known"),
-        logs.alias("logs"),
-        F.sum("steps").alias("steps"),
-        walked(F.first("path", ignorenulls=True), F.collect_list(F.when(F.col("places").isNotNull(), rare))).alias("classes"),
-        *(F.first(column, ignorenulls=True).alias(column) for column in keep),
+    found = found.join(known.hint("shuffle_hash"), "word", "left").select(
+        "row",
+        "told",
+        F.col("count").isNotNull().cast("long").alias("known"),
+        F.when(F.col("at").isNotNull(), F.log10(F.coalesce("count", F.lit(0)) + 0.5)).alias("log"),
+        (F.shiftleft("at", SLOT_BITS) + F.coalesce("word_class", F.lit(unseen))).alias("rare"),
+    )
+    # Dealt by text first, as few rows of a text come from the same words.
+    totals = found.repartition("row").groupBy("row").agg(
+        F.first("told", ignorenulls=True).alias("told"),
+        F.sum("known").alias("known"),
+        F.coalesce(F.sum("log"), F.lit(0.0)).alias("log"),
+        F.collect_list("rare").alias("rare"),
     )
     space = float(np.log10(model.tokens + 0.5 * (model.types + 1)))
-    total = F.col("logs") + F.col("steps") + F.col("classes")
+    totals = totals.select(
+        "told.kept.*",
+        "told.n_tokens",
+        (F.col("told.n_known") + F.col("known")).alias("n_known"),
+        (F.col("told.logs") + F.col("log")).alias("logs"),
+        (F.col("told.steps") + walked("told.path", "rare")).alias("steps"),
+    )
+    total = F.col("logs") + F.col("steps")
     return totals.select(
         *keep,
         "n_tokens",

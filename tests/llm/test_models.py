@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from baaki.llm import class_model, language, quality, subwords, toxicity
@@ -184,5 +185,16 @@ def test_rare_words_join_the_class_of_their_neighbours(spark, monkeypatch):
     assert classes["the"] != classes["das"]
 
 
+def test_neighbours_of_a_word_are_gathered_once(spark):
+    """Each word but the most frequent one has one row, whatever the number of texts and tasks."""
+    texts = spark.createDataFrame([(t.encode(),) for t in ["a b", "B a rare", "", "a\x0bb"] * 3], "content binary").repartition(3)
+    frequent = class_model.Frequent(pa.chunked_array([[b"a", b"b"]]))
+    assert frequent.locate(pa.array([b"b", b"b\0", b"a"], pa.large_binary())).tolist() == [1, 3, 0]
+    rows = class_model.neighbours(class_model.encode(texts, frequent), frequent, seeds=1).collect()
+    found = {row.key % 2: Counter(np.frombuffer(row.near, np.int32).tolist()) for row in rows}
+    # Places are 0 and 1, then 2 for the end; doubled, and one more for a word before.
+    assert len(rows) == 2 and found == {0: {4: 6, 1: 6, 0: 3, 5: 3}, 1: {4: 3, 1: 3}}
+
+
 def test_classes_grow_with_the_vocabulary():
     assert class_model.class_count(10**6) > class_model.class_count(10**5) > class_model.class_count(100)
