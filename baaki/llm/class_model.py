@@ -38,7 +38,7 @@ END = b""
 FLUSH_WORDS = 2_000_000
 LETTERS_AT_ONCE = 8 << 20
 ROWS_AT_ONCE = 4096
-TEXTS_AT_ONCE = 500
+TEXTS_AT_ONCE = 2000
 # Words with at most so many neighbours are rated one neighbour at a time.
 FEW = 8
 
@@ -224,12 +224,16 @@ def _read(batches: Iterator[pa.RecordBatch], end: int) -> Iterator[tuple[np.ndar
 def count_steps(encoded: DataFrame, frequent: Frequent, classes: np.ndarray, size: int) -> np.ndarray:
     """How often each class follows each other one, where both words are frequent and have a class."""
 
+    # Words without a class fill a row and a column of their own, which are left out.
+    wide = size + 1
+    classes = np.where(classes >= 0, classes, size)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(size * size, np.int64)
+        table = np.zeros(wide * wide, np.int64)
         for places, _ in _read(batches, frequent.end):
             found = classes[places]
-            both = (found[:-1] >= 0) & (found[1:] >= 0)
-            table += np.bincount((found[:-1] * size + found[1:])[both], minlength=len(table))
+            table += np.bincount(found[:-1] * wide + found[1:], minlength=len(table))
+        table = table.reshape(wide, wide)[:size, :size].ravel()
         cells = np.flatnonzero(table)
         yield pa.record_batch({"cell": cells, "n": table[cells]})
 
@@ -367,13 +371,13 @@ def likeliest(words: np.ndarray, slots: np.ndarray, counts: np.ndarray, logs: np
     degrees = np.bincount(words, counts, size).astype(np.int64)
     many = np.flatnonzero(degrees > FEW)
     if len(many):
-        place = np.full(size, -1)
-        place[many] = np.arange(len(many))
-        kept = place[words] >= 0
-        table = np.bincount(place[words[kept]] * len(logs) + slots[kept], counts[kept], len(many) * len(logs))
-        found[many] = (table.reshape(len(many), -1).astype(np.float32) @ logs).argmax(axis=1)
+        # All other words share a last row, which is left out.
+        first = np.full(size, len(many) * len(logs))
+        first[many] = np.arange(len(many)) * len(logs)
+        table = np.bincount(first[words] + slots, counts, (len(many) + 1) * len(logs))
+        found[many] = (table.reshape(-1, len(logs))[:-1].astype(np.float32) @ logs).argmax(axis=1)
     kept = degrees[words] <= FEW
-    times = counts[kept]
+    times = counts[kept].astype(np.int64)
     # In order of classes, equal neighbours give equal sums.
     slots = np.sort(np.repeat(words[kept] << SLOT_BITS | slots[kept], times)) & SLOTS
     starts = np.cumsum(np.where(degrees <= FEW, degrees, 0)) - degrees
@@ -410,7 +414,7 @@ def choose_classes(lists: DataFrame, frequent: Frequent, classes: np.ndarray, st
             found = likeliest(
                 np.append(words[known], number[owners(sum_bounds)]),
                 np.append(slots[known], sums & SLOTS),
-                np.append(np.ones(known.sum(), np.int64), sums >> SLOT_BITS),
+                np.append(np.ones(known.sum()), sums >> SLOT_BITS),
                 logs,
                 len(keys),
             )
